@@ -22,7 +22,7 @@ from cubestat.operators import olap
 from cubestat.operators.relational import top_by_metric
 from cubestat.operators.stats import chisq_goodness_of_fit
 from cubestat.session import new_run_dir
-from cubestat.sources.tables import read_table
+from cubestat.sources.tables import read_table, spread
 
 SPEND_DIMS = ["cifid", "txn_date", "vendor"]
 SPEND_YEARS = [2019, 2020, 2021]
@@ -59,8 +59,8 @@ def build_spend_cube(facts: DataFrame, path: str) -> DataFrame:
     partitioned by ``grouping_id``; returns the stored cube.
 
     Slices then read only the partition of their grouping."""
-    cube = olap.cube_measures(facts.select(*SPEND_DIMS, "amount"), SPEND_DIMS, "amount",
-                              suffix="_amount")
+    cube = olap.cube_measures(spread(facts.select(*SPEND_DIMS, "amount")), SPEND_DIMS,
+                              "amount", suffix="_amount")
     cube.write.mode("overwrite").partitionBy("grouping_id").parquet(path)
     return read_spend_cube(facts.sparkSession, path)
 

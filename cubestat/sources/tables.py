@@ -6,7 +6,7 @@ filters into the Parquet scan, so callers select and filter freely.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -16,6 +16,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over the cluster before heavy per-row work.
+
+    A table stored as a few large files (one row group each) scans as a few
+    tasks, and an expensive step after it (an 8-way cube expansion, text
+    tokenising) would run on those few cores.  When the scan has fewer
+    partitions than the cluster's parallelism the rows are redistributed
+    round-robin; a large table already scans as many splits and is returned
+    unchanged, so no shuffle is added at scale.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a Parquet table; optionally partitioned by columns."""
@@ -25,6 +42,25 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
+def write_split(df: DataFrame, path: str, accepted: Column,
+                names: tuple[str, str] = ("accepted", "quarantine")) -> tuple[DataFrame, DataFrame]:
+    """Write a table and its quarantine in one pass over the input.
+
+    Rows where ``accepted`` is true go to ``{path}/outcome=accepted``, all
+    others to ``{path}/outcome=quarantine``: two Parquet tables written by one
+    job, so every input row lands in exactly one of them and the input is
+    read once.  Returns both tables read back from storage.
+    """
+    good, bad = names
+    tagged = df.withColumn("outcome", F.when(F.coalesce(accepted, F.lit(False)), F.lit(good))
+                           .otherwise(F.lit(bad)))
+    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    spark = df.sparkSession
+    stored = spark.read.schema(tagged.schema).parquet(path)
+    return (stored.filter(F.col("outcome") == good).drop("outcome"),
+            stored.filter(F.col("outcome") == bad).drop("outcome"))
+
+
 def cached_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view and cache it for repeated scans.
 
