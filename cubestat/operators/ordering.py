@@ -46,19 +46,26 @@ def running_total(df: DataFrame, order_by: Sequence[Column | str], weight: Colum
                 .repartitionByRange(n, *keys)
                 .withColumn(_BUCKET, F.spark_partition_id()))
 
-    totals = ranged.groupBy(*partition_by, _BUCKET).agg(F.sum("_cs_w").alias("_cs_bt"))
-    before = Window.partitionBy(*partition_by).orderBy(_BUCKET).rowsBetween(
+    groups = [F.col(c).alias(f"_cs_g{i}") for i, c in enumerate(partition_by)]
+    gnames = [f"_cs_g{i}" for i in range(len(partition_by))]
+    totals = ranged.groupBy(*groups, F.col(_BUCKET).alias("_cs_b")).agg(
+        F.sum("_cs_w").alias("_cs_bt"))
+    before = Window.partitionBy(*gnames).orderBy("_cs_b").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*partition_by, _BUCKET,
+    offsets = totals.select(*gnames, "_cs_b",
                             F.coalesce(F.sum("_cs_bt").over(before), F.lit(0)).alias("_cs_off"))
 
     end = 0 if inclusive else -1
     inside = Window.partitionBy(*partition_by, _BUCKET).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, end)
     local = ranged.withColumn("_cs_in", F.coalesce(F.sum("_cs_w").over(inside), F.lit(0)))
-    joined = local.join(offsets, [*partition_by, _BUCKET], "inner")
+    # Group keys may be NULL (a NULL stratum is a group), so match null-safely.
+    cond = F.col(_BUCKET) == F.col("_cs_b")
+    for c, g in zip(partition_by, gnames):
+        cond = cond & F.col(c).eqNullSafe(F.col(g))
+    joined = local.join(offsets, cond, "inner")
     return joined.withColumn(out, F.col("_cs_in") + F.col("_cs_off")).drop(
-        "_cs_w", "_cs_in", "_cs_off", _BUCKET)
+        "_cs_w", "_cs_in", "_cs_off", "_cs_b", _BUCKET, *gnames)
 
 
 def average_ranks(counts: DataFrame, value: str, count: str, out: str = "rank",
