@@ -11,6 +11,9 @@ whole stratum in one task.  Both break at scale.  ``running_total`` instead:
 3. adds the total of all earlier slices of the same group, from a table with
    at most ``buckets + groups`` rows.
 
+The sliced rows are checkpointed once, because range boundaries are sampled
+anew each time a range exchange is computed.
+
 Equal keys always land in the same slice, so ties are never split.  Callers
 that need ranks over heavily repeated values first reduce rows to distinct
 values with counts, so a value held by a third of the rows is one row here.
@@ -23,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cubestat.session import ensure_checkpoint_dir
+
 _BUCKET = "_cs_bucket"
 
 
@@ -45,6 +50,12 @@ def running_total(df: DataFrame, order_by: Sequence[Column | str], weight: Colum
     ranged = (df.withColumn("_cs_w", w)
                 .repartitionByRange(n, *keys)
                 .withColumn(_BUCKET, F.spark_partition_id()))
+    # The range boundaries are sampled each time the exchange runs, so the
+    # bucket totals and the in-bucket sums must read one materialisation:
+    # a reliable checkpoint in the shared checkpoint folder, which also
+    # survives the loss of an executor.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
 
     groups = [F.col(c).alias(f"_cs_g{i}") for i, c in enumerate(partition_by)]
     gnames = [f"_cs_g{i}" for i in range(len(partition_by))]
