@@ -308,7 +308,7 @@ def fit_churn_tree(spark: SparkSession, folder: str, path: str | None = None) ->
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label",
                                          impurity="gini", maxBins=32, seed=CV_SEED)
     tuned = models.grid_search_cv(train, tree, {"maxDepth": TREE_DEPTHS},
-                                  models.hard_prediction_auc(), "fold", parallelism=4)
+                                  models.hard_prediction_auc(), "fold", CV_FOLDS, parallelism=4)
     train.unpersist()
     model = tuned.model
     models.save_model(model, f"{path}/model")

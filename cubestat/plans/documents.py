@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cubestat.functions.keyed_random import keyed_uniform_sql
 from cubestat.functions.scalars import split_words
-from cubestat.operators import features, sampling
+from cubestat.operators import features, models, sampling
+from cubestat.session import new_run_dir
 from cubestat.sources.tables import read_table, spread
 
 # Keep-probabilities per label stratum; NULL labels (unscored documents) are a
@@ -135,3 +136,71 @@ WITH r AS (SELECT d.*, CASE WHEN label IS NULL THEN 0.3 WHEN label = 0.0 THEN 0.
            FROM doc_texts d)
 SELECT id, text, label FROM r WHERE f IS NOT NULL AND pos <= ceil(f * n)
 """
+
+
+# --- models -------------------------------------------------------------------
+
+WORD2VEC_SEED = 42
+
+
+def _words(spark: SparkSession, folder: str) -> DataFrame:
+    docs = doc_texts(spark, folder).filter(F.col("text").isNotNull())
+    return docs.select("id", split_words(F.col("text")).alias("words"))
+
+
+def fit_word_vectors(spark: SparkSession, folder: str, num_partitions: int = 1):
+    """Word2Vec (size 3, every word kept) over the documents' words.
+
+    Skip-gram training is order-sensitive and MLlib redistributes sentences
+    round-robin before training, so vectors repeat for a seed only when
+    training sees one partition in a fixed order; that is the default.
+    ``num_partitions`` > 1 trains in parallel but the vectors then depend on
+    shuffle fetch order."""
+    words = _words(spark, folder).select("words")
+    if num_partitions == 1:
+        words = words.coalesce(1)
+    return features.word2vec_fit(words, "words", size=3, min_count=0, seed=WORD2VEC_SEED,
+                                 num_partitions=num_partitions)
+
+
+def word2vec_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned three-dimensional vector for every distinct word."""
+    return features.word_vectors(fit_word_vectors(spark, folder))
+
+
+def word2vec_doc_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The average of each document's word vectors."""
+    model = fit_word_vectors(spark, folder)
+    return features.document_vectors(model, spread(_words(spark, folder)), "words") \
+        .select("id", "vector")
+
+
+def fit_text_classifier(spark: SparkSession, folder: str, path: str | None = None) -> dict:
+    """Fit the classifier on labelled documents and save it with all its
+    stages below ``path``; returns the model and where it is stored."""
+    path = path or new_run_dir(spark, "text_classifier")
+    docs = doc_texts(spark, folder).filter(F.col("text").isNotNull())
+    train = spread(docs.filter(F.col("label").isNotNull()))
+    model = models.text_classifier(train)
+    models.save_model(model, f"{path}/model")
+    return {"model": model, "model_path": f"{path}/model", "path": path}
+
+
+def unscored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return doc_texts(spark, folder).filter(F.col("text").isNotNull() & F.col("label").isNull())
+
+
+def text_classifier_train_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, save, and score every unlabelled document with a probability of
+    label 1.0 and a prediction."""
+    fit = fit_text_classifier(spark, folder)
+    return models.batch_score(fit["model"], unscored_documents(spark, folder), ["id"])
+
+
+def text_model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the classifier, then load it in a new session and score
+    the unlabelled documents with the reloaded model."""
+    fit = fit_text_classifier(spark, folder)
+    later = spark.newSession()
+    reloaded = models.load_pipeline(fit["model_path"])
+    return models.batch_score(reloaded, unscored_documents(later, folder), ["id"])

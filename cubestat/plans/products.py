@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubestat.operators import olap
+from cubestat.operators import models, olap
 from cubestat.operators.metrics import regression_rmse
 from cubestat.operators.relational import intersect_rows, union_batches
+from cubestat.session import new_run_dir
 from cubestat.sources.tables import read_table, spread
 
 PRODUCT_COLS = ["product", "price", "name", "city"]
@@ -89,3 +90,59 @@ PRICE_FORMULA_RMSE_SQL = """
 SELECT count(*) AS n, sqrt(avg(power(150 + 20 * product - price, 2))) AS rmse
 FROM product_facts WHERE product IS NOT NULL AND price IS NOT NULL
 """
+
+
+# --- price regression ----------------------------------------------------------
+
+# The elastic-net grid searched by the price regression job.
+PRICE_GRID = {
+    "regParam": [0.3, 0.8],
+    "fitIntercept": [True, False],
+    "elasticNetParam": [0.3, 0.8],
+    "maxIter": [50, 100],
+}
+PRICE_FEATURES = ["product", "name", "city"]
+PRICE_FOLDS = 10
+PRICE_FOLD_SEED = 3
+
+
+def tune_price_regression(spark: SparkSession, folder: str, path: str | None = None) -> dict:
+    """Tune an elastic-net regression of price on product, name and city
+    codes by 10-fold cross-validation over :data:`PRICE_GRID`, refit the best
+    point on all rows, and store its intercept and named coefficients.
+
+    With three features each fit is one aggregation of summary statistics
+    followed by a small solve on the driver, so the 161 fits cost 161 passes
+    over the cached rows."""
+    path = path or new_run_dir(spark, "price_regression")
+    facts = product_facts(spark, folder).select("price", *PRICE_FEATURES) \
+        .dropna().withColumn("_key", F.monotonically_increasing_id())
+    data = models.assemble_features(
+        facts.select(F.col("price").cast("double").alias("label"),
+                     *[F.col(c).cast("double").alias(c) for c in PRICE_FEATURES],
+                     models.fold_column(PRICE_FOLD_SEED, "_key", PRICE_FOLDS).alias("fold")),
+        PRICE_FEATURES).select("features", "label", "fold").cache()
+    tuned = models.grid_search_cv(data, models.elastic_net(), PRICE_GRID,
+                                  models.rmse_evaluator(), "fold", PRICE_FOLDS, parallelism=4)
+    data.unpersist()
+    best = tuned.model
+    coefficients = [("intercept", float(best.intercept))] + [
+        (name, float(v)) for name, v in zip(PRICE_FEATURES, best.coefficients.toArray())]
+    report = spark.createDataFrame(coefficients, "name string, value double")
+    report.write.mode("errorifexists").parquet(f"{path}/best_model_coefficients")
+    models.save_model(best, f"{path}/best_model")
+    grid_rows = [(float(r["regParam"]), bool(r["fitIntercept"]), float(r["elasticNetParam"]),
+                  int(r["maxIter"]), float(r["metric"])) for r in tuned.grid]
+    best_i = min(range(len(grid_rows)), key=lambda i: grid_rows[i][4])
+    grid = spark.createDataFrame(
+        [(*row, i == best_i) for i, row in enumerate(grid_rows)],
+        "reg_param double, fit_intercept boolean, elastic_net_param double, max_iter int, "
+        "avg_rmse double, is_best boolean")
+    return {"grid": grid, "coefficients": spark.read.parquet(f"{path}/best_model_coefficients"),
+            "model": best, "path": path}
+
+
+def price_regression_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Every grid point of the price regression with its average RMSE over
+    10 folds; ``is_best`` marks the smallest."""
+    return tune_price_regression(spark, folder)["grid"]
