@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubestat.functions.keyed_random import keyed_uniform_sql
-from cubestat.operators import metrics, models, sampling, stats
+from cubestat.operators import metrics, models, relational, sampling, stats
 from cubestat.session import new_run_dir
 from cubestat.sources.libsvm import dense_features, parse_lines
 from cubestat.sources.tables import read_table, write_split
@@ -44,6 +44,15 @@ def svm_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
                                      "line_id").select("line_id", "split")
 
 
+def svm_test_by_subtract(spark: SparkSession, folder: str) -> DataFrame:
+    """The test points as all valid points minus the training sample: an
+    anti-join on every column (NULL-safe), so duplicates of surviving rows
+    stay and the training side is never collected."""
+    pts = points(spark, folder)
+    train = sampling.bernoulli_sample(pts, TRAIN_FRACTION, SPLIT_SEED, "line_id")
+    return relational.subtract_rows(pts, train)
+
+
 def svm_feature_chisq(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square test of each feature's values (0 where absent) against the
     label, for every index up to the largest one seen.
@@ -128,3 +137,7 @@ SVM_TRAIN_TEST_SPLIT_SQL = f"""
 SELECT line_id, CASE WHEN {keyed_uniform_sql(11, 'line_id')} < 0.6 THEN 'train' ELSE 'test' END AS split
 FROM ({_points_sql()})
 """
+
+SVM_TEST_BY_SUBTRACT_SQL = f"""
+SELECT * FROM ({_points_sql()}) WHERE {keyed_uniform_sql(11, 'line_id')} >= 0.6
+"""
