@@ -117,7 +117,14 @@ def append_by_load_day(accepted: DataFrame, target: str, log_path: str, days_per
     for group in _chunks(days, max(1, days_per_commit)):
         if stop_after_commits is not None and commits >= stop_after_commits:
             break
-        batch = pending.filter(F.col("load_day").isin(group)).select(*TARGET_SCHEMA.fieldNames())
+        # A range on loaded_at reaches the Parquet scan, so a source stored in
+        # load order is read only where the commit's days lie.
+        start = _dt.datetime.combine(group[0], _dt.time())
+        end = _dt.datetime.combine(group[-1] + _dt.timedelta(days=1), _dt.time())
+        in_range = (F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz")) & \
+                   (F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
+        batch = pending.filter(in_range & F.col("load_day").isin(group)) \
+                       .select(*TARGET_SCHEMA.fieldNames())
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("load_day").parquet(target))
         last_no += 1
@@ -137,7 +144,7 @@ def accepted_card_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def txn_incremental_append(spark: SparkSession, folder: str, path: str | None = None,
-                           days_per_commit: int = 31) -> DataFrame:
+                           days_per_commit: int = 92) -> DataFrame:
     """Append accepted card rows by load day, resuming from the commit log,
     and return the target table.  The catch-up over a whole history groups
     ``days_per_commit`` days per commit; a daily run commits one day."""
