@@ -12,7 +12,7 @@ from cubestat.functions.keyed_random import keyed_uniform_sql
 from cubestat.operators import metrics, models, relational, sampling, stats
 from cubestat.session import new_run_dir
 from cubestat.sources.libsvm import dense_features, parse_lines
-from cubestat.sources.tables import read_table, write_split
+from cubestat.sources.tables import read_table, spread, write_split
 
 NUM_FEATURES = 400
 SPLIT_SEED = 11
@@ -20,7 +20,7 @@ TRAIN_FRACTION = 0.6
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_lines(read_table(spark, folder, "svm_lines"))
+    return parse_lines(spread(read_table(spark, folder, "svm_lines")))
 
 
 def points(spark: SparkSession, folder: str) -> DataFrame:

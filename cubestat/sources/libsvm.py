@@ -27,22 +27,22 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
 
     A line is trimmed and split at runs of blanks; the first token is the
     label, the others ``index:value`` with a positive integer index and a
-    decimal value.  Indices must be strictly ascending."""
-    t = F.trim(F.regexp_replace(F.col(line), r"[\t\r\n]", " "))
-    tokens = F.split(t, " +")
-    feats = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    label_ok = F.element_at(tokens, 1).rlike(f"^{DECIMAL}$")
-    pair_ok = F.forall(feats, lambda x: x.rlike(f"^[0-9]+:{DECIMAL}$"))
-    idx = F.transform(feats, lambda x: F.substring_index(x, ":", 1).try_cast("int"))
-    vals = F.transform(feats, lambda x: F.substring_index(x, ":", -1).cast("double"))
-    positive = F.forall(idx, lambda i: i.isNotNull() & (i >= 1))
-    n_pairs = F.greatest(F.size(idx) - 1, F.lit(0))
-    ascending = F.forall(F.zip_with(F.slice(idx, 1, n_pairs), F.slice(idx, 2, n_pairs),
-                                    lambda a, b: b > a), lambda ok: ok)
+    decimal value.  Indices must be strictly ascending.  Each line is checked
+    by one anchored regular expression and its parts are pulled out with
+    ``regexp_extract_all``, all in generated JVM code."""
+    t = F.trim(F.regexp_replace(F.col(line), r"[\t\r\n ]+", " "))
+    label_text = F.regexp_extract(t, r"^(\S+)", 1)
+    label_ok = label_text.rlike(f"^{DECIMAL}$")
+    pairs_ok = t.rlike(f"^\\S+( [0-9]+:{DECIMAL})*$")
+    idx = F.regexp_extract_all(t, F.lit(r" ([0-9]+):"), 1).try_cast("array<int>")
+    vals = F.regexp_extract_all(t, F.lit(f":({DECIMAL})"), 1).cast("array<double>")
+    positive = F.coalesce(F.array_min(idx) >= 1, F.lit(True)) & \
+        (F.size(F.array_compact(idx)) == F.size(idx))
+    ascending = (F.array_sort(idx) == idx) & (F.size(F.array_distinct(idx)) == F.size(idx))
     skip = (t == "") | t.startswith("#")
     reason = (F.when(skip, F.lit(None))
                .when(~label_ok, F.lit("bad_label"))
-               .when(~pair_ok, F.lit("bad_token"))
+               .when(~pairs_ok, F.lit("bad_token"))
                .when(~positive, F.lit("bad_index"))
                .when(~ascending, F.lit("indices_not_ascending")))
     kind = F.when(skip, F.lit("skip")).when(reason.isNotNull(), F.lit("malformed")) \
@@ -50,7 +50,7 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     point = kind == "point"
     return df.select(
         "*",
-        F.when(point, F.element_at(tokens, 1).cast("double")).alias("label"),
+        F.when(point, label_text.cast("double")).alias("label"),
         F.when(point, F.transform(idx, lambda i: i - 1)).alias("indices"),
         F.when(point, vals).alias("values"),
         kind.alias("kind"),
