@@ -134,6 +134,29 @@ def frequency_index(df: DataFrame, col: str, count_col: str = "n_rows",
     return ranked.withColumn(out, F.col(out).cast("double"))
 
 
+def sparse_encode(number: Column, flag: Column, category_index: Column,
+                  n_categories: int) -> list[Column]:
+    """``size, indices, values`` of the sparse vector [number, flag, one-hot
+    category]: slot 0 the number, slot 1 1.0 when the flag holds, slot
+    ``2 + index`` 1.0 for the category (none for a NULL category).  Zero
+    slots are left out and indices ascend, as in a sparse vector."""
+    empty_i = F.array().cast("array<int>")
+    empty_v = F.array().cast("array<double>")
+    nz = number.isNotNull() & (number != 0)
+    has_flag = F.coalesce(flag, F.lit(False))
+    indices = F.concat(
+        F.when(nz, F.array(F.lit(0))).otherwise(empty_i),
+        F.when(has_flag, F.array(F.lit(1))).otherwise(empty_i),
+        F.when(category_index.isNotNull(),
+               F.array((category_index + 2).cast("int"))).otherwise(empty_i))
+    values = F.concat(
+        F.when(nz, F.array(number)).otherwise(empty_v),
+        F.when(has_flag, F.array(F.lit(1.0))).otherwise(empty_v),
+        F.when(category_index.isNotNull(), F.array(F.lit(1.0))).otherwise(empty_v))
+    return [F.lit(2 + n_categories).cast("int").alias("size"), indices.alias("indices"),
+            values.alias("values")]
+
+
 class FeatureExtractor(Transformer, HasInputCols, HasLabelCol, HasOutputCol,
                        DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage that outputs exactly ``(label, features)``: the label

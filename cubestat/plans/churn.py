@@ -134,29 +134,9 @@ def churn_sparse_encode(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.col("state").alias("_state"), "state_index")
     n_states = states.count()
     joined = rows.join(states, rows["state"] == states["_state"], "left")
-    return joined.select(*features_sparse(F.col("len").cast("double"),
-                                          (F.col("intlplan") == "yes"),
-                                          F.col("state_index"), n_states), "label")
-
-
-def features_sparse(number: Column, flag: Column, category_index: Column,
-                    n_categories: int) -> list[Column]:
-    """``size, indices, values`` of a vector [number, flag, one-hot
-    category]; zero slots are left out and indices ascend."""
-    empty_i = F.array().cast("array<int>")
-    empty_v = F.array().cast("array<double>")
-    nz = number.isNotNull() & (number != 0)
-    indices = F.concat(
-        F.when(nz, F.array(F.lit(0))).otherwise(empty_i),
-        F.when(flag, F.array(F.lit(1))).otherwise(empty_i),
-        F.when(category_index.isNotNull(),
-               F.array((category_index + 2).cast("int"))).otherwise(empty_i))
-    values = F.concat(
-        F.when(nz, F.array(number)).otherwise(empty_v),
-        F.when(flag, F.array(F.lit(1.0))).otherwise(empty_v),
-        F.when(category_index.isNotNull(), F.array(F.lit(1.0))).otherwise(empty_v))
-    return [F.lit(2 + n_categories).cast("int").alias("size"), indices.alias("indices"),
-            values.alias("values")]
+    return joined.select(*features.sparse_encode(F.col("len").cast("double"),
+                                                 (F.col("intlplan") == "yes"),
+                                                 F.col("state_index"), n_states), "label")
 
 
 def churn_state_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,6 +103,23 @@ FROM card_txns WHERE cifid = 100 GROUP BY vendor
 """
 
 
+def customer_date_spend_slice(spark: SparkSession, folder: str, cifid: int = 100,
+                              cube_path: str | None = None) -> DataFrame:
+    """One customer's spend on each transaction date over all vendors, read
+    from a stored spend cube (built first when ``cube_path`` is not given)."""
+    cube = (read_spend_cube(spark, cube_path) if cube_path
+            else spend_cube_build(spark, folder))
+    cells = olap.cube_slice(cube, SPEND_DIMS, {"cifid": cifid}, rolled_up=["vendor"])
+    return cells.select("txn_date", "sum_amount", "count_amount", "max_amount", "min_amount")
+
+
+CUSTOMER_DATE_SPEND_SQL = f"""
+SELECT {TXN_DATE_SQL} AS txn_date, sum(amount) AS sum_amount, count(amount) AS count_amount,
+       max(amount) AS max_amount, min(amount) AS min_amount
+FROM card_txns WHERE cifid = 100 GROUP BY 1
+"""
+
+
 def spend_cube_members(spark: SparkSession, folder: str, cifid: int = 100) -> DataFrame:
     """Cube cells (no measures) of one customer: the four groupings that keep
     the customer, over its own rows only."""

@@ -383,3 +383,41 @@ def test_csv_dates(spark):
                             "Cifid int, TranDate date, Vendor string, Amount double")
     got = [r["TranDate"] for r in df.collect()]
     assert got == [dt.date(2020, 3, 5), None]
+
+
+# --- sources and views -----------------------------------------------------------
+
+def test_libsvm_scan(spark):
+    folder = tempfile.mkdtemp(prefix="svm-")
+    with open(f"{folder}/p.txt", "w") as fh:
+        fh.write("1 1:0.5 3:2\n0 2:1\n")
+    from cubestat.sources.libsvm import libsvm_scan
+    rows = libsvm_scan(spark, f"{folder}/p.txt", 4).orderBy("label").collect()
+    assert [r["label"] for r in rows] == [0.0, 1.0]
+    assert rows[1]["features"].toArray().tolist() == [0.5, 0.0, 2.0, 0.0]
+
+
+def test_views_and_appends(spark):
+    df = spark.createDataFrame([(1, 27.0), (2, None)], "id long, temp_c double")
+    view = relational.derived_view(df, "temps_f", ["id", "temp_c * 9 / 5 + 32 AS temp_f"],
+                                   where="temp_c IS NOT NULL")
+    assert spark.sql("SELECT temp_f FROM temps_f").first()[0] == 80.6 and view.count() == 1
+    cached = tables.cached_view(df, "temps_cached")
+    assert spark.catalog.isCached("temps_cached") and cached.count() == 2
+    spark.catalog.uncacheTable("temps_cached")
+    path = tempfile.mkdtemp(prefix="append-") + "/t"
+    tables.table_append(df, path)
+    assert tables.table_append(df, path).count() == 4
+    mapped = features.map_rows(df, ["id * 2 AS id2", F.col("temp_c").isNull().alias("gap")])
+    assert [tuple(r) for r in mapped.orderBy("id2").collect()] == [(2, False), (4, True)]
+    renamed = relational.rename_columns(df, {"temp_c": "Temp C"})
+    assert renamed.columns == ["id", "Temp C"]
+    assert relational.filter_not_null(df, ["temp_c"]).count() == 1
+
+
+def test_sparse_encode_columns(spark):
+    df = spark.createDataFrame([(0.0, True, 2.0), (5.0, False, None), (3.0, True, 0.0)],
+                               "n double, f boolean, c double")
+    rows = df.select(*features.sparse_encode(F.col("n"), F.col("f"), F.col("c"), 3)).collect()
+    assert [(r["size"], list(r["indices"]), list(r["values"])) for r in rows] == [
+        (5, [1, 4], [1.0, 1.0]), (5, [0], [5.0]), (5, [0, 1, 2], [3.0, 1.0, 1.0])]

@@ -12,6 +12,7 @@ CASES = [
     (spend.spend_cube_build, spend.SPEND_CUBE_SQL),
     (spend.customer_vendor_spend_slice, spend.CUSTOMER_VENDOR_SPEND_SQL),
     (spend.spend_cube_members, spend.SPEND_CUBE_MEMBERS_SQL),
+    (spend.customer_date_spend_slice, spend.CUSTOMER_DATE_SPEND_SQL),
     (spend.customer_date_vendor_spend, spend.CUSTOMER_DATE_VENDOR_SPEND_SQL),
     (spend.vendor_year_pivot, spend.VENDOR_YEAR_PIVOT_SQL),
     (spend.vendor_spend_cube_pivot, spend.VENDOR_SPEND_CUBE_PIVOT_SQL),
