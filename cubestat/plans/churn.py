@@ -310,13 +310,19 @@ def churn_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     pred = fit["predictions"]
     auc = metrics.area_under_roc(pred, "probability", F.col("label") == 1.0)
     bal = metrics.balanced_accuracy(pred, F.col("prediction") == 1.0, F.col("label") == 1.0)
-    # Both sides are single-row aggregates; join them on a constant key.
-    joined = auc.withColumn("_k", F.lit(1)).join(bal.withColumn("_k", F.lit(1)), "_k")
-    return joined.select(F.lit(fit["best_depth"]).cast("int").alias("best_depth"),
-                         F.lit(fit["cv_metric"]).cast("double").alias("cv_metric"),
-                         F.col("n").cast("long").alias("n_test"),
-                         F.col("auc").alias("test_auc"),
-                         F.col("balanced_accuracy").alias("test_balanced_accuracy"))
+    # Both metrics are single-row aggregates: stack them and take the one
+    # value each column has.
+    stacked = auc.select((F.col("n_pos") + F.col("n_neg")).alias("n"), "auc",
+                         F.lit(None).cast("double").alias("balanced_accuracy")) \
+        .unionByName(bal.select(F.lit(None).cast("long").alias("n"),
+                                F.lit(None).cast("double").alias("auc"), "balanced_accuracy"))
+    row = stacked.agg(F.max("n").alias("n"), F.max("auc").alias("auc"),
+                      F.max("balanced_accuracy").alias("balanced_accuracy"))
+    return row.select(F.lit(fit["best_depth"]).cast("int").alias("best_depth"),
+                      F.lit(fit["cv_metric"]).cast("double").alias("cv_metric"),
+                      F.col("n").cast("long").alias("n_test"),
+                      F.col("auc").alias("test_auc"),
+                      F.col("balanced_accuracy").alias("test_balanced_accuracy"))
 
 
 def churn_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
