@@ -70,6 +70,13 @@ def update_from_join(target: DataFrame, source: DataFrame, on: Sequence[str],
     return _update(target, source, on, {c: F.col(f"_src_{c}") for c in cols}, cols)
 
 
+def check_merge_assignments(on: Sequence[str], assignments: Mapping[str, object]) -> None:
+    """Refuse a merge that assigns to a join key (raises ``ValueError``)."""
+    bad = sorted(set(assignments) & set(on))
+    if bad:
+        raise ValueError(f"cannot assign to join key column(s) {bad} in a merge")
+
+
 def merge_update(target: DataFrame, source: DataFrame, on: Sequence[str],
                  assignments: Mapping[str, str | Column]) -> DataFrame:
     """``MERGE INTO target USING source ON key WHEN MATCHED THEN UPDATE``.
@@ -78,9 +85,7 @@ def merge_update(target: DataFrame, source: DataFrame, on: Sequence[str],
     columns are written ``s.name`` and target columns ``t.name``.  No rows
     are inserted or deleted.  Assigning to a join key is refused with
     ``ValueError`` before any data is read."""
-    bad = sorted(set(assignments) & set(on))
-    if bad:
-        raise ValueError(f"cannot assign to join key column(s) {bad} in a merge")
+    check_merge_assignments(on, assignments)
     unknown = sorted(set(assignments) - set(target.columns))
     if unknown:
         raise ValueError(f"merge assigns to unknown column(s) {unknown}")

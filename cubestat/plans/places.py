@@ -51,6 +51,7 @@ def location_merge_update(spark: SparkSession, folder: str,
                           table_root: str | None = None) -> DataFrame:
     """MERGE of the master into alternate locations, updating matched rows
     only; assigning to ``locid`` is refused before any data is read."""
+    updates.check_merge_assignments(["locid"], assignments)
     target, source = _targets(spark, folder)
     merged = updates.merge_update(target, source, ["locid"], assignments)
     return _store(merged, table_root, "alt_locations")

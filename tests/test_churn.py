@@ -73,3 +73,25 @@ def test_sparse_encode_slots(spark, odd):
         assert len(r["indices"]) == len(r["values"])
         assert all(0 <= i < 2 + n_states for i in r["indices"])
         assert all(v != 0 for v in r["values"])
+
+
+def test_leaf_rules_agree_with_the_model(spark, odd):
+    from pyspark.ml.functions import vector_to_array
+
+    from cubestat.operators import models
+    rows = churn.indexed_plan(churn.accepted_accounts(spark, odd))
+    data = models.assemble_features(rows, churn.FEATURE_COLS).select("features", "label").cache()
+    tree = models.decision_tree(data, max_depth=5)
+    leaves = models.tree_leaves(tree)
+    assert len(leaves) <= 2 ** 5
+    tagged = tree.setLeafCol("spark_leaf").transform(data).select(
+        models.leaf_id_column(leaves, vector_to_array("features")).alias("ours"),
+        "spark_leaf", "prediction")
+    pairs = tagged.groupBy("ours", "spark_leaf").count().collect()
+    assert all(p["ours"] is not None for p in pairs)
+    # One Spark leaf per rule and one rule per Spark leaf.
+    assert len({p["ours"] for p in pairs}) == len(pairs) == len({p["spark_leaf"] for p in pairs})
+    by_leaf = {leaf.leaf_id: leaf.prediction for leaf in leaves}
+    assert all(by_leaf[r["ours"]] == r["prediction"] for r in tagged.limit(500).collect())
+    rules = models.tree_rules(tree, data, "features", F.col("label") == 1.0, churn.FEATURE_COLS)
+    assert rules.agg(F.sum("n_rows")).first()[0] == data.count()

@@ -35,3 +35,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_merge_refuses_key_before_reading(spark):
+    # The folder does not exist: the refusal must come before any read.
+    with pytest.raises(ValueError):
+        places.location_merge_update(spark, "/nonexistent/folder", {"locid": "s.locid"})
