@@ -9,6 +9,7 @@ applies: ``missing_date``, ``bad_date``, ``missing_amount``.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +67,13 @@ SELECT * FROM (
 
 
 # --- incremental append by load day ------------------------------------------------
+#
+# The target table is a set of attempt folders, ``{target}/attempt={id}``, each
+# holding the rows of one commit.  The commit log lists, per load day, the
+# attempt that committed it; readers read only logged attempts.  A run stopped
+# after writing an attempt but before logging it leaves an attempt nobody
+# reads, and the restart writes a fresh one: nothing is deleted, lost or
+# counted twice.
 
 TARGET_SCHEMA = T.StructType([
     T.StructField("cifid", T.LongType()),
@@ -78,6 +86,7 @@ TARGET_SCHEMA = T.StructType([
 LOG_SCHEMA = T.StructType([
     T.StructField("load_day", T.DateType()),
     T.StructField("commit_no", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
@@ -98,13 +107,12 @@ def append_by_load_day(accepted: DataFrame, target: str, log_path: str, days_per
     """Append accepted rows to ``target`` one commit at a time in ascending
     load-day order, recording each committed day in ``log_path``.
 
-    Each commit overwrites exactly the ``load_day`` partitions it writes
-    (dynamic partition overwrite) and only then records its days, so a run
-    stopped anywhere and restarted redoes at most the unrecorded commit and
-    never loses or doubles rows.  A restart resumes after the last recorded
-    day.  ``days_per_commit`` groups consecutive days into one Spark job when
-    catching up a long backlog; ``stop_after_commits`` stops early (for
-    bounded runs).  Returns the number of commits made."""
+    Each commit writes its rows to a new attempt folder and only then logs
+    its days, so a run stopped anywhere and restarted resumes after the last
+    logged day and never loses or doubles rows.  ``days_per_commit`` groups
+    consecutive days into one Spark job when catching up a long backlog;
+    ``stop_after_commits`` stops early (for bounded runs).  Returns the
+    number of commits made."""
     spark = accepted.sparkSession
     log = committed_days(spark, log_path)
     last = log.agg(F.max("load_day"), F.max("commit_no")).first()
@@ -125,17 +133,25 @@ def append_by_load_day(accepted: DataFrame, target: str, log_path: str, days_per
                    (F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
         batch = pending.filter(in_range & F.col("load_day").isin(group)) \
                        .select(*TARGET_SCHEMA.fieldNames())
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("load_day").parquet(target))
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{target}/attempt={attempt}")
         last_no += 1
-        spark.createDataFrame([(d, last_no) for d in group], LOG_SCHEMA) \
+        spark.createDataFrame([(d, last_no, attempt) for d in group], LOG_SCHEMA) \
              .write.mode("append").parquet(log_path)
         commits += 1
     return commits
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(TARGET_SCHEMA).parquet(target)
+def read_target(spark: SparkSession, target: str, log_path: str) -> DataFrame:
+    """The appended rows: the attempts named in the commit log (one path per
+    commit, so the list is bounded by the number of commits)."""
+    attempts = [r[0] for r in committed_days(spark, log_path).select("attempt").distinct()
+                .orderBy("attempt").collect()]
+    if not attempts:
+        return spark.createDataFrame([], TARGET_SCHEMA)
+    files = spark.read.schema(TARGET_SCHEMA).parquet(
+        *[f"{target}/attempt={a}" for a in attempts])
+    return files.select(*TARGET_SCHEMA.fieldNames())
 
 
 def accepted_card_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +167,7 @@ def txn_incremental_append(spark: SparkSession, folder: str, path: str | None =
     path = path or new_run_dir(spark, "txn_incremental")
     append_by_load_day(accepted_card_rows(spark, folder), f"{path}/target", f"{path}/commits",
                        days_per_commit=days_per_commit)
-    return read_target(spark, f"{path}/target")
+    return read_target(spark, f"{path}/target", f"{path}/commits")
 
 
 TXN_INCREMENTAL_APPEND_SQL = f"""

@@ -61,8 +61,10 @@ def svm_feature_chisq(spark: SparkSession, folder: str) -> DataFrame:
 
     Cells are built from the stored non-zero entries only; the zero cell of
     a (feature, label) is the label's point count minus its non-zero
-    entries, so the points are never densified."""
-    pts = points(spark, folder)
+    entries, so the points are never densified.  The points are parsed and
+    stored once (as by :func:`libsvm_ingest`) and the four uses below read
+    the stored table instead of parsing the text again."""
+    pts = libsvm_ingest(spark, folder, f"{new_run_dir(spark, 'svm_feature_chisq')}/points")
     label_totals = pts.groupBy("label").agg(F.count(F.lit(1)).alias("_total"))
     entries = pts.select("label", F.explode(F.arrays_zip("indices", "values")).alias("_e")) \
         .select("label", F.col("_e.indices").alias("feature_index"),

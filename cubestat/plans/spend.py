@@ -61,7 +61,7 @@ def build_spend_cube(facts: DataFrame, path: str) -> DataFrame:
     Slices then read only the partition of their grouping."""
     cube = olap.cube_measures(spread(facts.select(*SPEND_DIMS, "amount")), SPEND_DIMS,
                               "amount", suffix="_amount")
-    cube.write.mode("overwrite").partitionBy("grouping_id").parquet(path)
+    cube.write.mode("errorifexists").partitionBy("grouping_id").parquet(path)
     return read_spend_cube(facts.sparkSession, path)
 
 

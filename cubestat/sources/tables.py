@@ -33,7 +33,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a Parquet table; optionally partitioned by columns."""
     writer = df.write.mode(mode)

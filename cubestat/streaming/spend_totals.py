@@ -4,8 +4,10 @@ Transactions land as Parquet files in a folder.  The stream keeps one state
 row per (customer, vendor) in Spark's state store, checkpointed with the
 stream's progress, and writes each micro-batch's updated totals to a table
 keyed by batch id.  A restarted stream resumes from the checkpoint: files
-already processed are not read again and a replayed batch overwrites its own
-output, so nothing is counted twice.  Late rows are never dropped: there is no
+already processed are not read again.  A batch replayed after a failure is
+written to a fresh attempt folder with the same rows; readers take, per key,
+the row of the latest batch, so a repeated batch changes nothing and no file
+is ever replaced.  Late rows are never dropped: there is no
 watermark, because running totals never close.
 
 For very many keys, set ``spark.sql.streaming.stateStore.providerClass`` to
@@ -14,6 +16,8 @@ the RocksDB provider so state lives on local disk rather than the heap.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +39,7 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType()),
     T.StructField("last_loaded_at", T.TimestampNTZType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
@@ -50,8 +55,8 @@ def running_spend(txns: DataFrame) -> DataFrame:
 
 def _batch_writer(sink: str):
     def write(updates: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        updates.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        path = f"{sink}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        updates.write.mode("errorifexists").parquet(path)
     return write
 
 

@@ -34,21 +34,22 @@ def test_append_resumes_without_loss_or_doubles(spark, sf001):
     loads.append_by_load_day(accepted, target, log, days_per_commit=20, stop_after_commits=5)
     # A commit that wrote its data but stopped before recording it is redone.
     loads.append_by_load_day(accepted, target, log, days_per_commit=40)
-    assert_same(loads.read_target(spark, target), sf001, loads.TXN_INCREMENTAL_APPEND_SQL)
+    assert_same(loads.read_target(spark, target, log), sf001, loads.TXN_INCREMENTAL_APPEND_SQL)
     again = tempfile.mkdtemp(prefix="append-")
     loads.append_by_load_day(accepted, f"{again}/target", f"{again}/log", days_per_commit=1000)
-    assert sorted(map(repr, loads.read_target(spark, f"{again}/target").collect())) == \
-        sorted(map(repr, loads.read_target(spark, target).collect()))
+    assert sorted(map(repr, loads.read_target(spark, f"{again}/target", f"{again}/log")
+                      .collect())) == \
+        sorted(map(repr, loads.read_target(spark, target, log).collect()))
 
 
-def test_unrecorded_commit_is_rewritten_not_doubled(spark, sf001):
+def test_unlogged_attempt_is_never_read(spark, sf001):
     accepted = loads.accepted_card_rows(spark, sf001)
     folder = tempfile.mkdtemp(prefix="append-")
     target, log = f"{folder}/target", f"{folder}/log"
     loads.append_by_load_day(accepted, target, log, days_per_commit=30, stop_after_commits=2)
-    # Simulate a stop between the data write and the log record: write the
-    # next days' data without recording them.
+    # Simulate a stop between the data write and the log record: attempts
+    # written into the target but logged elsewhere.
     other = f"{folder}/other-log"
     loads.append_by_load_day(accepted, target, other, days_per_commit=90, stop_after_commits=1)
     loads.append_by_load_day(accepted, target, log, days_per_commit=30)
-    assert_same(loads.read_target(spark, target), sf001, loads.TXN_INCREMENTAL_APPEND_SQL)
+    assert_same(loads.read_target(spark, target, log), sf001, loads.TXN_INCREMENTAL_APPEND_SQL)
