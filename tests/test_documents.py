@@ -27,7 +27,7 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql):
 
 
 def murmur3_x86_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 (x86, 32-bit) in plain Python, signed result."""
+    """MurmurHash3 (x86, 32-bit) written out in plain Python, signed result."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
 
     def mix_k(k):
