@@ -22,7 +22,7 @@ from cubestat.operators import olap
 from cubestat.operators.relational import top_by_metric
 from cubestat.operators.stats import chisq_goodness_of_fit
 from cubestat.session import new_run_dir
-from cubestat.sources.tables import read_table, spread
+from cubestat.sources.tables import read_table, spread, store_cube
 
 SPEND_DIMS = ["cifid", "txn_date", "vendor"]
 SPEND_YEARS = [2019, 2020, 2021]
@@ -61,7 +61,7 @@ def build_spend_cube(facts: DataFrame, path: str) -> DataFrame:
     Slices then read only the partition of their grouping."""
     cube = olap.cube_measures(spread(facts.select(*SPEND_DIMS, "amount")), SPEND_DIMS,
                               "amount", suffix="_amount")
-    cube.write.mode("errorifexists").partitionBy("grouping_id").parquet(path)
+    store_cube(cube, path)
     return read_spend_cube(facts.sparkSession, path)
 
 

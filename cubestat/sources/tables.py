@@ -61,6 +61,15 @@ def write_split(df: DataFrame, path: str, accepted: Column,
             stored.filter(F.col("outcome") == bad).drop("outcome"))
 
 
+def store_cube(cube: DataFrame, path: str) -> DataFrame:
+    """Keep a computed cube for later slices: write it partitioned by
+    ``grouping_id`` and return it read back, so a slice that fixes its
+    grouping reads one partition only."""
+    cube.write.mode("errorifexists").partitionBy("grouping_id").parquet(path)
+    return cube.sparkSession.read.schema(cube.schema).parquet(path) \
+        .select(*cube.columns)
+
+
 def cached_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view and cache it for repeated scans.
 
