@@ -11,6 +11,7 @@ nothing is ever deleted.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,14 +20,19 @@ from pyspark.sql import SparkSession
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises ``ValueError`` when the session names none: a machine-local
-    fallback would silently break on a cluster.
+    When the session names none, a ``local[...]`` session (one machine, so a
+    local folder is shared by every task) gets a fresh temporary folder; on a
+    cluster this raises ``ValueError``, because a machine-local folder would
+    not be visible to the other executors.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cubestat-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"

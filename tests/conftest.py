@@ -45,7 +45,6 @@ def spark() -> SparkSession:
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         # Only where the session names no shared folder: a local one for tests.
         folder = tempfile.mkdtemp(prefix="cubestat-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session

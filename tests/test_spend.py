@@ -51,3 +51,39 @@ def test_date_parse_rules(spark, odd):
             assert value is None  # one-digit day
     _, rows = duck_rows(odd, "SELECT count(DISTINCT tran_date) + 1 FROM card_txns")
     assert len(parsed) == rows[0][0]
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def test_slice_reads_one_partition_of_the_stored_cube(spark, sf001):
+    plan = _plan(spend.customer_vendor_spend_slice(spark, sf001))
+    assert "PartitionFilters: [isnotnull(grouping_id" in plan and "= 2)]" in plan
+    assert "EqualNullSafe(cifid,100)" in plan
+
+
+def test_members_filter_reaches_the_scan(spark, sf001):
+    plan = _plan(spend.spend_cube_members(spark, sf001))
+    assert "PushedFilters: [EqualNullSafe(cifid,100)]" in plan
+    assert "ReadSchema: struct<cifid:bigint,tran_date:string,vendor:string>" in plan
+
+
+def test_cube_aggregates_partially_before_the_shuffle(spark, sf001):
+    from cubestat.operators import olap
+    facts = spend.card_facts(spark, sf001).select(*spend.SPEND_DIMS, "amount")
+    plan = _plan(olap.cube_measures(facts, spend.SPEND_DIMS, "amount"))
+    expand = plan.index("Expand")
+    partial = plan.index("partial_sum(amount")
+    assert "Exchange" in plan and plan.index("(4) HashAggregate") > expand
+    assert partial > expand
+
+
+def test_latest_rows_is_a_top_n_not_a_sort(spark, sf001):
+    plan = _plan(spend.txn_latest_rows(spark, sf001))
+    assert "TakeOrderedAndProject" in plan and "Sort " not in plan
