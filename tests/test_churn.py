@@ -95,3 +95,44 @@ def test_leaf_rules_agree_with_the_model(spark, odd):
     assert all(by_leaf[r["ours"]] == r["prediction"] for r in tagged.limit(500).collect())
     rules = models.tree_rules(tree, data, "features", F.col("label") == 1.0, churn.FEATURE_COLS)
     assert rules.agg(F.sum("n_rows")).first()[0] == data.count()
+
+
+def test_assemble_features_brute_force(spark, odd):
+    rows = churn.accepted_accounts(spark, odd).collect()
+    counts: dict = {}
+    for r in rows:
+        counts[r["intlplan"]] = counts.get(r["intlplan"], 0) + 1
+    order = sorted(counts, key=lambda v: (-counts[v], v))
+    index = {v: float(i) for i, v in enumerate(order)}
+    expected = sorted(
+        (r["file_set"], tuple(float(index[r["intlplan"]]) if c == "iplan" else float(r[c])
+                              for c in churn.FEATURE_COLS), r["label"]) for r in rows)
+    got = sorted((r["file_set"], tuple(r["features"]), r["label"])
+                 for r in churn.churn_assemble_features(spark, odd).collect())
+    assert got == expected
+
+
+def test_chisq_features_brute_force(spark, odd):
+    out = {r["feature"]: r for r in churn.churn_chisq_features(spark, odd).collect()}
+    raw = churn.labelled_raw(spark, odd).select("state", "numcs", "label").collect()
+    for feature in ("state", "numcs"):
+        cells: dict = {}
+        for r in raw:
+            if r[feature] is not None:
+                key = (str(r[feature]), r["label"])
+                cells[key] = cells.get(key, 0) + 1
+        n = sum(cells.values())
+        rows = {a: sum(o for (x, _), o in cells.items() if x == a) for a, _ in cells}
+        cols = {b: sum(o for (_, y), o in cells.items() if y == b) for _, b in cells}
+        stat = sum((cells.get((a, b), 0) - rows[a] * cols[b] / n) ** 2 / (rows[a] * cols[b] / n)
+                   for a in rows for b in cols)
+        assert out[feature]["n"] == n
+        assert out[feature]["df"] == (len(rows) - 1) * (len(cols) - 1)
+        assert math.isclose(out[feature]["statistic"], stat, rel_tol=1e-9)
+
+
+def test_model_selection_quality(spark, sf01):
+    row = churn.churn_model_selection(spark, sf01).first()
+    test_rows = churn.accepted_accounts(spark, sf01).filter(F.col("file_set") == "test").count()
+    assert 2 <= row["best_depth"] <= 7 and row["n_test"] == test_rows
+    assert row["test_auc"] >= 0.70 and row["test_balanced_accuracy"] >= 0.60

@@ -53,3 +53,15 @@ def test_word_vectors_repeat_and_average(spark, odd):
             expected = [e + x for e, x in zip(expected, a[w])]
         expected = [e / len(words) for e in expected] if words else expected
         assert all(abs(x - y) < 1e-6 for x, y in zip(vecs[i], expected))
+
+
+def test_price_tuning_grid(spark, sf01):
+    from cubestat.plans import products
+    fit = products.tune_price_regression(spark, sf01)
+    grid = fit["grid"].collect()
+    assert len(grid) == 16 and sum(r["is_best"] for r in grid) == 1
+    best = [r for r in grid if r["is_best"]][0]
+    assert best["avg_rmse"] == min(r["avg_rmse"] for r in grid) and best["avg_rmse"] <= 35
+    coef = {r["name"]: r["value"] for r in fit["coefficients"].collect()}
+    assert set(coef) == {"intercept", "product", "name", "city"}
+    assert all(math.isfinite(v) for v in coef.values())
