@@ -56,12 +56,17 @@ CUBE_SCHEMA = T.StructType([
 
 def build_spend_cube(facts: DataFrame, path: str) -> DataFrame:
     """Cube spend by customer, date and vendor and store it at ``path``,
-    partitioned by ``grouping_id``; returns the stored cube.
-
-    Slices then read only the partition of their grouping."""
+    partitioned by ``grouping_id`` and clustered by customer; returns the
+    stored cube.
+
+    Slices then read only the partition of their grouping and only the row
+    groups holding their customer.  The cube is computed directly (one
+    shuffle after partial aggregation) rather than from a finest-grain
+    pre-aggregate: card rows are nearly unique per (customer, date, vendor),
+    so a pre-aggregate would add a shuffle without shrinking the input."""
     cube = olap.cube_measures(spread(facts.select(*SPEND_DIMS, "amount")), SPEND_DIMS,
                               "amount", suffix="_amount")
-    store_cube(cube, path)
+    store_cube(cube, path, cluster_by=["cifid"])
     return read_spend_cube(facts.sparkSession, path)
 
 

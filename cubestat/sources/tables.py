@@ -61,10 +61,16 @@ def write_split(df: DataFrame, path: str, accepted: Column,
             stored.filter(F.col("outcome") == bad).drop("outcome"))
 
 
-def store_cube(cube: DataFrame, path: str) -> DataFrame:
+def store_cube(cube: DataFrame, path: str, cluster_by: list[str] | None = None) -> DataFrame:
     """Keep a computed cube for later slices: write it partitioned by
     ``grouping_id`` and return it read back, so a slice that fixes its
-    grouping reads one partition only."""
+    grouping reads one partition only.
+
+    ``cluster_by`` orders rows inside each written file (the writer sorts by
+    ``grouping_id`` anyway), so a slice that fixes those columns skips the
+    Parquet row groups whose min/max exclude its values."""
+    if cluster_by:
+        cube = cube.sortWithinPartitions("grouping_id", *cluster_by)
     cube.write.mode("errorifexists").partitionBy("grouping_id").parquet(path)
     return cube.sparkSession.read.schema(cube.schema).parquet(path) \
         .select(*cube.columns)
