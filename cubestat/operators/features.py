@@ -88,6 +88,22 @@ def tf_idf(df: DataFrame, id_col: str, tokens: str) -> DataFrame:
                  .withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
+def hashed_tf_idf(df: DataFrame, id_col: str, tokens: str, num_features: int) -> DataFrame:
+    """TF-IDF over hashed buckets instead of a vocabulary, long form ``(id,
+    bucket, tf, idf, tfidf)`` with ``idf = ln((N + 1) / (df + 1))`` where
+    ``df`` counts the documents with a token in the bucket.  The same
+    numbers as MLlib's ``HashingTF`` followed by ``IDF``, computed as an
+    aggregation and a join, so the bucket count can be large."""
+    docs = df.filter(F.col(tokens).isNotNull())
+    n_docs = docs.count()
+    tf = hashing_tf_long(docs, id_col, tokens, num_features)
+    dfreq = tf.groupBy(F.col("bucket").alias("_bucket")).agg(F.count(F.lit(1)).alias("_df"))
+    idf = F.log((F.lit(float(n_docs)) + 1.0) / (F.col("_df").cast("double") + 1.0))
+    joined = tf.join(dfreq, tf["bucket"] == dfreq["_bucket"], "inner")
+    return joined.select(id_col, "bucket", "tf", idf.alias("idf")) \
+                 .withColumn("tfidf", F.col("tf") * F.col("idf"))
+
+
 def word2vec_fit(df: DataFrame, words: str, size: int = 3, min_count: int = 0,
                  seed: int = 42, num_partitions: int = 1, max_iter: int = 1) -> Word2VecModel:
     """Learn word vectors (skip-gram).  ``num_partitions`` > 1 trains in

@@ -83,6 +83,14 @@ FROM t JOIN f USING (term), n
 """
 
 
+def doc_hashed_tfidf(spark: SparkSession, folder: str, num_features: int = 20) -> DataFrame:
+    """TF-IDF of each document over ``num_features`` hashed term buckets: a
+    fixed-width feature space with no vocabulary to build or ship."""
+    docs = features.tokenize_docs(
+        spread(doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text")))
+    return features.hashed_tf_idf(docs, "id", "tokens", num_features)
+
+
 def doc_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Texts (compared exactly) held by two or more documents, with their
     count and smallest id."""

@@ -81,3 +81,21 @@ def test_bernoulli_sample_ignores_partitioning(spark, odd):
     from cubestat.operators.sampling import bernoulli_sample
     b = {r["id"] for r in bernoulli_sample(docs, 0.6, 11, "id").collect()}
     assert a == b
+
+
+def test_hashed_tfidf_matches_mllib(spark, odd):
+    from pyspark.ml.feature import IDF, HashingTF
+    from pyspark.ml.functions import vector_to_array
+
+    ours = {(r["id"], r["bucket"]): r["tfidf"]
+            for r in documents.doc_hashed_tfidf(spark, odd).collect()}
+    docs = documents.doc_tokenize(spark, odd)
+    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=20).transform(docs)
+    scaled = IDF(inputCol="tf", outputCol="w").fit(tf).transform(tf)
+    theirs = {}
+    for r in scaled.select("id", vector_to_array("w").alias("w")).collect():
+        for b, v in enumerate(r["w"]):
+            if v != 0.0:
+                theirs[(r["id"], b)] = v
+    assert {k for k, v in ours.items() if v != 0.0} == set(theirs)
+    assert all(abs(ours[k] - v) < 1e-9 for k, v in theirs.items())
