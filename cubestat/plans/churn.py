@@ -9,6 +9,7 @@ them once; jobs that need valid rows read through it.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -126,6 +127,19 @@ def churn_assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return assembled.select("file_set", vector_to_array("features").alias("features"), "label")
 
 
+def churn_feature_extractor_roundtrip(spark: SparkSession, folder: str,
+                                      path: str | None = None) -> DataFrame:
+    """Valid accounts through a pipeline whose custom stage outputs exactly
+    ``(label, features)``, saved and loaded back before use: the stage a later
+    job would score with."""
+    rows = indexed_plan(accepted_accounts(spark, folder))
+    stage = features.FeatureExtractor(inputCols=FEATURE_COLS, labelCol="label")
+    fitted = Pipeline(stages=[stage]).fit(rows)
+    model_path = f"{path or new_run_dir(spark, 'churn_feature_extractor')}/model"
+    models.save_model(fitted, model_path)
+    return models.load_pipeline(model_path).transform(rows)
+
+
 def churn_sparse_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse encoding of each valid account: slot 0 account age, slot 1 the
     international plan flag, slots 2.. a one-hot state."""
@@ -331,3 +345,17 @@ def churn_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     fit = fit_churn_tree(spark, folder)
     return models.tree_rules(fit["model"], fit["predictions"], "features",
                              F.col("label") == 1.0, FEATURE_COLS)
+
+
+# The accepted rows with the plan flag indexed by descending frequency, ties
+# alphabetical, and the twelve features in vector order.
+_FEATURES_SQL = f"""
+WITH a AS ({ACCEPTED_ACCOUNTS_SQL}),
+i AS (SELECT intlplan, (row_number() OVER (ORDER BY count(*) DESC, intlplan) - 1)::DOUBLE AS iplan
+      FROM a GROUP BY intlplan)
+SELECT a.file_set, [{", ".join("i.iplan" if c == "iplan" else f"CAST(a.{c} AS DOUBLE)" for c in FEATURE_COLS)}]
+         AS features, a.label
+FROM a JOIN i USING (intlplan)
+"""
+CHURN_ASSEMBLE_FEATURES_SQL = _FEATURES_SQL
+CHURN_FEATURE_EXTRACTOR_SQL = f"SELECT label, features FROM ({_FEATURES_SQL})"

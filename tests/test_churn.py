@@ -13,6 +13,8 @@ from tests.oracle import assert_same, duck_rows
 
 CASES = [
     (churn.churn_csv_ingest, churn.ACCEPTED_ACCOUNTS_SQL),
+    (churn.churn_assemble_features, churn.CHURN_ASSEMBLE_FEATURES_SQL),
+    (churn.churn_feature_extractor_roundtrip, churn.CHURN_FEATURE_EXTRACTOR_SQL),
     (churn.churn_state_index, churn.CHURN_STATE_INDEX_SQL),
     (churn.churn_class_counts, churn.CHURN_CLASS_COUNTS_SQL),
     (churn.churn_column_summary, churn.CHURN_COLUMN_SUMMARY_SQL),
