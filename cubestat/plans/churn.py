@@ -308,13 +308,14 @@ def fit_churn_tree(spark: SparkSession, folder: str, path: str | None = None) ->
     models.save_model(model, f"{path}/model")
     test = models.assemble_features(indexer.transform(tables["test"]), FEATURE_COLS)
     scored = model.transform(test).select(
-        "row_key", "label", "features",
+        "row_key", "state", "acode", "label", "features",
         vector_to_array("probability")[1].alias("probability"), "prediction")
     scored.write.mode("errorifexists").parquet(f"{path}/test_predictions")
     stored = spark.read.parquet(f"{path}/test_predictions")
     best = next(r for r in tuned.grid if r["maxDepth"] == tuned.best_params["maxDepth"])
     return {"model": model, "best_depth": int(tuned.best_params["maxDepth"]),
-            "cv_metric": best["metric"], "predictions": stored, "path": path}
+            "cv_metric": best["metric"], "grid": tuned.grid, "predictions": stored,
+            "path": path}
 
 
 def churn_model_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,6 +340,22 @@ def churn_model_selection(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("balanced_accuracy").alias("test_balanced_accuracy"))
 
 
+def churn_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The tuned tree's churn probability and prediction for every valid
+    test account, read from the table the model job writes."""
+    fit = fit_churn_tree(spark, folder)
+    return fit["predictions"].select("state", "acode", "label", "probability", "prediction")
+
+
+def churn_cv_depth_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated area under ROC (of hard predictions) for each tree
+    depth tried, with the chosen depth marked."""
+    fit = fit_churn_tree(spark, folder)
+    rows = [(int(r["maxDepth"]), float(r["metric"]), int(r["maxDepth"]) == fit["best_depth"])
+            for r in fit["grid"]]
+    return spark.createDataFrame(rows, "max_depth int, cv_metric double, is_best boolean")
+
+
 def churn_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each leaf of the refitted churn tree as a readable rule, with the
     number of test accounts reaching it and their churn rate."""

@@ -61,6 +61,19 @@ GROUP BY CUBE (product, price, name, city)
 """
 
 
+def product_cube_members(spark: SparkSession, folder: str, product: int = 2) -> DataFrame:
+    """Cells of the product and price cube (no measures) for one product:
+    the product's own row and one per price it was sold at."""
+    facts = product_facts(spark, folder).select("product", "price")
+    return olap.cube_members(facts, ["product", "price"], {"product": product})
+
+
+PRODUCT_CUBE_MEMBERS_SQL = """
+SELECT product, price, CAST(grouping_id(product, price) AS INTEGER) AS grouping_id
+FROM product_facts WHERE product = 2 GROUP BY GROUPING SETS ((product, price), (product))
+"""
+
+
 def product_batch_intersect(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (product, price, name, city) tuples present in both batches;
     NULLs match NULLs."""
@@ -146,3 +159,9 @@ def price_regression_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Every grid point of the price regression with its average RMSE over
     10 folds; ``is_best`` marks the smallest."""
     return tune_price_regression(spark, folder)["grid"]
+
+
+def price_regression_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Intercept and named coefficients of the best price regression, refitted
+    on all rows, as stored by the tuning job."""
+    return tune_price_regression(spark, folder)["coefficients"]

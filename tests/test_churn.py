@@ -138,3 +138,15 @@ def test_model_selection_quality(spark, sf01):
     test_rows = churn.accepted_accounts(spark, sf01).filter(F.col("file_set") == "test").count()
     assert 2 <= row["best_depth"] <= 7 and row["n_test"] == test_rows
     assert row["test_auc"] >= 0.70 and row["test_balanced_accuracy"] >= 0.60
+
+
+def test_cv_depth_metrics_and_predictions(spark, odd):
+    depths = churn.churn_cv_depth_metrics(spark, odd).collect()
+    assert sorted(r["max_depth"] for r in depths) == churn.TREE_DEPTHS
+    assert sum(r["is_best"] for r in depths) == 1
+    best = [r for r in depths if r["is_best"]][0]
+    assert best["cv_metric"] == max(r["cv_metric"] for r in depths)
+    preds = churn.churn_test_predictions(spark, odd)
+    n_test = churn.accepted_accounts(spark, odd).filter(F.col("file_set") == "test").count()
+    assert preds.count() == n_test
+    assert preds.filter("probability < 0 OR probability > 1").count() == 0

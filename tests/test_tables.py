@@ -41,3 +41,7 @@ def test_merge_refuses_key_before_reading(spark):
     # The folder does not exist: the refusal must come before any read.
     with pytest.raises(ValueError):
         places.location_merge_update(spark, "/nonexistent/folder", {"locid": "s.locid"})
+
+
+def test_product_cube_members(spark, odd):
+    assert_same(products.product_cube_members(spark, odd), odd, products.PRODUCT_CUBE_MEMBERS_SQL)
