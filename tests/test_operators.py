@@ -421,3 +421,23 @@ def test_sparse_encode_columns(spark):
     rows = df.select(*features.sparse_encode(F.col("n"), F.col("f"), F.col("c"), 3)).collect()
     assert [(r["size"], list(r["indices"]), list(r["values"])) for r in rows] == [
         (5, [1, 4], [1.0, 1.0]), (5, [0], [5.0]), (5, [0, 1, 2], [3.0, 1.0, 1.0])]
+
+
+def test_hot_group_is_numbered_across_slices(spark):
+    # One stratum holds 90% of the rows.
+    n_hot, n_cold = 9000, 1000
+    df = spark.range(n_hot + n_cold).select(
+        F.col("id"), F.when(F.col("id") < n_hot, F.lit("hot")).otherwise(F.lit("cold")).alias("g"))
+    out = ordering.running_total(df, ["id"], F.lit(1), "pos", ["g"], buckets=8, inclusive=True)
+    got = {r["g"]: sorted(x["pos"] for x in out.filter(F.col("g") == r["g"]).collect())
+           for r in df.select("g").distinct().collect()}
+    assert got["hot"] == list(range(1, n_hot + 1)) and got["cold"] == list(range(1, n_cold + 1))
+    # The hot stratum is spread over several range slices, not one task.
+    sliced = df.repartitionByRange(8, "g", "id").withColumn("b", F.spark_partition_id())
+    assert sliced.filter("g = 'hot'").select("b").distinct().count() > 1
+    kept = sampling.stratified_sample_exact(df, "g", {"hot": 0.5, "cold": 0.25}, 3, "id")
+    counts = {r["g"]: r["count"] for r in kept.groupBy("g").count().collect()}
+    assert counts == {"hot": 4500, "cold": 250}
+    keyed = df.select((F.col("id") % 3000).alias("k"), "g")
+    flags = quality.check_primary_key(keyed, ["k"]).groupBy("violation").count().collect()
+    assert {r["violation"]: r["count"] for r in flags} == {"duplicate_key": 10000}
