@@ -54,19 +54,25 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str], drop_incomplete: bool = T
     """Pearson correlation of every ordered pair of columns, long form
     ``(col_a, col_b, r)``: 1.0 on the diagonal, NULL for a constant column.
 
-    All pairs are computed in a single aggregation over the rows."""
+    All pairs come from one aggregation over the rows; the single result row
+    is then exploded into both orders of each pair and the diagonal, so the
+    data is read once."""
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     if drop_incomplete:
         data = data.dropna()
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    wide = data.agg(*[_pearson(F.col(a), F.col(b)).alias(f"{a}\u0001{b}") for a, b in pairs])
-    long = wide.unpivot([], [f"{a}\u0001{b}" for a, b in pairs], "_pair", "r")
-    upper = long.select(F.split(F.col("_pair"), "\u0001").alias("_p"), "r").select(
-        F.col("_p")[0].alias("col_a"), F.col("_p")[1].alias("col_b"), "r")
-    lower = upper.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
-    diag = wide.select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("col_a")) \
-               .select("col_a", F.col("col_a").alias("col_b"), F.lit(1.0).alias("r"))
-    return upper.unionByName(lower).unionByName(diag)
+    wide = data.agg(*[_pearson(F.col(a), F.col(b)).alias(f"_r{k}")
+                      for k, (a, b) in enumerate(pairs)])
+
+    def entry(a: str, b: str, r: Column) -> Column:
+        return F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                        r.cast("double").alias("r"))
+
+    entries = []
+    for k, (a, b) in enumerate(pairs):
+        entries += [entry(a, b, F.col(f"_r{k}")), entry(b, a, F.col(f"_r{k}"))]
+    entries += [entry(c, c, F.lit(1.0)) for c in cols]
+    return wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str], buckets: int | None = None) -> DataFrame:
