@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cubestat.functions.chisq import chisq_p_value
 from cubestat.operators.ordering import average_ranks
+from cubestat.session import ensure_checkpoint_dir
 
 
 def _unpivot_structs(wide: DataFrame, names: Sequence[str], name_col: str) -> DataFrame:
@@ -104,8 +105,14 @@ def chisq_from_cells(cells: DataFrame, a: str, b: str, observed: str = "o",
     ``sum((o - e)^2 / e) = N * (sum(o^2 / (R * C)) - 1)`` over non-empty
     cells, so the r x c table is never materialised.  Output per group:
     ``n, statistic, df, p_value``; a test with no degrees of freedom has
-    statistic 0 and p-value 1."""
-    cells = cells.filter(F.col(observed) > 0)
+    statistic 0 and p-value 1.
+
+    The cells are read three times (row totals, column totals, the final
+    sum), so they are checkpointed once: the raw rows behind them are
+    scanned and aggregated a single time, and a lost executor re-reads the
+    checkpoint instead of the source."""
+    ensure_checkpoint_dir(cells.sparkSession)
+    cells = cells.filter(F.col(observed) > 0).checkpoint(eager=True)
     rows = cells.groupBy(*by, a).agg(F.sum(observed).alias("_R"))
     cols = cells.groupBy(*by, b).agg(F.sum(observed).alias("_C"))
     joined = cells.join(rows, [*by, a]).join(cols, [*by, b])
