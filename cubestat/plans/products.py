@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cubestat.operators import models, olap
 from cubestat.operators.metrics import regression_rmse
-from cubestat.operators.relational import intersect_rows, union_batches
 from cubestat.session import new_run_dir
 from cubestat.sources.tables import read_table, spread
 
@@ -41,11 +40,13 @@ FROM product_facts GROUP BY CUBE (product, price)
 
 def product_cube_four_dims(spark: SparkSession, folder: str) -> DataFrame:
     """Append batch 2 to batch 1, drop rows without a product and count every
-    combination of product, price, name and city (16 groupings)."""
-    facts = product_facts(spark, folder).select(*PRODUCT_COLS, "batch_no")
-    first = facts.filter(F.col("batch_no") == 1).drop("batch_no")
-    second = facts.filter(F.col("batch_no") == 2).drop("batch_no")
-    rows = union_batches(first, second).filter(F.col("product").isNotNull())
+    combination of product, price, name and city (16 groupings).
+
+    Both batches live in one table, so their union is one scan filtered to
+    the two batch numbers (counts do not depend on the order of the rows)."""
+    facts = product_facts(spark, folder)
+    rows = facts.filter(F.col("batch_no").isin(1, 2) & F.col("product").isNotNull()) \
+                .select(*PRODUCT_COLS)
     return olap.cube_count(spread(rows), PRODUCT_COLS) \
         .select(*PRODUCT_COLS, "grouping_id", "n_rows")
 
@@ -76,11 +77,16 @@ FROM product_facts WHERE product = 2 GROUP BY GROUPING SETS ((product, price), (
 
 def product_batch_intersect(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (product, price, name, city) tuples present in both batches;
-    NULLs match NULLs."""
-    facts = product_facts(spark, folder)
-    first = facts.filter(F.col("batch_no") == 1).select(*PRODUCT_COLS)
-    second = facts.filter(F.col("batch_no") == 2).select(*PRODUCT_COLS)
-    return intersect_rows(first, second)
+    NULLs match NULLs.
+
+    Both batches come from one table, so instead of intersecting two scans
+    the rows are grouped once by tuple (grouping treats NULLs as equal) and a
+    tuple is kept when it occurs in each batch."""
+    facts = product_facts(spark, folder).filter(F.col("batch_no").isin(1, 2))
+    seen = facts.groupBy(*PRODUCT_COLS).agg(
+        F.max((F.col("batch_no") == 1).cast("int")).alias("_in1"),
+        F.max((F.col("batch_no") == 2).cast("int")).alias("_in2"))
+    return seen.filter((F.col("_in1") == 1) & (F.col("_in2") == 1)).select(*PRODUCT_COLS)
 
 
 PRODUCT_BATCH_INTERSECT_SQL = """

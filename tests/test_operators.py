@@ -441,3 +441,10 @@ def test_hot_group_is_numbered_across_slices(spark):
     keyed = df.select((F.col("id") % 3000).alias("k"), "g")
     flags = quality.check_primary_key(keyed, ["k"]).groupBy("violation").count().collect()
     assert {r["violation"]: r["count"] for r in flags} == {"duplicate_key": 10000}
+
+
+def test_union_batches_keeps_duplicates(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, v string")
+    b = spark.createDataFrame([("x", 1), ("y", None)], "v string, k int")
+    got = [(r["k"], r["v"]) for r in relational.union_batches(a, b).collect()]
+    assert sorted(got, key=repr) == sorted([(1, "x"), (1, "x"), (1, "x"), (None, "y")], key=repr)
