@@ -55,25 +55,29 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str], drop_incomplete: bool = T
     """Pearson correlation of every ordered pair of columns, long form
     ``(col_a, col_b, r)``: 1.0 on the diagonal, NULL for a constant column.
 
-    All pairs come from one aggregation over the rows; the single result row
-    is then exploded into both orders of each pair and the diagonal, so the
-    data is read once."""
+    All pairs come from one aggregation over the rows.  Its single result row
+    is unpivoted to one row per pair and each pair emitted in both orders;
+    the diagonal is a constant table, so the data is aggregated once."""
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     if drop_incomplete:
         data = data.dropna()
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    wide = data.agg(*[_pearson(F.col(a), F.col(b)).alias(f"_r{k}")
-                      for k, (a, b) in enumerate(pairs)])
-
-    def entry(a: str, b: str, r: Column) -> Column:
-        return F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        r.cast("double").alias("r"))
-
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        entries += [entry(a, b, F.col(f"_r{k}")), entry(b, a, F.col(f"_r{k}"))]
-    entries += [entry(c, c, F.lit(1.0)) for c in cols]
-    return wide.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    names = [f"_r{k}" for k in range(len(pairs))]
+    wide = data.agg(*[_pearson(F.col(a), F.col(b)).alias(n) for n, (a, b) in zip(names, pairs)])
+    long = wide.unpivot([], names, "_pair", "r")
+    first = F.lit(None).cast("string")
+    second = F.lit(None).cast("string")
+    for n, (a, b) in zip(names, pairs):
+        first = F.when(F.col("_pair") == n, F.lit(a)).otherwise(first)
+        second = F.when(F.col("_pair") == n, F.lit(b)).otherwise(second)
+    named = long.select(first.alias("_a"), second.alias("_b"), F.col("r").cast("double").alias("r"))
+    both = named.select(F.explode(F.array(
+        F.struct(F.col("_a").alias("col_a"), F.col("_b").alias("col_b"), "r"),
+        F.struct(F.col("_b").alias("col_a"), F.col("_a").alias("col_b"), "r"))).alias("_e")
+    ).select("_e.*")
+    diagonal = df.sparkSession.createDataFrame([(c, c, 1.0) for c in cols],
+                                               "col_a string, col_b string, r double")
+    return both.unionByName(diagonal)
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str], buckets: int | None = None) -> DataFrame:
