@@ -150,3 +150,26 @@ def test_cv_depth_metrics_and_predictions(spark, odd):
     n_test = churn.accepted_accounts(spark, odd).filter(F.col("file_set") == "test").count()
     assert preds.count() == n_test
     assert preds.filter("probability < 0 OR probability > 1").count() == 0
+
+
+def test_sparse_encode_brute_force(spark, odd):
+    rows = churn.accepted_accounts(spark, odd).collect()
+    counts: dict = {}
+    for r in rows:
+        if r["state"] is not None:
+            counts[r["state"]] = counts.get(r["state"], 0) + 1
+    index = {s: i for i, s in enumerate(sorted(counts, key=lambda s: (-counts[s], s)))}
+    expected = []
+    for r in rows:
+        slots = []
+        if r["len"]:
+            slots.append((0, float(r["len"])))
+        if r["intlplan"] == "yes":
+            slots.append((1, 1.0))
+        if r["state"] is not None:
+            slots.append((2 + index[r["state"]], 1.0))
+        expected.append((2 + len(index), tuple(i for i, _ in slots), tuple(v for _, v in slots),
+                         r["label"]))
+    got = [(r["size"], tuple(r["indices"]), tuple(r["values"]), r["label"])
+           for r in churn.churn_sparse_encode(spark, odd).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
