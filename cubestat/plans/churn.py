@@ -10,7 +10,7 @@ them once; jobs that need valid rows read through it.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -312,16 +312,40 @@ def fit_churn_tree(spark: SparkSession, folder: str, path: str | None = None) ->
         vector_to_array("probability")[1].alias("probability"), "prediction")
     scored.write.mode("errorifexists").parquet(f"{path}/test_predictions")
     stored = spark.read.parquet(f"{path}/test_predictions")
-    best = next(r for r in tuned.grid if r["maxDepth"] == tuned.best_params["maxDepth"])
-    return {"model": model, "best_depth": int(tuned.best_params["maxDepth"]),
-            "cv_metric": best["metric"], "grid": tuned.grid, "predictions": stored,
+    best_depth = int(tuned.best_params["maxDepth"])
+    spark.createDataFrame(
+        [(int(r["maxDepth"]), float(r["metric"]), int(r["maxDepth"]) == best_depth)
+         for r in tuned.grid], CV_METRICS_SCHEMA
+    ).write.mode("errorifexists").parquet(f"{path}/cv_metrics")
+    return load_churn_fit(spark, path)
+
+
+CV_METRICS_SCHEMA = "max_depth int, cv_metric double, is_best boolean"
+
+
+def load_churn_fit(spark: SparkSession, path: str) -> dict:
+    """A stored churn fit (as written by :func:`fit_churn_tree`): the model,
+    the chosen depth and its CV metric, all depths' metrics and the test
+    predictions, so later jobs reuse one fit instead of refitting."""
+    metrics_ = spark.read.schema(CV_METRICS_SCHEMA).parquet(f"{path}/cv_metrics")
+    grid = metrics_.collect()
+    best = next(r for r in grid if r["is_best"])
+    return {"model": DecisionTreeClassificationModel.load(f"{path}/model"),
+            "best_depth": best["max_depth"], "cv_metric": best["cv_metric"],
+            "cv_metrics": metrics_, "predictions": spark.read.parquet(f"{path}/test_predictions"),
             "path": path}
 
 
-def churn_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+def _fit(spark: SparkSession, folder: str, fit_path: str | None) -> dict:
+    return load_churn_fit(spark, fit_path) if fit_path else fit_churn_tree(spark, folder)
+
+
+def churn_model_selection(spark: SparkSession, folder: str,
+                          fit_path: str | None = None) -> DataFrame:
     """One row: chosen depth, its CV metric, test size, test AUC from
-    probabilities and test balanced accuracy."""
-    fit = fit_churn_tree(spark, folder)
+    probabilities and test balanced accuracy (from a stored fit when
+    ``fit_path`` is given)."""
+    fit = _fit(spark, folder, fit_path)
     pred = fit["predictions"]
     auc = metrics.area_under_roc(pred, "probability", F.col("label") == 1.0)
     bal = metrics.balanced_accuracy(pred, F.col("prediction") == 1.0, F.col("label") == 1.0)
@@ -340,26 +364,25 @@ def churn_model_selection(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("balanced_accuracy").alias("test_balanced_accuracy"))
 
 
-def churn_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def churn_test_predictions(spark: SparkSession, folder: str,
+                           fit_path: str | None = None) -> DataFrame:
     """The tuned tree's churn probability and prediction for every valid
     test account, read from the table the model job writes."""
-    fit = fit_churn_tree(spark, folder)
+    fit = _fit(spark, folder, fit_path)
     return fit["predictions"].select("state", "acode", "label", "probability", "prediction")
 
 
-def churn_cv_depth_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def churn_cv_depth_metrics(spark: SparkSession, folder: str,
+                           fit_path: str | None = None) -> DataFrame:
     """Cross-validated area under ROC (of hard predictions) for each tree
     depth tried, with the chosen depth marked."""
-    fit = fit_churn_tree(spark, folder)
-    rows = [(int(r["maxDepth"]), float(r["metric"]), int(r["maxDepth"]) == fit["best_depth"])
-            for r in fit["grid"]]
-    return spark.createDataFrame(rows, "max_depth int, cv_metric double, is_best boolean")
+    return _fit(spark, folder, fit_path)["cv_metrics"]
 
 
-def churn_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+def churn_tree_rules(spark: SparkSession, folder: str, fit_path: str | None = None) -> DataFrame:
     """Each leaf of the refitted churn tree as a readable rule, with the
     number of test accounts reaching it and their churn rate."""
-    fit = fit_churn_tree(spark, folder)
+    fit = _fit(spark, folder, fit_path)
     return models.tree_rules(fit["model"], fit["predictions"], "features",
                              F.col("label") == 1.0, FEATURE_COLS)
 

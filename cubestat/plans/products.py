@@ -8,6 +8,7 @@ its own, told apart from a rolled-up dimension by ``grouping_id``.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,21 +154,36 @@ def tune_price_regression(spark: SparkSession, folder: str, path: str | None = N
     grid_rows = [(float(r["regParam"]), bool(r["fitIntercept"]), float(r["elasticNetParam"]),
                   int(r["maxIter"]), float(r["metric"])) for r in tuned.grid]
     best_i = min(range(len(grid_rows)), key=lambda i: grid_rows[i][4])
-    grid = spark.createDataFrame(
-        [(*row, i == best_i) for i, row in enumerate(grid_rows)],
-        "reg_param double, fit_intercept boolean, elastic_net_param double, max_iter int, "
-        "avg_rmse double, is_best boolean")
-    return {"grid": grid, "coefficients": spark.read.parquet(f"{path}/best_model_coefficients"),
-            "model": best, "path": path}
+    spark.createDataFrame([(*row, i == best_i) for i, row in enumerate(grid_rows)], GRID_SCHEMA) \
+        .write.mode("errorifexists").parquet(f"{path}/grid")
+    return load_price_fit(spark, path)
 
 
-def price_regression_tuning(spark: SparkSession, folder: str) -> DataFrame:
+GRID_SCHEMA = ("reg_param double, fit_intercept boolean, elastic_net_param double, max_iter int, "
+               "avg_rmse double, is_best boolean")
+
+
+def load_price_fit(spark: SparkSession, path: str) -> dict:
+    """A stored price tuning (as written by :func:`tune_price_regression`):
+    the grid with its metrics, the best model and its coefficients."""
+    return {"grid": spark.read.schema(GRID_SCHEMA).parquet(f"{path}/grid"),
+            "coefficients": spark.read.parquet(f"{path}/best_model_coefficients"),
+            "model": LinearRegressionModel.load(f"{path}/best_model"), "path": path}
+
+
+def _price_fit(spark: SparkSession, folder: str, fit_path: str | None) -> dict:
+    return load_price_fit(spark, fit_path) if fit_path else tune_price_regression(spark, folder)
+
+
+def price_regression_tuning(spark: SparkSession, folder: str,
+                            fit_path: str | None = None) -> DataFrame:
     """Every grid point of the price regression with its average RMSE over
     10 folds; ``is_best`` marks the smallest."""
-    return tune_price_regression(spark, folder)["grid"]
+    return _price_fit(spark, folder, fit_path)["grid"]
 
 
-def price_regression_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+def price_regression_coefficients(spark: SparkSession, folder: str,
+                                  fit_path: str | None = None) -> DataFrame:
     """Intercept and named coefficients of the best price regression, refitted
     on all rows, as stored by the tuning job."""
-    return tune_price_regression(spark, folder)["coefficients"]
+    return _price_fit(spark, folder, fit_path)["coefficients"]

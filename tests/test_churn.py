@@ -173,3 +173,12 @@ def test_sparse_encode_brute_force(spark, odd):
     got = [(r["size"], tuple(r["indices"]), tuple(r["values"]), r["label"])
            for r in churn.churn_sparse_encode(spark, odd).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_jobs_reuse_a_stored_fit(spark, odd):
+    fit = churn.fit_churn_tree(spark, odd)
+    again = churn.churn_model_selection(spark, odd, fit_path=fit["path"]).first()
+    assert again["best_depth"] == fit["best_depth"]
+    rules = churn.churn_tree_rules(spark, odd, fit_path=fit["path"])
+    assert rules.agg(F.sum("n_rows")).first()[0] == fit["predictions"].count()
+    assert churn.churn_cv_depth_metrics(spark, odd, fit_path=fit["path"]).count() == 6

@@ -65,3 +65,12 @@ def test_price_tuning_grid(spark, sf01):
     coef = {r["name"]: r["value"] for r in fit["coefficients"].collect()}
     assert set(coef) == {"intercept", "product", "name", "city"}
     assert all(math.isfinite(v) for v in coef.values())
+
+
+def test_price_jobs_reuse_a_stored_fit(spark, odd):
+    from cubestat.plans import products
+    fit = products.tune_price_regression(spark, odd)
+    grid = products.price_regression_tuning(spark, odd, fit_path=fit["path"]).collect()
+    assert sorted(map(repr, grid)) == sorted(map(repr, fit["grid"].collect()))
+    coef = products.price_regression_coefficients(spark, odd, fit_path=fit["path"]).count()
+    assert coef == 4 and fit["model"].coefficients.size == 3
