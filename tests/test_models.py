@@ -74,3 +74,33 @@ def test_price_jobs_reuse_a_stored_fit(spark, odd):
     assert sorted(map(repr, grid)) == sorted(map(repr, fit["grid"].collect()))
     coef = products.price_regression_coefficients(spark, odd, fit_path=fit["path"]).count()
     assert coef == 4 and fit["model"].coefficients.size == 3
+
+
+def test_small_classifier_and_unseen_words(spark):
+    # Made-up documents: label 1.0 exactly when the text mentions "spark";
+    # one training text ends in a space.
+    train = spark.createDataFrame(
+        [(0, "a b c d e spark", 1.0), (1, "b d", 0.0), (2, "spark f g h ", 1.0),
+         (3, "hadoop mapreduce", 0.0)], "id long, text string, label double")
+    model = models.text_classifier(train)
+    fitted = models.batch_score(model, train, ["id", "label"]).collect()
+    assert all(r["prediction"] == r["label"] for r in fitted)
+    test = spark.createDataFrame(
+        [(4, "spark i j k"), (5, "l m n"), (6, "spark hadoop spark"), (7, "apache hadoop"),
+         (8, "x y z")], "id long, text string")
+    p = {r["id"]: r["probability"] for r in models.batch_score(model, test, ["id"]).collect()}
+    assert math.isclose(p[5], p[8], rel_tol=1e-9)
+
+
+def test_word_vectors_on_three_sentences(spark):
+    from cubestat.functions.scalars import split_words
+    from cubestat.operators import features
+    sentences = spark.createDataFrame(
+        [("Hi I heard about Spark",), ("I wish Java could use case classes",),
+         ("Logistic regression models are neat",)], "text string")
+    words = sentences.select(split_words(F.col("text")).alias("words")).coalesce(1)
+    model = features.word2vec_fit(words, "words", size=3, min_count=0, seed=42)
+    vectors = features.word_vectors(model).collect()
+    assert len(vectors) == 16 and all(len(r["vector"]) == 3 for r in vectors)
+    docs = features.document_vectors(model, words, "words").collect()
+    assert len(docs) == 3 and all(len(r["vector"]) == 3 for r in docs)
