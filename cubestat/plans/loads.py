@@ -70,10 +70,11 @@ SELECT * FROM (
 #
 # The target table is a set of attempt folders, ``{target}/attempt={id}``, each
 # holding the rows of one commit.  The commit log lists, per load day, the
-# attempt that committed it; readers read only logged attempts.  A run stopped
-# after writing an attempt but before logging it leaves an attempt nobody
-# reads, and the restart writes a fresh one: nothing is deleted, lost or
-# counted twice.
+# attempt that committed it; readers read, for each day, its latest logged
+# attempt.  A run stopped after writing an attempt but before logging it
+# leaves an attempt nobody reads, and the restart writes a fresh one; a
+# compaction rewrites the visible rows into one attempt that supersedes the
+# others.  Nothing is deleted, lost or counted twice.
 
 TARGET_SCHEMA = T.StructType([
     T.StructField("cifid", T.LongType()),
@@ -142,16 +143,57 @@ def append_by_load_day(accepted: DataFrame, target: str, log_path: str, days_per
     return commits
 
 
+def _visible_attempts(spark: SparkSession, log_path: str) -> dict[str, tuple[list, bool]]:
+    """For each attempt that holds the latest commit of some load day: the
+    days it serves, and whether it serves every day it was logged for (a
+    later commit of a day supersedes earlier ones)."""
+    log = committed_days(spark, log_path)
+    latest = log.groupBy("load_day").agg(F.max_by("attempt", "commit_no").alias("attempt"))
+    # One row per load day and attempt: bounded by the calendar.
+    logged: dict[str, set] = {}
+    for r in log.select("attempt", "load_day").distinct().collect():
+        logged.setdefault(r["attempt"], set()).add(r["load_day"])
+    serving: dict[str, list] = {}
+    for r in latest.collect():
+        serving.setdefault(r["attempt"], []).append(r["load_day"])
+    return {a: (days, set(days) == logged[a]) for a, days in serving.items()}
+
+
 def read_target(spark: SparkSession, target: str, log_path: str) -> DataFrame:
-    """The appended rows: the attempts named in the commit log (one path per
-    commit, so the list is bounded by the number of commits)."""
-    attempts = [r[0] for r in committed_days(spark, log_path).select("attempt").distinct()
-                .orderBy("attempt").collect()]
-    if not attempts:
+    """The appended rows: for each load day, the rows of its latest logged
+    attempt; unlogged and superseded attempts are never read.  Attempts that
+    serve all their days are read in one scan; only an attempt partly
+    superseded by a later commit is read with a filter on its days."""
+    visible = _visible_attempts(spark, log_path)
+    if not visible:
         return spark.createDataFrame([], TARGET_SCHEMA)
-    files = spark.read.schema(TARGET_SCHEMA).parquet(
-        *[f"{target}/attempt={a}" for a in attempts])
-    return files.select(*TARGET_SCHEMA.fieldNames())
+    reader = spark.read.schema(TARGET_SCHEMA)
+    whole = [f"{target}/attempt={a}" for a, (_, full) in sorted(visible.items()) if full]
+    parts = [reader.parquet(*whole)] if whole else []
+    parts += [reader.parquet(f"{target}/attempt={a}").filter(F.col("load_day").isin(days))
+              for a, (days, full) in sorted(visible.items()) if not full]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*TARGET_SCHEMA.fieldNames())
+
+
+def compact_target(spark: SparkSession, target: str, log_path: str) -> int:
+    """Rewrite every visible row into one new attempt and log it as the
+    latest commit of all its days, so readers open one folder instead of one
+    per commit.  Old attempts stay on disk, superseded.  Returns the number
+    of days compacted."""
+    visible = _visible_attempts(spark, log_path)
+    days = sorted(d for ds, _ in visible.values() for d in ds)
+    if not days:
+        return 0
+    rows = read_target(spark, target, log_path)
+    attempt = uuid.uuid4().hex
+    rows.write.mode("errorifexists").parquet(f"{target}/attempt={attempt}")
+    last_no = committed_days(spark, log_path).agg(F.max("commit_no")).first()[0] or 0
+    spark.createDataFrame([(d, last_no + 1, attempt) for d in days], LOG_SCHEMA) \
+         .write.mode("append").parquet(log_path)
+    return len(days)
 
 
 def accepted_card_rows(spark: SparkSession, folder: str) -> DataFrame:

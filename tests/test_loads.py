@@ -53,3 +53,17 @@ def test_unlogged_attempt_is_never_read(spark, sf001):
     loads.append_by_load_day(accepted, target, other, days_per_commit=90, stop_after_commits=1)
     loads.append_by_load_day(accepted, target, log, days_per_commit=30)
     assert_same(loads.read_target(spark, target, log), sf001, loads.TXN_INCREMENTAL_APPEND_SQL)
+
+
+def test_compaction_keeps_rows_and_later_appends(spark, sf001):
+    accepted = loads.accepted_card_rows(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="append-")
+    target, log = f"{folder}/target", f"{folder}/log"
+    loads.append_by_load_day(accepted, target, log, days_per_commit=60, stop_after_commits=4)
+    before = sorted(map(repr, loads.read_target(spark, target, log).collect()))
+    assert loads.compact_target(spark, target, log) > 0
+    assert sorted(map(repr, loads.read_target(spark, target, log).collect())) == before
+    assert len(loads._visible_attempts(spark, log)) == 1
+    # Appends after the compaction resume where the log left off.
+    loads.append_by_load_day(accepted, target, log, days_per_commit=60)
+    assert_same(loads.read_target(spark, target, log), sf001, loads.TXN_INCREMENTAL_APPEND_SQL)
