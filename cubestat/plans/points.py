@@ -101,14 +101,13 @@ def fit_margin_svm(spark: SparkSession, folder: str, path: str | None = None) ->
         "line_id", "split", (F.col("label") > 0).cast("double").alias("label"),
         array_to_vector(dense_features(F.col("indices"), F.col("values"), NUM_FEATURES))
         .alias("features"))
-    train = data.filter(F.col("split") == "train").cache()
+    train = data.filter(F.col("split") == "train")
     model = models.linear_svm(train)
     test = data.filter(F.col("split") == "test")
     margins = model.transform(test).select(
         "line_id", "label", vector_to_array("rawPrediction")[1].alias("margin"))
     margins.write.mode("errorifexists").parquet(f"{path}/test_margins")
     n_train = train.count()
-    train.unpersist()
     return {"model": model, "n_train": n_train,
             "margins": spark.read.parquet(f"{path}/test_margins")}
 
