@@ -21,6 +21,7 @@ def regularized_gamma_q(a: Column, x: Column) -> Column:
 
 def chisq_p_value(statistic: Column, dof: Column) -> Column:
     """Upper-tail probability of the chi-square distribution; 1.0 when the
-    test has no degrees of freedom."""
-    return F.when(dof <= 0, F.lit(1.0)).otherwise(
-        regularized_gamma_q(dof.cast("double") / 2.0, statistic / 2.0))
+    test has no degrees of freedom, NULL when the statistic is undefined."""
+    return (F.when(dof <= 0, F.lit(1.0))
+             .when(statistic.isNull() | dof.isNull(), F.lit(None).cast("double"))
+             .otherwise(regularized_gamma_q(dof.cast("double") / 2.0, statistic / 2.0)))

@@ -196,6 +196,7 @@ def chisq_goodness_of_fit(df: DataFrame, category: str, categories: Sequence[obj
         stat = F.try_divide(k.cast("double") * F.col("_q"), F.col("_n")) - F.col("_n")
     dof = (k - 1).cast("int")
     stat = F.when(dof > 0, stat).otherwise(F.lit(0.0))
-    n = F.col("_n").cast("long") if weight is None else F.col("_n")
+    n = F.coalesce(F.col("_n"), F.lit(0.0))
+    n = n.cast("long") if weight is None else n
     return agg.select(n.alias("n"), stat.alias("statistic"), dof.alias("df")).withColumn(
         "p_value", chisq_p_value(F.col("statistic"), F.col("df")))

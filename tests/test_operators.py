@@ -448,3 +448,9 @@ def test_union_batches_keeps_duplicates(spark):
     b = spark.createDataFrame([("x", 1), ("y", None)], "v string, k int")
     got = [(r["k"], r["v"]) for r in relational.union_batches(a, b).collect()]
     assert sorted(got, key=repr) == sorted([(1, "x"), (1, "x"), (1, "x"), (None, "y")], key=repr)
+
+
+def test_goodness_of_fit_on_empty_input(spark):
+    df = spark.createDataFrame([], "weekday int")
+    r = stats.chisq_goodness_of_fit(df, "weekday", categories=list(range(1, 8))).first()
+    assert r["n"] == 0 and r["df"] == 6 and r["statistic"] is None
