@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from cubestat.functions.dates import parse_dmy
 
@@ -100,7 +101,11 @@ def latest_totals(spark: SparkSession, sink: str, snapshot: str | None = None) -
     updated it.  With a ``snapshot`` from :func:`compact_totals`, only the
     batches after it are read, so the cost does not grow with the stream's
     age."""
-    updates = spark.read.schema(TOTALS_SCHEMA).parquet(sink).drop("attempt")
+    try:
+        updates = spark.read.schema(TOTALS_SCHEMA).parquet(sink).drop("attempt")
+    except AnalysisException:
+        # No batch has been written yet.
+        updates = spark.createDataFrame([], TOTALS_SCHEMA).drop("attempt")
     if snapshot is not None:
         base = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot)
         upto = base.agg(F.max("batch_id")).first()[0]
