@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of rounds grows with the logarithm of the longest path.  Each round
     is checkpointed.  Loops are ignored: a node without other edges is left out."""
     ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cubestat.llm.bloom import Bloom
 from cubestat.llm.textbytes import NON_SPACE, Texts, text_slices
 from cubestat.session import ensure_checkpoint_dir
 
 #: Shortest key, in code points, that can count as a repeated line.
 SHORTEST = 10
 #: Largest size of the second filter, which every executor holds.
-MOST_FILTER_BITS = 1 << 31
-_PROBES = 3
+MOST_FILTER_BITS = 1 << 30
 
 HASHES = pa.schema({"part": pa.int32(), "once": pa.binary(), "again": pa.binary()})
 FILTER = pa.schema({"part": pa.int32(), "bits": pa.binary()})
@@ -33,30 +33,6 @@ SUSPECTS = pa.schema({"line": pa.binary(), "id": pa.int64()})
 KEPT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "n_lines": pa.int64(), "n_dropped": pa.int64()})
 
 
-class Bloom:
-    """A Bloom filter over 64-bit hashes with a power-of-two number of bits."""
-
-    def __init__(self, bits: int, data: bytes | None = None):
-        self.mask = np.uint64(bits - 1)
-        self.data = np.zeros(bits // 8, np.uint8) if data is None else np.frombuffer(data, np.uint8)
-
-    def _places(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        step = (hashes >> np.uint64(32)) | np.uint64(1)
-        for i in range(_PROBES):
-            place = (hashes + np.uint64(i) * step) & self.mask
-            yield place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
-
-    def add(self, hashes: np.ndarray) -> None:
-        for byte, bit in self._places(hashes):
-            np.bitwise_or.at(self.data, byte, bit)
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        found = np.ones(len(hashes), dtype=bool)
-        for byte, bit in self._places(hashes):
-            found &= (self.data[byte] & bit) != 0
-        return found
-
-
 def line_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line long enough to count: its row, and the bytes of its key
     (the line without white space at both ends)."""

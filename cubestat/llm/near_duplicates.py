@@ -8,13 +8,13 @@ nothing, so the join first leaves only documents that can have a partner:
    least that part of its shingles.  Shingle hashes, packed by range, are
    compared across the corpus; documents with fewer shared ones drop out.
 2. The others form regions: any two similar documents share one of their first
-   shingles in hash order, and regions are the connected components of that.
+   shingles in a fixed order, and regions are the connected components of that.
 3. A large region is divided by pivots into Voronoi cells.  By the triangle
    inequality a document near a border can have partners only in cells whose
    pivot is at most twice the radius farther than its own; it is replicated to
    those.  Cells that are still large are divided again.
-4. A small region is joined in memory: pivots are compared with all documents in
-   their window until no two documents of different groups are left uncompared.
+4. A small region is joined in memory: pivots are compared with all documents they
+   share a shingle with, until none of different groups are left uncompared.
 
 No pair above the threshold is missed, and documents already linked through
 others are not compared again.  Hashes of 64 bits stand for shingles.
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cubestat.llm.bloom import key_filter
 from cubestat.llm.components import connected_components
 from cubestat.llm.textbytes import NON_SPACE, Texts, mix, text_slices
 from cubestat.session import ensure_checkpoint_dir
@@ -41,13 +42,19 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Text bytes whose shingle hashes one task compares, and bytes packed at a time.
 RANGE_BYTES = 24 << 20
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 #: Shingles that one task joins in memory.
 REGION_SHINGLES = 2_000_000
+#: A shingle among the first of so many documents counts as common; where more than
+#: MOST_COMMON could, only the most frequent do.
+COMMON = 4
+MOST_COMMON = 4_000_000
 PIVOTS = 16
 #: A document farther than this from all pivots belongs to no cell, but to the rest.
 CELL_RADIUS = 0.5
-MOST_DIVISIONS = 4
+MOST_DIVISIONS = 8
+#: Division goes on while it makes the largest region smaller than this part of what it was.
+WORTHWHILE = 0.8
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _SET_BYTES = 16
@@ -56,7 +63,8 @@ PACKED = pa.schema({"part": pa.int32(), "chunk": pa.int64(), "docs": pa.binary()
                     "hashes": pa.binary(), "repeated": pa.binary()})
 SHARED = pa.schema({"chunk": pa.int64(), "docs": pa.binary(), "shared": pa.binary()})
 CLASSES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "node": pa.binary(), "partner": pa.bool_()})
-SETS = pa.schema({"node": pa.binary(), "n": pa.int64(), "shingles": pa.binary(), "first": pa.list_(pa.int64())})
+SETS = pa.schema({"node": pa.binary(), "n": pa.int64(), "shingles": pa.binary()})
+FIRST = pa.schema({"node": pa.binary(), "shingle": pa.int64()})
 MEMBERS = pa.schema({"region": pa.binary(), "node": pa.binary(), "n": pa.int64(), "shingles": pa.binary()})
 LINKS = pa.schema({"a": pa.binary(), "b": pa.binary()})
 
@@ -111,8 +119,7 @@ def _packer(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 repeated, hashes, owner = np.unique(hashes[twice]), hashes[~twice], owner[~twice]
 
                 part, part_repeated = (((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32) for h in (hashes, repeated))
-                counts = np.zeros((parts, len(sets)), dtype=np.int32)
-                np.add.at(counts, (part, owner), 1)
+                counts = np.bincount(part * len(sets) + owner, minlength=parts * len(sets)).reshape(parts, -1).astype(np.int32)
                 order, order_repeated = np.argsort(part, kind="stable"), np.argsort(part_repeated, kind="stable")
                 low, low_repeated = hashes.astype(np.uint32)[order], repeated.astype(np.uint32)[order_repeated]
                 ends = np.concatenate(([0], np.cumsum(counts.sum(axis=1))))
@@ -131,12 +138,16 @@ def _count_shared(packed: pa.Table) -> pa.Table:
     every = np.concatenate(own + [np.frombuffer(h.as_buffer(), np.uint32) for h in packed["repeated"]])
     every.sort()
     shared = np.unique(every[1:][every[1:] == every[:-1]])
+    # A table over the low bits rules out most hashes before the search.
+    table = np.zeros(1 << 24, dtype=bool)
+    table[shared & np.uint32(len(table) - 1)] = True
     rows = []
     for hashes, counts, chunk, docs in zip(own, packed["counts"], packed["chunk"], packed["docs"]):
         counts = np.frombuffer(counts.as_buffer(), np.int32)
-        hits = np.concatenate(([0], np.cumsum(np.isin(hashes, shared, assume_unique=False))))
-        ends = np.concatenate(([0], np.cumsum(counts)))
-        rows.append({"chunk": chunk.as_py(), "docs": docs.as_py(), "shared": np.diff(hits[ends]).astype(np.int32).tobytes()})
+        maybe = np.flatnonzero(table[hashes & np.uint32(len(table) - 1)])
+        maybe = maybe[shared[np.minimum(np.searchsorted(shared, hashes[maybe]), len(shared) - 1)] == hashes[maybe]]
+        hits = np.bincount(np.repeat(np.arange(len(counts)), counts)[maybe], minlength=len(counts))
+        rows.append({"chunk": chunk.as_py(), "docs": docs.as_py(), "shared": hits.astype(np.int32).tobytes()})
     return pa.Table.from_pylist(rows, schema=SHARED)
 
 
@@ -162,52 +173,111 @@ def document_classes(docs: DataFrame) -> DataFrame:
         .groupBy("chunk").applyInArrow(_find_partners, from_arrow_schema(CLASSES))
 
 
-def _make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in text_slices(batch["text"]):
-            rows = []
-            for shingles in shingle_sets(texts):
-                if len(shingles):
-                    # Similar sets differ in so few that one of these is in both.
-                    first = shingles[:len(shingles) - -(-PERCENT * len(shingles) // 100) + 1]
-                    rows.append({"node": _node(shingles), "n": len(shingles), "shingles": shingles.tobytes(),
-                                 "first": first.view(np.int64)})
-            yield pa.RecordBatch.from_pylist(rows, schema=SETS)
+def _set_maker(able) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The shingle sets of the documents whose ``key`` is in the filter ``able``."""
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(able.value.may_hold(np.asarray(batch["key"]))))
+            for texts in text_slices(batch["text"]):
+                rows = [{"node": _node(shingles), "n": len(shingles), "shingles": shingles.tobytes()}
+                        for shingles in shingle_sets(texts) if len(shingles)]
+                yield pa.RecordBatch.from_pylist(rows, schema=SETS)
+    return make
+
+
+def _first_taker(common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The first shingles of each set, in an order that puts ``common`` ones last
+    and goes by hash otherwise: so many that two similar sets share one of them."""
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, len(batch), 500):
+                some = batch.slice(row, 500)
+                values, n = np.frombuffer(b"".join(some["shingles"].to_pylist()), np.int64), np.asarray(some["n"])
+                owner, ends = np.repeat(np.arange(len(n)), n), np.cumsum(n)
+                last = np.isin(values, common.value)
+                n_last = np.concatenate(([0], np.cumsum(last)))
+                before = n_last[:-1] - n_last[ends - n][owner]
+                place = np.arange(len(values)) - (ends - n)[owner]
+                rank = np.where(last, (n - (n_last[ends] - n_last[ends - n]))[owner] + before, place - before)
+                first = np.flatnonzero(rank < (n - -(-PERCENT * n // 100) + 1)[owner])
+                yield pa.RecordBatch.from_arrays(
+                    [some["node"].take(pa.array(owner[first])), pa.array(values[first])], schema=FIRST)
+    return take
+
+
+def similarity_regions(sets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for documents that share a first shingle with
+    another, directly or through others; similar ones are in one component.
+
+    Shingles of passages that very many documents share would tie unrelated
+    documents together, so they are counted first and then ordered last."""
+    spark = sets.sparkSession
+
+    def first(common: list[int]) -> DataFrame:
+        shared = spark.sparkContext.broadcast(np.array(common, dtype=np.int64))
+        return sets.mapInArrow(_first_taker(shared), from_arrow_schema(FIRST))
+
+    counts = first([]).groupBy("shingle").count().checkpoint()
+    # Frequencies sum to the total, which bounds the number of common shingles.
+    least = max(COMMON, (counts.agg(F.sum("count")).first()[0] or 0) // MOST_COMMON)
+    common = [r[0] for r in counts.filter(F.col("count") >= least).select("shingle").collect()]
+    taken = first(common)
+    leaders = taken.groupBy("shingle").agg(F.min("node").alias("b"), F.max("node").alias("last")).filter("b < last").drop("last")
+    return connected_components(taken.withColumnRenamed("node", "a").join(leaders, "shingle").select("a", "b"))
+
+
+def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` to before its ``last``, one range after another."""
+    n = last - first
+    return np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
 
 
 class Region:
-    """Some documents with their sets, to compare one of them with many."""
+    """Some documents, and for each shingle the documents that hold it, so that
+    one document is compared only with those it has a shingle in common with."""
 
     def __init__(self, table: pa.Table):
         self.nodes = table["node"].to_pylist()
         self.n = np.asarray(table["n"])
         self.starts = np.concatenate(([0], np.cumsum(self.n)))
-        _, self.shingles = np.unique(np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64), return_inverse=True)
-        self.marks = np.zeros(len(self.shingles) + 1, dtype=np.int32)
-
-    def common(self, i: int, first: int, last: int) -> np.ndarray:
-        """How many shingles document ``i`` has in common with ``first`` to ``last - 1``."""
+        values = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
+        order = np.argsort(values, kind="stable")
+        self.holders = np.repeat(np.arange(len(self.n), dtype=np.int32), self.n)[order]
+        new = np.concatenate(([True], values[order[1:]] != values[order[:-1]]))
+        self.first = np.append(np.flatnonzero(new), len(values))
+        self.shingles = np.empty(len(values), dtype=np.int64)
+        self.shingles[order] = np.cumsum(new) - 1
+        self.marks = np.zeros(len(self.first), dtype=np.int32)
+
+    def _holders(self, shingles: np.ndarray) -> np.ndarray:
+        """The documents that hold each of the shingles, one after another."""
+        return self.holders[_ranges(self.first[shingles], self.first[shingles + 1])]
+
+    def distances(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Distance of each document from document ``i``, and whether they link."""
+        common = np.bincount(self._holders(self.shingles[self.starts[i]:self.starts[i + 1]]), minlength=len(self.n))
+        union = self.n[i] + self.n - common
+        return 1 - common / union, 100 * common >= PERCENT * union
+
+    def partners(self, i: int, wanted: np.ndarray) -> np.ndarray:
+        """The ``wanted`` documents (a mask) that link with document ``i``."""
         own = self.shingles[self.starts[i]:self.starts[i + 1]]
+        # Of its rarest shingles, a partner holds one at least.
+        rare = own[np.lexsort((own, self.first[own + 1] - self.first[own]))]
+        found = np.unique(self._holders(rare[:len(own) - -(-PERCENT * len(own) // 100) + 1]))
+        found = found[wanted[found] & (100 * np.minimum(self.n[found], len(own)) >= PERCENT * np.maximum(self.n[found], len(own)))]
+        if not len(found):
+            return found
         self.marks[own] = 1
-        hits = np.add.reduceat(self.marks[self.shingles[self.starts[first]:self.starts[last]]],
-                               self.starts[first:last] - self.starts[first])
+        n = self.n[found]
+        common = np.add.reduceat(self.marks[self.shingles[_ranges(self.starts[found], self.starts[found + 1])]], np.cumsum(n) - n)
         self.marks[own] = 0
-        return hits
-
-    def similar(self, i: int, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each of the documents is linked with ``i``, and its distance."""
-        common = self.common(i, first, last)
-        union = self.n[i] + self.n[first:last] - common
-        return 100 * common >= PERCENT * union, 1 - common / union
+        return found[100 * common >= PERCENT * (len(own) + n - common)]
 
 
 def join_region(table: pa.Table) -> list[tuple[bytes, bytes]]:
     """Links that connect all documents of a region that similar pairs connect."""
-    # In order of the distance from one pivot, partners lie within a window.
-    distance = Region(table).similar(int(np.argmax(np.asarray(table["n"]))), 0, len(table))[1]
-    order = np.argsort(distance, kind="stable")
-    region, distance = Region(table.take(pa.array(order))), distance[order]
-    radius = 1 - PERCENT / 100 + 1e-9
+    region = Region(table)
     group, left, links = np.arange(len(table)), np.ones(len(table), dtype=bool), []
     while True:
         # Pairs within one group need no comparison: take documents outside the largest.
@@ -218,13 +288,11 @@ def join_region(table: pa.Table) -> list[tuple[bytes, bytes]]:
             return links
         pivot = int(others[0])
         left[pivot] = False
-        first, last = np.searchsorted(distance, [distance[pivot] - radius, distance[pivot] + radius])
-        linked, _ = region.similar(pivot, first, last)
-        for other in np.unique(group[first:last][linked]).tolist():
-            if other != group[pivot]:
-                member = first + int(np.flatnonzero(linked & (group[first:last] == other))[0])
-                links.append((region.nodes[pivot], region.nodes[member]))
-                group[group == other] = group[pivot]
+        linked = region.partners(pivot, left & (group != group[pivot]))
+        found, member = np.unique(group[linked], return_index=True)
+        for other, i in zip(found.tolist(), linked[member].tolist()):
+            links.append((region.nodes[pivot], region.nodes[i]))
+            group[group == other] = group[pivot]
 
 
 def _join_regions(bundle: pa.Table) -> pa.Table:
@@ -242,9 +310,9 @@ def _divide(group: pa.Table) -> pa.Table:
     if not len(members):
         return MEMBERS.empty_table()
     space, radius = Region(group), 1 - PERCENT / 100 + 1e-9
-    distance = np.ones((len(pivots) + 1, len(group)))
+    distance = np.ones((len(pivots) + 1, len(group)))     # the last row is for no pivot at all
     for k, pivot in enumerate(pivots.tolist()):
-        distance[k] = space.similar(pivot, 0, len(group))[1]
+        distance[k] = space.distances(pivot)[0]
     nearest = distance.min(axis=0)
     limit = np.where(nearest <= CELL_RADIUS, nearest + 2 * radius, CELL_RADIUS + radius)
     inside = distance[:-1] <= np.minimum(limit, CELL_RADIUS + radius)
@@ -269,11 +337,14 @@ def join_regions(members: DataFrame, region_shingles: int = REGION_SHINGLES) ->
     """Links (``a``, ``b``) between the documents of each region (``region``,
     ``node``, ``n``, ``shingles``) that connect whatever similar pairs connect."""
     members = _with_sizes(members).checkpoint()
-    done = []
+    done, before = [], float("inf")
     for division in range(MOST_DIVISIONS):
         large = members.filter(F.col("total") > region_shingles)
-        if large.isEmpty():
+        largest = large.agg(F.max("total")).first()[0] or 0
+        # Documents that lie far from every pivot stay together however often they are divided.
+        if not largest or largest > WORTHWHILE * before:
             break
+        before = largest
         done.append(members.filter(F.col("total") <= region_shingles))
         draw = F.pmod(F.xxhash64("node", F.lit(division)), F.lit(1 << 30)) * F.col("size")
         parts = F.ceil(F.col("total") / region_shingles).cast("int")
@@ -314,14 +385,12 @@ def near_duplicates(docs: DataFrame, region_shingles: int = REGION_SHINGLES) ->
     ensure_checkpoint_dir(docs.sparkSession)
     classes = document_classes(docs).checkpoint()
 
-    able = classes.filter("partner").groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct()
-    texts = docs.select("doc_id", "text").join(able.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    sets = texts.select("text").mapInArrow(_make_sets, from_arrow_schema(SETS)).checkpoint()
-
-    first = sets.select("node", F.explode("first").alias("shingle"))
-    leaders = first.groupBy("shingle").agg(F.min("node").alias("b"), F.max("node").alias("last")).filter("b < last").drop("last")
-    meeting = connected_components(first.withColumnRenamed("node", "a").join(leaders, "shingle").select("a", "b"))
-    members = sets.drop("first").join(meeting, "node").withColumnRenamed("component", "region").select(MEMBERS.names)
+    # A filter of ids spares a shuffle of all texts; the few more that it lets pass find no partner.
+    key = F.xxhash64("doc_id").alias("key")
+    able = docs.sparkSession.sparkContext.broadcast(key_filter(classes.filter("partner").select(key)))
+    sets = docs.select(key, "text").mapInArrow(_set_maker(able), from_arrow_schema(SETS)) \
+        .dropDuplicates(["node"]).checkpoint()
+    members = sets.join(similarity_regions(sets), "node").withColumnRenamed("component", "region").select(MEMBERS.names)
     linked = connected_components(join_regions(members, region_shingles))
 
     grouped = classes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
