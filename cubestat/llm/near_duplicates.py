@@ -354,7 +354,8 @@ def join_regions(members: DataFrame, region_shingles: int = REGION_SHINGLES) ->
         cells = placed.unionByName(pivots).select("region", "part", "pivot", "node", "n", "shingles") \
             .groupBy("region", "part").applyInArrow(_divide, from_arrow_schema(MEMBERS))
         members = _with_sizes(cells).checkpoint()
-    # What pivots could not make small enough is compared block by block.
+    # What pivots could not make small enough is compared in pairs of blocks, each
+    # of which also compares the documents inside its blocks.
     blocks = F.ceil(F.col("total") / region_shingles).cast("int")
     own = F.pmod(F.xxhash64("node", F.lit(-1)), F.col("blocks")).cast("int")
     done.append(members)
@@ -364,6 +365,7 @@ def join_regions(members: DataFrame, region_shingles: int = REGION_SHINGLES) ->
     n_bundles = every.agg(F.sum("n")).first()[0] or 0
     paired = every.withColumn("blocks", blocks).withColumn("own", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .filter("blocks = 1 or own != other") \
         .withColumn("region", F.when(F.col("blocks") == 1, F.col("region")).otherwise(F.concat(
             "region", F.encode(F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")), "utf-8")))) \
         .withColumn("bundle", F.when(F.col("blocks") > 1, F.xxhash64("region")).otherwise(
