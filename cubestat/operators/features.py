@@ -13,32 +13,21 @@ from collections.abc import Sequence
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import HashingTF, StringIndexer, Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cubestat.functions.text import tokenize
 from cubestat.operators.ordering import running_total
 
-# The storage form of an MLlib vector: 0 = sparse, 1 = dense.
-VECTOR_PARTS = T.StructType([
-    T.StructField("type", T.ByteType()),
-    T.StructField("size", T.IntegerType()),
-    T.StructField("indices", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
 
 def vector_parts(vector: Column | str) -> Column:
     """A vector column as ``struct(type, size, indices, values)``, computed
     JVM-side; sparse vectors stay sparse."""
     v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))),
-                         T.StructType([T.StructField("v", VECTOR_PARTS)]))
-    return parsed["v"]
+    return F.unwrap_udt(v)
 
 
 # --- text ---------------------------------------------------------------------
@@ -176,8 +165,8 @@ def sparse_encode(number: Column, flag: Column, category_index: Column,
 class FeatureExtractor(Transformer, HasInputCols, HasLabelCol, HasOutputCol,
                        DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage that outputs exactly ``(label, features)``: the label
-    column cast to double and the input columns packed as ``array<double>``
-    in order.  Saved and reloaded with the pipeline."""
+    column cast to double and the input columns packed as one vector in order,
+    so that any estimator can follow.  Saved and reloaded with the pipeline."""
 
     def __init__(self, inputCols: Sequence[str] | None = None, labelCol: str = "label",
                  outputCol: str = "features"):
@@ -191,7 +180,7 @@ class FeatureExtractor(Transformer, HasInputCols, HasLabelCol, HasOutputCol,
     def _transform(self, dataset: DataFrame) -> DataFrame:
         feats = F.array(*[F.col(c).cast("double") for c in self.getInputCols()])
         return dataset.select(F.col(self.getLabelCol()).cast("double").alias("label"),
-                              feats.alias(self.getOutputCol()))
+                              array_to_vector(feats).alias(self.getOutputCol()))
 
 
 def map_rows(df: DataFrame, exprs: Sequence[Column | str]) -> DataFrame:

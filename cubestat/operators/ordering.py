@@ -120,3 +120,18 @@ def assign_sequence(df: DataFrame, order_by: Sequence[str], start: int = 1,
         "_sq_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_sq_len") - 1)))
     seq = (F.lit(start).cast("long") + F.col("_sq_before") + F.col("_sq_i")).alias(out)
     return rows.select(seq, *cols)
+
+
+def with_row_key(df: DataFrame, out: str = "row_key") -> DataFrame:
+    """Add a text key made of a row's content and its number among identical
+    rows, so a keyed sample is the same however the rows are stored.
+
+    Identical rows are counted and expanded again in chunks, so a row repeated
+    very often is never numbered in one task."""
+    chunk = F.lit(SEQUENCE_CHUNK).cast("long")
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rk_n"))
+    chunks = counted.withColumn("_rk_first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_rk_n") - 1, chunk)))
+    rows = chunks.withColumn("_rk_i", F.explode(F.sequence(
+        F.col("_rk_first"), F.least(F.col("_rk_first") + chunk, F.col("_rk_n")) - 1)))
+    content = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    return rows.withColumn(out, F.concat_ws(":", content, F.col("_rk_i"))).select(*df.columns, out)

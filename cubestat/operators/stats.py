@@ -105,9 +105,10 @@ def chisq_from_cells(cells: DataFrame, a: str, b: str, observed: str = "o",
     """Pearson's independence test from a long contingency table.
 
     ``cells`` holds one row per non-empty cell ``(by..., a, b, observed)``.
-    Empty cells still count; the statistic uses the identity
-    ``sum((o - e)^2 / e) = N * (sum(o^2 / (R * C)) - 1)`` over non-empty
-    cells, so the r x c table is never materialised.  Output per group:
+    Empty cells still count: each adds its expected count ``e = R * C / N``,
+    and all expected counts sum to ``N``, so the statistic is the sum of
+    ``(o - e)^2 / e`` over non-empty cells plus ``N`` less their ``e``.  The
+    r x c table is never materialised, and no digits cancel for large ``N``.  Output per group:
     ``n, statistic, df, p_value``; a test with no degrees of freedom has
     statistic 0 and p-value 1.
 
@@ -119,16 +120,22 @@ def chisq_from_cells(cells: DataFrame, a: str, b: str, observed: str = "o",
     cells = cells.filter(F.col(observed) > 0).checkpoint(eager=True)
     rows = cells.groupBy(*by, a).agg(F.sum(observed).alias("_R"))
     cols = cells.groupBy(*by, b).agg(F.sum(observed).alias("_C"))
+    totals = rows.groupBy(*by).agg(F.sum("_R").alias("_N"))
     joined = cells.join(rows, [*by, a]).join(cols, [*by, b])
+    joined = joined.join(totals, list(by)) if by else joined.join(F.broadcast(totals))
     o = F.col(observed).cast("double")
+    e = F.col("_R").cast("double") * F.col("_C").cast("double") / F.col("_N")
     agg = joined.groupBy(*by).agg(
-        F.sum(o * o / (F.col("_R").cast("double") * F.col("_C").cast("double"))).alias("_s"),
+        F.sum((o - e) * (o - e) / e).alias("_s"), F.sum(e).alias("_e"), F.count(F.lit(1)).alias("_cells"),
         F.sum(observed).alias("n"),
         F.count_distinct(a).alias("_r"),
         F.count_distinct(b).alias("_c"),
     )
     dof = ((F.col("_r") - 1) * (F.col("_c") - 1)).cast("int")
-    stat = F.when(dof > 0, F.col("n").cast("double") * (F.col("_s") - 1.0)).otherwise(F.lit(0.0))
+    # With no empty cell nothing is missing; rounding must not make up a rest.
+    empty = F.when(F.col("_cells") == F.col("_r") * F.col("_c"), F.lit(0.0)) \
+        .otherwise(F.greatest(F.col("n") - F.col("_e"), F.lit(0.0)))
+    stat = F.when(dof > 0, F.col("_s") + empty).otherwise(F.lit(0.0))
     return (agg.withColumn("df", dof).withColumn("statistic", stat)
                .withColumn("p_value", chisq_p_value(F.col("statistic"), F.col("df")))
                .select(*by, "n", "statistic", "df", "p_value"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cubestat.operators import features, metrics, models, sampling, stats
 from cubestat.operators.olap import group_count
+from cubestat.operators.ordering import with_row_key
 from cubestat.session import new_run_dir
 from cubestat.sources.tables import read_table
 
@@ -54,8 +55,7 @@ def yes_no(raw: Column) -> Column:
 def validated_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """All accounts with ``label``, normalised plan flags, a ``row_key`` and
     ``reason`` (NULL when the row is valid)."""
-    raw = read_table(spark, folder, "churn_accounts") \
-        .withColumn("row_key", F.monotonically_increasing_id())
+    raw = with_row_key(read_table(spark, folder, "churn_accounts"))
     label = churn_label(F.col("churn"))
     reason = (F.when(label.isNull(), F.lit("bad_label"))
                .when(yes_no(F.col("intlplan")).isNull() | yes_no(F.col("vplan")).isNull(),
@@ -137,7 +137,8 @@ def churn_feature_extractor_roundtrip(spark: SparkSession, folder: str,
     fitted = Pipeline(stages=[stage]).fit(rows)
     model_path = f"{path or new_run_dir(spark, 'churn_feature_extractor')}/model"
     models.save_model(fitted, model_path)
-    return models.load_pipeline(model_path).transform(rows)
+    return models.load_pipeline(model_path).transform(rows) \
+        .select("label", vector_to_array("features").alias("features"))
 
 
 def churn_sparse_encode(spark: SparkSession, folder: str) -> DataFrame:

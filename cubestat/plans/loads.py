@@ -109,17 +109,16 @@ def append_by_load_day(accepted: DataFrame, target: str, log_path: str, days_per
     load-day order, recording each committed day in ``log_path``.
 
     Each commit writes its rows to a new attempt folder and only then logs
-    its days, so a run stopped anywhere and restarted resumes after the last
-    logged day and never loses or doubles rows.  ``days_per_commit`` groups
+    its days, so a run stopped anywhere and restarted takes up every day that is
+    not logged and never loses or doubles rows.  ``days_per_commit`` groups
     consecutive days into one Spark job when catching up a long backlog;
     ``stop_after_commits`` stops early (for bounded runs).  Returns the
     number of commits made."""
     spark = accepted.sparkSession
     log = committed_days(spark, log_path)
-    last = log.agg(F.max("load_day"), F.max("commit_no")).first()
-    last_day, last_no = last[0], last[1] or 0
+    last_no = log.agg(F.max("commit_no")).first()[0] or 0
     rows = accepted.withColumn("load_day", F.to_date("loaded_at"))
-    pending = rows if last_day is None else rows.filter(F.col("load_day") > F.lit(last_day))
+    pending = rows.join(F.broadcast(log.select("load_day").distinct()), "load_day", "left_anti")
     # One value per calendar day: bounded by the calendar, not by the data.
     days = [r[0] for r in pending.select("load_day").distinct().orderBy("load_day").collect()]
     commits = 0
@@ -137,7 +136,8 @@ def append_by_load_day(accepted: DataFrame, target: str, log_path: str, days_per
         attempt = uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{target}/attempt={attempt}")
         last_no += 1
-        spark.createDataFrame([(d, last_no, attempt) for d in group], LOG_SCHEMA) \
+        # One file, so a commit is logged whole or not at all.
+        spark.createDataFrame([(d, last_no, attempt) for d in group], LOG_SCHEMA).coalesce(1) \
              .write.mode("append").parquet(log_path)
         commits += 1
     return commits
@@ -191,7 +191,7 @@ def compact_target(spark: SparkSession, target: str, log_path: str) -> int:
     attempt = uuid.uuid4().hex
     rows.write.mode("errorifexists").parquet(f"{target}/attempt={attempt}")
     last_no = committed_days(spark, log_path).agg(F.max("commit_no")).first()[0] or 0
-    spark.createDataFrame([(d, last_no + 1, attempt) for d in days], LOG_SCHEMA) \
+    spark.createDataFrame([(d, last_no + 1, attempt) for d in days], LOG_SCHEMA).coalesce(1) \
          .write.mode("append").parquet(log_path)
     return len(days)
 

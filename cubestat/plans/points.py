@@ -17,8 +17,6 @@ from cubestat.sources.tables import read_table, spread, write_split
 NUM_FEATURES = 400
 SPLIT_SEED = 11
 TRAIN_FRACTION = 0.6
-# Labels of a classification table; more values than this is an error.
-MAX_LABELS = 10_000
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,15 +73,8 @@ def svm_feature_chisq(spark: SparkSession, folder: str) -> DataFrame:
     all_features = max_index.select(F.explode(F.sequence(F.lit(0), F.col("_m"))).alias(
         "feature_index")).filter(F.col("feature_index").isNotNull())
     per_label = nonzero.groupBy("feature_index", "label").agg(F.sum("o").alias("_nz"))
-    # Every feature has a zero cell per label: pair each feature with the
-    # label values (a class list, checked to be small) by an explode.
-    labels = [r[0] for r in label_totals.select("label").limit(MAX_LABELS + 1).collect()]
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} label values; not a classification table")
-    grid = all_features.select(
-        "feature_index",
-        F.explode(F.array(*[F.lit(v) for v in labels]).cast("array<double>")).alias("label"))
-    grid = grid.join(label_totals, "label", "inner")
+    # The result has a row per feature, and each has a zero cell per label.
+    grid = label_totals.join(F.broadcast(all_features))
     zeros = grid.join(per_label, ["feature_index", "label"], "left").select(
         "feature_index", F.lit(0.0).alias("value"), "label",
         (F.col("_total") - F.coalesce(F.col("_nz"), F.lit(0))).alias("o"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cubestat.operators import models, olap
 from cubestat.operators.metrics import regression_rmse
 from cubestat.session import new_run_dir
+from cubestat.operators.ordering import with_row_key
 from cubestat.sources.tables import read_table, spread
 
 PRODUCT_COLS = ["product", "price", "name", "city"]
@@ -136,7 +137,7 @@ def tune_price_regression(spark: SparkSession, folder: str, path: str | None = N
     over the cached rows."""
     path = path or new_run_dir(spark, "price_regression")
     facts = product_facts(spark, folder).select("price", *PRICE_FEATURES) \
-        .dropna().withColumn("_key", F.monotonically_increasing_id())
+        .dropna().transform(with_row_key, "_key")
     data = models.assemble_features(
         facts.select(F.col("price").cast("double").alias("label"),
                      *[F.col(c).cast("double").alias(c) for c in PRICE_FEATURES],

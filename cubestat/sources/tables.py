@@ -6,6 +6,8 @@ filters into the Parquet scan, so callers select and filter freely.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -96,33 +98,43 @@ def table_append(df: DataFrame, path: str) -> DataFrame:
 # --- versioned snapshots ----------------------------------------------------
 #
 # Parquet files are immutable, so an UPDATE, DELETE or MERGE produces the next
-# snapshot of a table.  Snapshots live side by side as ``{root}/version=N`` and
-# the table's current state is its highest version.
+# snapshot of a table.  Each attempt writes a folder of its own; only when it is
+# complete does a row in the table's log give it a version number.  A failed
+# attempt is never read and never in the way, and an empty snapshot counts.
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Highest snapshot number under ``root``; 0 when there is none yet."""
+VERSION_LOG = "version long, snapshot string"
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
     try:
-        row = spark.read.parquet(root).agg(F.max("version")).first()
+        return spark.read.schema(VERSION_LOG).parquet(f"{root}/versions")
     except AnalysisException:
-        return 0
-    return int(row[0]) if row and row[0] is not None else 0
+        return spark.createDataFrame([], VERSION_LOG)
+
+
+def latest_version(spark: SparkSession, root: str) -> int:
+    """Highest version of the table under ``root``; 0 when there is none yet."""
+    return _versions(spark, root).agg(F.max("version")).first()[0] or 0
 
 
 def write_next_version(df: DataFrame, root: str) -> tuple[int, DataFrame]:
     """Write ``df`` as the next snapshot under ``root``.
 
     Returns the new version number and the snapshot read back from storage,
-    so later steps start from the written data rather than the lineage.
-    """
+    so later steps start from the written data rather than the lineage."""
     spark = df.sparkSession
+    snapshot = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{root}/snapshot={snapshot}")
     version = latest_version(spark, root) + 1
-    path = f"{root}/version={version}"
-    df.write.mode("errorifexists").parquet(path)
-    return version, spark.read.schema(df.schema).parquet(path)
+    spark.createDataFrame([(version, snapshot)], VERSION_LOG).coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return version, spark.read.schema(df.schema).parquet(f"{root}/snapshot={snapshot}")
 
 
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame:
     """Read one snapshot (the latest by default)."""
     if version is None:
         version = latest_version(spark, root)
-    return spark.read.parquet(f"{root}/version={version}")
+    logged = _versions(spark, root).filter(F.col("version") == version).first()
+    if logged is None:
+        raise ValueError(f"{root} has no version {version}")
+    return spark.read.parquet(f"{root}/snapshot={logged['snapshot']}")
