@@ -83,7 +83,8 @@ def schedule(spark, shares: Sequence[float], n_slots: int) -> DataFrame:
     earlier = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = slots.groupBy("source_no", "chunk").agg(F.count(F.lit(1)).alias("n")) \
         .select("source_no", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return slots.join(before, ["source_no", "chunk"]) \
+    # Spark takes the slots for as few as the chunks they are made from and would broadcast them.
+    return slots.hint("merge").join(before, ["source_no", "chunk"]) \
         .select("slot", "source_no", (F.col("before") + F.col("place")).alias("block"))
 
 
@@ -129,7 +130,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes
         spark.createDataFrame([], "slot long, source_no int, block long")
     first = F.greatest("start", F.col("block") * block_words) - F.col("start")
     last = F.least("end", (F.col("block") + 1) * block_words) - F.col("start")
-    return pieces.join(slots, ["source_no", "block"], "left").select(
+    return pieces.join(slots.hint("merge"), ["source_no", "block"], "left").select(
         "row", "doc_id", "size", "source", "source_size", "target", "passes", "slot",
         F.when(F.col("block").isNotNull(), first).alias("first_word"),
         F.when(F.col("block").isNotNull(), last).alias("last_word"))
