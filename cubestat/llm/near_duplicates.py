@@ -12,7 +12,9 @@ nothing, so the join first leaves only documents that can have a partner:
 3. A large region is divided by pivots into Voronoi cells.  By the triangle
    inequality a document near a border can have partners only in cells whose
    pivot is at most twice the radius farther than its own; it is replicated to
-   those.  Cells that are still large are divided again.
+   those.  Documents that link with the pivot are one group from then on: only the
+   others of the cell are compared with them, in slices if the group is large.
+   Cells with many others are divided again.
 4. A small region is joined in memory: pivots are compared with all documents they
    share a shingle with, until none of different groups are left uncompared.
 
@@ -65,7 +67,8 @@ SHARED = pa.schema({"chunk": pa.int64(), "docs": pa.binary(), "shared": pa.binar
 CLASSES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "node": pa.binary(), "partner": pa.bool_()})
 SETS = pa.schema({"node": pa.binary(), "n": pa.int64(), "shingles": pa.binary()})
 FIRST = pa.schema({"node": pa.binary(), "shingle": pa.int64()})
-MEMBERS = pa.schema({"region": pa.binary(), "node": pa.binary(), "n": pa.int64(), "shingles": pa.binary()})
+MEMBERS = pa.schema({"region": pa.binary(), "node": pa.binary(), "n": pa.int64(), "shingles": pa.binary(),
+                     "pivot": pa.binary()})     # the node of the cell's pivot, if the document links with it
 LINKS = pa.schema({"a": pa.binary(), "b": pa.binary()})
 
 #: What is known of a document besides its shingles.
@@ -279,6 +282,8 @@ def join_region(table: pa.Table) -> list[tuple[bytes, bytes]]:
     """Links that connect all documents of a region that similar pairs connect."""
     region = Region(table)
     group, left, links = np.arange(len(table)), np.ones(len(table), dtype=bool), []
+    grouped = np.flatnonzero(np.asarray(table["pivot"].is_valid()))
+    group[grouped] = grouped[:1]
     while True:
         # Pairs within one group need no comparison: take documents outside the largest.
         open_ = np.flatnonzero(left)
@@ -305,73 +310,90 @@ def _join_regions(bundle: pa.Table) -> pa.Table:
 
 def _divide(group: pa.Table) -> pa.Table:
     """Place the documents of one part of a region into the cells of its pivots."""
-    pivots = np.flatnonzero(np.asarray(group["pivot"]))
-    members = np.flatnonzero(~np.asarray(group["pivot"]))
+    is_pivot = np.asarray(group["is_pivot"])
+    members = np.flatnonzero(~is_pivot)
     if not len(members):
         return MEMBERS.empty_table()
     space, radius = Region(group), 1 - PERCENT / 100 + 1e-9
-    distance = np.ones((len(pivots) + 1, len(group)))     # the last row is for no pivot at all
-    for k, pivot in enumerate(pivots.tolist()):
-        distance[k] = space.distances(pivot)[0]
-    nearest = distance.min(axis=0)
-    limit = np.where(nearest <= CELL_RADIUS, nearest + 2 * radius, CELL_RADIUS + radius)
-    inside = distance[:-1] <= np.minimum(limit, CELL_RADIUS + radius)
-    rest = nearest > CELL_RADIUS
+    pivots, distances, links = [], [np.ones(len(group))], []      # the first row is for no pivot at all
+    # Pivots near each other would share their documents.  Every part of a region passes over the same ones.
+    for pivot in sorted(np.flatnonzero(is_pivot).tolist(), key=space.nodes.__getitem__):
+        if all(d[pivot] > CELL_RADIUS for d in distances):
+            distance, linked = space.distances(pivot)
+            pivots.append(space.nodes[pivot])
+            distances.append(distance)
+            links.append(linked)
+    nearest = np.min(distances, axis=0)
+    limit = np.minimum(nearest + 2 * radius, CELL_RADIUS + radius)
     region = group["region"][0].as_py()
-    pieces = [(region + b"-", members[rest[members]])]
-    pieces += [(region + space.nodes[pivot], members[inside[k, members]]) for k, pivot in enumerate(pivots.tolist())]
+    pieces = [(region + b"-", None, members[nearest[members] > CELL_RADIUS], np.zeros(len(group), dtype=bool))]
+    pieces += [(region + pivot, pivot, members[(distance <= limit)[members]], linked)
+               for pivot, distance, linked in zip(pivots, distances[1:], links)]
     tables = []
-    for name, rows in pieces:
+    for name, pivot, rows, linked in pieces:
         cell = hashlib.blake2b(name, digest_size=_SET_BYTES).digest()
         some = group.take(pa.array(rows)).select(["node", "n", "shingles"])
-        tables.append(some.add_column(0, "region", pa.array([cell] * len(rows), pa.binary())))
+        some = some.add_column(0, "region", pa.array([cell] * len(rows), pa.binary()))
+        tables.append(some.append_column("pivot", pa.array([pivot if link else None for link in linked[rows]], pa.binary())))
     return pa.concat_tables(tables).cast(MEMBERS)
 
 
-def _with_sizes(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("region").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return members.join(sizes, "region")
+def _with_sizes(members: DataFrame, region_shingles: int) -> DataFrame:
+    """Add the shingles of large regions in ``total``, and those of documents
+    outside the pivot's group in ``others``; both are null for small regions."""
+    sizes = members.groupBy("region").agg(
+        F.sum("n").alias("total"), F.sum(F.when(F.col("pivot").isNull(), F.col("n")).otherwise(0)).alias("others"))
+    # One row for every ``region_shingles`` shingles at most.
+    return members.join(F.broadcast(sizes.filter(F.col("total") > region_shingles)), "region", "left")
 
 
 def join_regions(members: DataFrame, region_shingles: int = REGION_SHINGLES) -> DataFrame:
     """Links (``a``, ``b``) between the documents of each region (``region``,
     ``node``, ``n``, ``shingles``) that connect whatever similar pairs connect."""
-    members = _with_sizes(members).checkpoint()
-    done, before = [], float("inf")
+    members = _with_sizes(members.withColumn("pivot", F.lit(None).cast("binary")), region_shingles)
+    mixed = F.coalesce(2 * F.col("others") > region_shingles, F.lit(False))
+    done, links, before = [], [], float("inf")
     for division in range(MOST_DIVISIONS):
-        large = members.filter(F.col("total") > region_shingles)
+        large = members.filter(mixed)
         largest = large.agg(F.max("total")).first()[0] or 0
         # Documents that lie far from every pivot stay together however often they are divided.
         if not largest or largest > WORTHWHILE * before:
             break
         before = largest
-        done.append(members.filter(F.col("total") <= region_shingles))
-        draw = F.pmod(F.xxhash64("node", F.lit(division)), F.lit(1 << 30)) * F.col("size")
+        done.append(members.filter(~mixed))
         parts = F.ceil(F.col("total") / region_shingles).cast("int")
-        pivots = large.filter(draw < PIVOTS * (1 << 30)).dropDuplicates(["region", "node"]) \
-            .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("pivot", F.lit(True))
-        placed = large.withColumn("part", F.pmod(F.xxhash64("node"), parts)).withColumn("pivot", F.lit(False))
-        cells = placed.unionByName(pivots).select("region", "part", "pivot", "node", "n", "shingles") \
-            .groupBy("region", "part").applyInArrow(_divide, from_arrow_schema(MEMBERS))
-        members = _with_sizes(cells).checkpoint()
-    # What pivots could not make small enough is compared in pairs of blocks, each
-    # of which also compares the documents inside its blocks.
-    blocks = F.ceil(F.col("total") / region_shingles).cast("int")
-    own = F.pmod(F.xxhash64("node", F.lit(-1)), F.col("blocks")).cast("int")
-    done.append(members)
-    every = done[0]
-    for some in done[1:]:
+        # About PIVOTS documents of each region, whatever its size in documents.
+        draw = F.pmod(F.xxhash64("node", F.lit(division)), F.lit(1 << 30)) * F.col("size")
+        sizes = F.broadcast(large.groupBy("region").agg(F.count(F.lit(1)).alias("size")))
+        pivots = large.join(sizes, "region").filter(draw < PIVOTS * (1 << 30)).drop("size").dropDuplicates(["region", "node"]) \
+            .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn("is_pivot", F.lit(True))
+        placed = large.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("is_pivot", F.lit(False))
+        cells = placed.unionByName(pivots).select("region", "part", "is_pivot", "node", "n", "shingles") \
+            .groupBy("region", "part").applyInArrow(_divide, from_arrow_schema(MEMBERS)).checkpoint()
+        links.append(cells.filter("pivot is not null").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
+        members = _with_sizes(cells, region_shingles)
+    every = members
+    for some in done:
         every = every.unionByName(some)
-    n_bundles = every.agg(F.sum("n")).first()[0] or 0
-    paired = every.withColumn("blocks", blocks).withColumn("own", own) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .filter("blocks = 1 or own != other") \
-        .withColumn("region", F.when(F.col("blocks") == 1, F.col("region")).otherwise(F.concat(
-            "region", F.encode(F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")), "utf-8")))) \
-        .withColumn("bundle", F.when(F.col("blocks") > 1, F.xxhash64("region")).otherwise(
-            F.pmod(F.xxhash64("region"), F.lit(1 + n_bundles // region_shingles * 4))))
-    return paired.select("bundle", "region", "node", "n", "shingles").groupBy("bundle") \
-        .applyInArrow(_join_regions, from_arrow_schema(LINKS))
+
+    # A large group is dealt to slices, each of which meets all others of its cell.  What
+    # pivots could not divide is compared in pairs of blocks.
+    parts = F.coalesce(F.ceil(F.when(mixed, 1).otherwise(2) * F.col("total") / region_shingles), F.lit(1)).cast("int")
+    own = F.pmod(F.xxhash64("node", F.lit(-1)), parts).cast("int")
+    each = F.sequence(F.lit(0), parts - 1)
+    pieces = F.when(parts == 1, F.array(F.lit(""))) \
+        .when(mixed, F.transform(F.filter(each, lambda other: other != own),
+                                 lambda other: F.concat_ws("-", F.least(other, own), F.greatest(other, own)))) \
+        .when(F.col("pivot").isNull(), each.cast("array<string>")).otherwise(F.array(own.cast("string")))
+    n_bundles = 1 + (every.agg(F.sum("n")).first()[0] or 0) // region_shingles * 4
+    paired = every.filter("total is null or others > 0").withColumn("parts", parts).withColumn("piece", F.explode(pieces)) \
+        .withColumn("region", F.concat("region", F.encode("piece", "utf-8"))) \
+        .withColumn("bundle", F.when(F.col("parts") > 1, F.xxhash64("region")).otherwise(
+            F.pmod(F.xxhash64("region"), F.lit(n_bundles))))
+    found = paired.select("bundle", *MEMBERS.names).groupBy("bundle").applyInArrow(_join_regions, from_arrow_schema(LINKS))
+    for some in links:
+        found = found.unionByName(some)
+    return found
 
 
 def near_duplicates(docs: DataFrame, region_shingles: int = REGION_SHINGLES) -> DataFrame:
@@ -392,7 +414,7 @@ def near_duplicates(docs: DataFrame, region_shingles: int = REGION_SHINGLES) ->
     able = docs.sparkSession.sparkContext.broadcast(key_filter(classes.filter("partner").select(key)))
     sets = docs.select(key, "text").mapInArrow(_set_maker(able), from_arrow_schema(SETS)) \
         .dropDuplicates(["node"]).checkpoint()
-    members = sets.join(similarity_regions(sets), "node").withColumnRenamed("component", "region").select(MEMBERS.names)
+    members = sets.join(similarity_regions(sets), "node").withColumnRenamed("component", "region")
     linked = connected_components(join_regions(members, region_shingles))
 
     grouped = classes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
