@@ -61,7 +61,7 @@ WORTHWHILE = 0.8
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _SET_BYTES = 16
 
-PACKED = pa.schema({"part": pa.int32(), "chunk": pa.int64(), "docs": pa.binary(), "counts": pa.binary(),
+PACKED = pa.schema({"part": pa.int32(), "chunk": pa.int64(), "docs": pa.binary(), "owners": pa.binary(),
                     "hashes": pa.binary(), "repeated": pa.binary()})
 SHARED = pa.schema({"chunk": pa.int64(), "docs": pa.binary(), "shared": pa.binary()})
 CLASSES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "node": pa.binary(), "partner": pa.bool_()})
@@ -99,6 +99,20 @@ def _node(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=_SET_BYTES).digest()
 
 
+def _pack_owners(owners: np.ndarray) -> bytes:
+    """Ascending numbers as steps of one byte; 255 goes on into the next byte."""
+    steps = np.diff(owners, prepend=0)
+    ends = np.cumsum(steps // 255 + 1)
+    packed = np.full(ends[-1] if len(ends) else 0, 255, dtype=np.uint8)
+    packed[ends - 1] = steps % 255
+    return packed.tobytes()
+
+
+def _unpack_owners(packed: pa.BinaryScalar) -> np.ndarray:
+    steps = np.frombuffer(packed.as_buffer(), np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps != 255]
+
+
 def _packer(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Pack shingle hashes by ``parts`` ranges.  A hash that several documents of
     a chunk have counts as shared there and is sent once."""
@@ -122,12 +136,11 @@ def _packer(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 repeated, hashes, owner = np.unique(hashes[twice]), hashes[~twice], owner[~twice]
 
                 part, part_repeated = (((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32) for h in (hashes, repeated))
-                counts = np.bincount(part * len(sets) + owner, minlength=parts * len(sets)).reshape(parts, -1).astype(np.int32)
                 order, order_repeated = np.argsort(part, kind="stable"), np.argsort(part_repeated, kind="stable")
                 low, low_repeated = hashes.astype(np.uint32)[order], repeated.astype(np.uint32)[order_repeated]
-                ends = np.concatenate(([0], np.cumsum(counts.sum(axis=1))))
+                owner, ends = owner[order], np.searchsorted(part[order], np.arange(parts + 1))
                 ends_repeated = np.searchsorted(part_repeated[order_repeated], np.arange(parts + 1))
-                rows = [{"part": i, "chunk": chunk, "counts": counts[i].tobytes(), "hashes": low[ends[i]:ends[i + 1]].tobytes(),
+                rows = [{"part": i, "chunk": chunk, "owners": _pack_owners(owner[ends[i]:ends[i + 1]]), "hashes": low[ends[i]:ends[i + 1]].tobytes(),
                          "repeated": low_repeated[ends_repeated[i]:ends_repeated[i + 1]].tobytes()} for i in range(parts)]
                 rows[(chunk ^ chunk >> 32) % parts]["docs"] = docs.tobytes()
                 yield pa.RecordBatch.from_pylist(rows, schema=PACKED)
@@ -136,7 +149,7 @@ def _packer(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def _count_shared(packed: pa.Table) -> pa.Table:
-    """How many hashes of each document of each chunk other chunks have, too."""
+    """The owners of those hashes of each chunk that other chunks have, too."""
     own = [np.frombuffer(h.as_buffer(), np.uint32) for h in packed["hashes"]]
     every = np.concatenate(own + [np.frombuffer(h.as_buffer(), np.uint32) for h in packed["repeated"]])
     every.sort()
@@ -145,19 +158,17 @@ def _count_shared(packed: pa.Table) -> pa.Table:
     table = np.zeros(1 << 24, dtype=bool)
     table[shared & np.uint32(len(table) - 1)] = True
     rows = []
-    for hashes, counts, chunk, docs in zip(own, packed["counts"], packed["chunk"], packed["docs"]):
-        counts = np.frombuffer(counts.as_buffer(), np.int32)
+    for hashes, owners, chunk, docs in zip(own, packed["owners"], packed["chunk"], packed["docs"]):
         maybe = np.flatnonzero(table[hashes & np.uint32(len(table) - 1)])
         maybe = maybe[shared[np.minimum(np.searchsorted(shared, hashes[maybe]), len(shared) - 1)] == hashes[maybe]]
-        hits = np.bincount(np.repeat(np.arange(len(counts)), counts)[maybe], minlength=len(counts))
-        rows.append({"chunk": chunk.as_py(), "docs": docs.as_py(), "shared": hits.astype(np.int32).tobytes()})
+        rows.append({"chunk": chunk.as_py(), "docs": docs.as_py(), "shared": _pack_owners(_unpack_owners(owners)[maybe])})
     return pa.Table.from_pylist(rows, schema=SHARED)
 
 
 def _find_partners(chunk: pa.Table) -> pa.Table:
     """One row per document of a chunk, and whether enough of it is shared."""
     docs = np.frombuffer(next(d for d in chunk["docs"].to_pylist() if d is not None), _DOC)
-    shared = docs["shared"] + sum(np.frombuffer(s.as_buffer(), np.int32) for s in chunk["shared"])
+    shared = docs["shared"] + np.bincount(np.concatenate([_unpack_owners(s) for s in chunk["shared"]]), minlength=len(docs))
     some = docs["n"] > 0
     nodes = [node.tobytes() if n else None for node, n in zip(docs["node"], some)]
     return pa.Table.from_arrays(
