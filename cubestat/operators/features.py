@@ -1,8 +1,7 @@
 """Feature engineering: hashed term counts, TF-IDF, word vectors, category
 indexes and assembled feature vectors.
 
-MLlib stages are used where they exist (HashingTF, Word2Vec, StringIndexer,
-VectorAssembler).  Long-form outputs (one row per document and term) are
+MLlib stages are used where they exist (HashingTF, StringIndexer).  Long-form outputs (one row per document and term) are
 plain aggregations and joins, so they scale with the data instead of a
 vocabulary held on the driver.
 """
@@ -12,8 +11,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import HashingTF, StringIndexer, Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cubestat.functions.text import tokenize
 from cubestat.operators.ordering import running_total
+from cubestat.operators.relational import join_frequent
 
 
 def vector_parts(vector: Column | str) -> Column:
@@ -65,16 +65,16 @@ def tf_idf(df: DataFrame, id_col: str, tokens: str) -> DataFrame:
     idf, tfidf)`` with ``idf = ln((N + 1) / (df + 1))``.
 
     Document frequencies come from one aggregation over the (document, term)
-    pairs and are joined back on the term; a term found in most documents is
-    a skewed join key that AQE splits.  ``N`` is one count, a scalar."""
+    pairs and are joined back on the term.  ``N`` is one count, a scalar."""
     docs = df.filter(F.col(tokens).isNotNull())
-    n_docs = docs.count()
-    tf = term_counts(docs, id_col, tokens)
-    dfreq = tf.groupBy(F.col("term").alias("_term")).agg(F.count(F.lit(1)).alias("_df"))
+    return _weigh(term_counts(docs, id_col, tokens), id_col, "term", docs.count())
+
+
+def _weigh(tf: DataFrame, id_col: str, term: str, n_docs: int) -> DataFrame:
+    frequencies = tf.groupBy(term).agg(F.count(F.lit(1)).alias("_df"))
     idf = F.log((F.lit(float(n_docs)) + 1.0) / (F.col("_df").cast("double") + 1.0))
-    joined = tf.join(dfreq, tf["term"] == dfreq["_term"], "inner")
-    return joined.select(id_col, "term", "tf", idf.alias("idf")) \
-                 .withColumn("tfidf", F.col("tf") * F.col("idf"))
+    return join_frequent(tf, frequencies, term, "_df").select(id_col, term, "tf", idf.alias("idf")) \
+        .withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
 def hashed_tf_idf(df: DataFrame, id_col: str, tokens: str, num_features: int) -> DataFrame:
@@ -84,36 +84,45 @@ def hashed_tf_idf(df: DataFrame, id_col: str, tokens: str, num_features: int) ->
     numbers as MLlib's ``HashingTF`` followed by ``IDF``, computed as an
     aggregation and a join, so the bucket count can be large."""
     docs = df.filter(F.col(tokens).isNotNull())
-    n_docs = docs.count()
-    tf = hashing_tf_long(docs, id_col, tokens, num_features)
-    dfreq = tf.groupBy(F.col("bucket").alias("_bucket")).agg(F.count(F.lit(1)).alias("_df"))
-    idf = F.log((F.lit(float(n_docs)) + 1.0) / (F.col("_df").cast("double") + 1.0))
-    joined = tf.join(dfreq, tf["bucket"] == dfreq["_bucket"], "inner")
-    return joined.select(id_col, "bucket", "tf", idf.alias("idf")) \
-                 .withColumn("tfidf", F.col("tf") * F.col("idf"))
-
-
-def word2vec_fit(df: DataFrame, words: str, size: int = 3, min_count: int = 0,
-                 seed: int = 42, num_partitions: int = 1, max_iter: int = 1) -> Word2VecModel:
-    """Learn word vectors (skip-gram).  ``num_partitions`` > 1 trains in
-    parallel at some cost in accuracy; the vocabulary is held on the driver,
-    so ``min_count`` should prune rare words on large corpora."""
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=words,
-                   outputCol="_w2v", numPartitions=num_partitions, maxIter=max_iter)
-    return w2v.fit(df.select(words).filter(F.col(words).isNotNull()))
-
-
-def word_vectors(model: Word2VecModel) -> DataFrame:
-    """``(word, vector)`` with the vector as ``array<double>``."""
-    return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
-
-
-def document_vectors(model: Word2VecModel, df: DataFrame, words: str,
-                     out: str = "vector") -> DataFrame:
-    """Average word vector of each document: the sum of its words' vectors
-    divided by its word count; a document with no words gets zeros."""
-    scored = model.setInputCol(words).setOutputCol("_dv").transform(df)
-    return scored.withColumn(out, vector_to_array("_dv")).drop("_dv")
+    return _weigh(hashing_tf_long(docs, id_col, tokens, num_features), id_col, "bucket", docs.count())
+
+
+def word_vectors(df: DataFrame, words: str, size: int = 3, window: int = 2, seed: int = 42) -> DataFrame:
+    """A vector for every distinct word of the ``words`` arrays: ``word``,
+    ``frequency`` and ``vector``, an ``array<double>``.
+
+    Every word has fixed random marks.  Its vector is the average of the marks
+    of all words found within ``window`` places of it (random indexing), so words
+    used alike get vectors that are alike; a word without neighbours gets zeros.
+    Marks are whole numbers: their sums, and so the vectors, are the same in
+    any order and number of partitions.  Sums are partly formed before the
+    shuffle, and no task or driver holds the vocabulary."""
+    scale = 1 << 19
+    marks = df.select(words, F.transform(words, lambda w: F.array(*[
+        F.shiftright(F.xxhash64(w, F.lit(seed), F.lit(k)), 44) for k in range(size)])).alias("_marks"))
+    offsets = [d for d in range(-window, window + 1) if d]
+
+    def around(word, i):
+        near = [F.get("_marks", i + d) for d in offsets]
+        sums = [sum((F.coalesce(F.get(n, F.lit(k)), F.lit(0)) for n in near), F.lit(0)).alias(f"_s{k}") for k in range(size)]
+        return F.struct(word.alias("word"), *sums, sum((n.isNotNull().cast("int") for n in near), F.lit(0)).alias("_near"))
+
+    found = marks.select(F.inline(F.transform(words, around)))
+    totals = found.groupBy("word").agg(F.count(F.lit(1)).alias("frequency"), F.sum("_near").alias("_near"),
+                                       *[F.sum(f"_s{k}").alias(f"_s{k}") for k in range(size)])
+    return totals.select("word", "frequency", F.array(*[
+        F.coalesce(F.try_divide(F.col(f"_s{k}").cast("double"), F.col("_near") * F.lit(float(scale))), F.lit(0.0))
+        for k in range(size)]).alias("vector"))
+
+
+def document_vectors(df: DataFrame, id_col: str, words: str, vectors: DataFrame, size: int = 3) -> DataFrame:
+    """``id_col`` and ``vector``, the average of the vectors (``word``,
+    ``frequency``, ``vector``) of each document's words, every occurrence
+    counting; a document without words gets zeros."""
+    counts = df.select(id_col, F.explode_outer(words).alias("word")).groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("_n"))
+    joined = join_frequent(counts, vectors, "word", "frequency", "left")
+    return joined.groupBy(id_col).agg(F.array(*[
+        F.coalesce(F.sum(F.col("_n") * F.get("vector", F.lit(k))), F.lit(0.0)) / F.sum("_n") for k in range(size)]).alias("vector"))
 
 
 # --- categories and numeric features -------------------------------------------

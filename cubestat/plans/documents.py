@@ -1,9 +1,6 @@
 """Document jobs over ``doc_texts`` (id, text, label): tokens, words,
 hashed term counts, TF-IDF, duplicate texts, reproducible samples, word
 vectors and a text classifier.
-
-Texts run to thousands of words, so the per-document work (splitting,
-hashing) is spread over the cluster before it starts (``spread``).
 """
 
 from __future__ import annotations
@@ -14,8 +11,8 @@ from pyspark.sql import functions as F
 from cubestat.functions.keyed_random import keyed_uniform_sql
 from cubestat.functions.scalars import split_words
 from cubestat.operators import features, models, sampling
-from cubestat.session import new_run_dir
-from cubestat.sources.tables import read_table, spread
+from cubestat.session import ensure_checkpoint_dir, new_run_dir
+from cubestat.sources.tables import read_table
 
 # Keep-probabilities per label stratum; NULL labels (unscored documents) are a
 # stratum of their own.
@@ -28,7 +25,7 @@ def doc_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def doc_tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-cased tokens of each document with text, split at whitespace."""
-    docs = spread(doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text"))
+    docs = doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text")
     return features.tokenize_docs(docs).select("id", "tokens")
 
 
@@ -42,7 +39,7 @@ FROM doc_texts WHERE text IS NOT NULL
 def doc_split_words(spark: SparkSession, folder: str) -> DataFrame:
     """One row per word (split at single spaces, case kept) with its
     1-based position."""
-    docs = spread(doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text"))
+    docs = doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text")
     words = docs.select("id", F.posexplode(split_words(F.col("text"))).alias("pos", "word"))
     return words.select("id", (F.col("pos") + 1).cast("int").alias("pos"), "word")
 
@@ -58,14 +55,14 @@ def doc_hashing_tf(spark: SparkSession, folder: str, num_features: int = 1000) -
     """Token counts per document in ``num_features`` hashed buckets, one row
     per non-empty bucket."""
     docs = features.tokenize_docs(
-        spread(doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text")))
+        doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text"))
     return features.hashing_tf_long(docs, "id", "tokens", num_features)
 
 
 def doc_tfidf_terms(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weight of every term in every document with text."""
     docs = features.tokenize_docs(
-        spread(doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text")))
+        doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text"))
     return features.tf_idf(docs, "id", "tokens")
 
 
@@ -87,7 +84,7 @@ def doc_hashed_tfidf(spark: SparkSession, folder: str, num_features: int = 20) -
     """TF-IDF of each document over ``num_features`` hashed term buckets: a
     fixed-width feature space with no vocabulary to build or ship."""
     docs = features.tokenize_docs(
-        spread(doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text")))
+        doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text"))
     return features.hashed_tf_idf(docs, "id", "tokens", num_features)
 
 
@@ -156,31 +153,17 @@ def _words(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("id", split_words(F.col("text")).alias("words"))
 
 
-def fit_word_vectors(spark: SparkSession, folder: str, num_partitions: int = 1):
-    """Word2Vec (size 3, every word kept) over the documents' words.
-
-    Skip-gram training is order-sensitive and MLlib redistributes sentences
-    round-robin before training, so vectors repeat for a seed only when
-    training sees one partition in a fixed order; that is the default.
-    ``num_partitions`` > 1 trains in parallel but the vectors then depend on
-    shuffle fetch order."""
-    words = _words(spark, folder).select("words")
-    if num_partitions == 1:
-        words = words.coalesce(1)
-    return features.word2vec_fit(words, "words", size=3, min_count=0, seed=WORD2VEC_SEED,
-                                 num_partitions=num_partitions)
-
-
 def word2vec_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """A learned three-dimensional vector for every distinct word."""
-    return features.word_vectors(fit_word_vectors(spark, folder))
+    return features.word_vectors(_words(spark, folder), "words", seed=WORD2VEC_SEED).select("word", "vector")
 
 
 def word2vec_doc_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The average of each document's word vectors."""
-    model = fit_word_vectors(spark, folder)
-    return features.document_vectors(model, spread(_words(spark, folder)), "words") \
-        .select("id", "vector")
+    ensure_checkpoint_dir(spark)
+    words = _words(spark, folder)
+    vectors = features.word_vectors(words, "words", seed=WORD2VEC_SEED).checkpoint()
+    return features.document_vectors(words, "id", "words", vectors)
 
 
 def fit_text_classifier(spark: SparkSession, folder: str, path: str | None = None) -> dict:
@@ -188,7 +171,7 @@ def fit_text_classifier(spark: SparkSession, folder: str, path: str | None = Non
     stages below ``path``; returns the model and where it is stored."""
     path = path or new_run_dir(spark, "text_classifier")
     docs = doc_texts(spark, folder).filter(F.col("text").isNotNull())
-    train = spread(docs.filter(F.col("label").isNotNull()))
+    train = docs.filter(F.col("label").isNotNull())
     model = models.text_classifier(train)
     models.save_model(model, f"{path}/model")
     return {"model": model, "model_path": f"{path}/model", "path": path}

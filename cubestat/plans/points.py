@@ -4,15 +4,15 @@ and a linear SVM scored by area under ROC."""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubestat.functions.keyed_random import keyed_uniform_sql
 from cubestat.operators import metrics, models, relational, sampling, stats
 from cubestat.session import new_run_dir
-from cubestat.sources.libsvm import dense_features, parse_lines
-from cubestat.sources.tables import read_table, spread, write_split
+from cubestat.sources.libsvm import libsvm_scan, libsvm_text, parse_lines
+from cubestat.sources.tables import read_table, write_split
 
 NUM_FEATURES = 400
 SPLIT_SEED = 11
@@ -20,7 +20,7 @@ TRAIN_FRACTION = 0.6
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_lines(spread(read_table(spark, folder, "svm_lines")))
+    return parse_lines(read_table(spark, folder, "svm_lines"))
 
 
 def points(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,15 +88,14 @@ def fit_margin_svm(spark: SparkSession, folder: str, path: str | None = None) ->
     linear SVM on the training part, and write test margins with labels."""
     path = path or new_run_dir(spark, "svm_margin")
     pts = libsvm_ingest(spark, folder, f"{path}/points")
-    data = sampling.train_test_split(pts, TRAIN_FRACTION, SPLIT_SEED, "line_id").select(
-        "line_id", "split", (F.col("label") > 0).cast("double").alias("label"),
-        array_to_vector(dense_features(F.col("indices"), F.col("values"), NUM_FEATURES))
-        .alias("features"))
+    line = libsvm_text((F.col("label") > 0).cast("int"), F.col("indices"), F.col("values"))
+    sampling.train_test_split(pts, TRAIN_FRACTION, SPLIT_SEED, "line_id").select("split", line.alias("value")) \
+        .write.partitionBy("split").text(f"{path}/sets")
+    data = libsvm_scan(spark, f"{path}/sets", NUM_FEATURES)
     train = data.filter(F.col("split") == "train")
     model = models.linear_svm(train)
-    test = data.filter(F.col("split") == "test")
-    margins = model.transform(test).select(
-        "line_id", "label", vector_to_array("rawPrediction")[1].alias("margin"))
+    margins = model.transform(data.filter(F.col("split") == "test")).select(
+        "label", vector_to_array("rawPrediction")[1].alias("margin"))
     margins.write.mode("errorifexists").parquet(f"{path}/test_margins")
     n_train = train.count()
     return {"model": model, "n_train": n_train,

@@ -16,7 +16,7 @@ from cubestat.operators import models, olap
 from cubestat.operators.metrics import regression_rmse
 from cubestat.session import new_run_dir
 from cubestat.operators.ordering import with_row_key
-from cubestat.sources.tables import read_table, spread
+from cubestat.sources.tables import read_table
 
 PRODUCT_COLS = ["product", "price", "name", "city"]
 
@@ -29,7 +29,7 @@ def product_cube_count(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts for every combination of product and price, with
     subtotals and the grand total (4 groupings)."""
     facts = product_facts(spark, folder).select("product", "price")
-    return olap.cube_count(spread(facts), ["product", "price"]) \
+    return olap.cube_count(facts, ["product", "price"]) \
         .select("product", "price", "grouping_id", "n_rows")
 
 
@@ -49,7 +49,7 @@ def product_cube_four_dims(spark: SparkSession, folder: str) -> DataFrame:
     facts = product_facts(spark, folder)
     rows = facts.filter(F.col("batch_no").isin(1, 2) & F.col("product").isNotNull()) \
                 .select(*PRODUCT_COLS)
-    return olap.cube_count(spread(rows), PRODUCT_COLS) \
+    return olap.cube_count(rows, PRODUCT_COLS) \
         .select(*PRODUCT_COLS, "grouping_id", "n_rows")
 
 

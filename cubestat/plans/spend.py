@@ -22,7 +22,7 @@ from cubestat.operators import olap
 from cubestat.operators.relational import top_by_metric
 from cubestat.operators.stats import chisq_goodness_of_fit
 from cubestat.session import new_run_dir
-from cubestat.sources.tables import read_table, spread, store_cube
+from cubestat.sources.tables import read_table, store_cube
 
 SPEND_DIMS = ["cifid", "txn_date", "vendor"]
 SPEND_YEARS = [2019, 2020, 2021]
@@ -64,7 +64,7 @@ def build_spend_cube(facts: DataFrame, path: str) -> DataFrame:
     shuffle after partial aggregation) rather than from a finest-grain
     pre-aggregate: card rows are nearly unique per (customer, date, vendor),
     so a pre-aggregate would add a shuffle without shrinking the input."""
-    cube = olap.cube_measures(spread(facts.select(*SPEND_DIMS, "amount")), SPEND_DIMS,
+    cube = olap.cube_measures(facts.select(*SPEND_DIMS, "amount"), SPEND_DIMS,
                               "amount", suffix="_amount")
     store_cube(cube, path, cluster_by=["cifid"])
     return read_spend_cube(facts.sparkSession, path)

@@ -16,7 +16,8 @@ DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def libsvm_scan(spark: SparkSession, path: str, num_features: int) -> DataFrame:
-    """Read LIBSVM files as ``(label double, features vector)``."""
+    """Read LIBSVM files as ``(label double, features vector)``; the vectors are
+    sparse.  An index above ``num_features`` fails the read, so no value is lost."""
     return spark.read.format("libsvm").option("numFeatures", num_features).load(path)
 
 
@@ -58,8 +59,7 @@ def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def dense_features(indices: Column, values: Column, size: int) -> Column:
-    """A dense ``array<double>`` of ``size`` slots from sparse parts."""
-    lookup = F.map_from_arrays(indices, values)
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                       lambda i: F.coalesce(F.element_at(lookup, i), F.lit(0.0)))
+def libsvm_text(label: Column, indices: Column, values: Column) -> Column:
+    """A point with zero-based ``indices`` as a LIBSVM line."""
+    pairs = F.zip_with(indices, values, lambda i, v: F.concat((i + 1).cast("string"), F.lit(":"), v.cast("string")))
+    return F.concat_ws(" ", label.cast("string"), pairs)

@@ -18,23 +18,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over the cluster before heavy per-row work.
-
-    A table stored as a few large files (one row group each) scans as a few
-    tasks, and an expensive step after it (an 8-way cube expansion, text
-    tokenising) would run on those few cores.  When the scan has fewer
-    partitions than the cluster's parallelism the rows are redistributed
-    round-robin; a large table already scans as many splits and is returned
-    unchanged, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a Parquet table; optionally partitioned by columns."""

@@ -98,9 +98,10 @@ def test_word_vectors_on_three_sentences(spark):
     sentences = spark.createDataFrame(
         [("Hi I heard about Spark",), ("I wish Java could use case classes",),
          ("Logistic regression models are neat",)], "text string")
-    words = sentences.select(split_words(F.col("text")).alias("words")).coalesce(1)
-    model = features.word2vec_fit(words, "words", size=3, min_count=0, seed=42)
-    vectors = features.word_vectors(model).collect()
-    assert len(vectors) == 16 and all(len(r["vector"]) == 3 for r in vectors)
-    docs = features.document_vectors(model, words, "words").collect()
+    words = sentences.select("text", split_words(F.col("text")).alias("words"))
+    vectors = features.word_vectors(words, "words")
+    found = {r["word"]: r["vector"] for r in vectors.collect()}
+    assert len(found) == 16 and all(len(v) == 3 and any(v) for v in found.values())
+    assert found == {r["word"]: r["vector"] for r in features.word_vectors(words.repartition(3), "words").collect()}
+    docs = features.document_vectors(words, "text", "words", vectors).collect()
     assert len(docs) == 3 and all(len(r["vector"]) == 3 for r in docs)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubestat.plans import points
-from cubestat.sources.libsvm import parse_lines
+from cubestat.sources.libsvm import libsvm_scan, parse_lines
 from tests.oracle import assert_same
 
 
@@ -63,3 +63,11 @@ def test_svm_quality(spark, data_dir):
     assert row["n_train"] == split.filter(F.col("split") == "train").count()
     assert row["n_test"] == split.filter(F.col("split") == "test").count()
     assert row["auc"] >= 0.80
+
+
+def test_index_beyond_the_features_is_not_dropped(spark, tmp_path):
+    # Made-up points, one with an index above the number of features.
+    spark.createDataFrame([("1 1:2 4:1",), ("0 2:1 9:5",)], "value string").coalesce(1).write.text(f"{tmp_path}/points")
+    assert libsvm_scan(spark, f"{tmp_path}/points", 9).count() == 2
+    with pytest.raises(Exception, match="out of bounds"):
+        libsvm_scan(spark, f"{tmp_path}/points", 5).collect()
