@@ -45,6 +45,8 @@ PERCENT = 75
 #: Text bytes whose shingle hashes one task compares, and bytes packed at a time.
 RANGE_BYTES = 24 << 20
 PACK_BYTES = 4 << 20
+#: Text bytes hashed at a time; the hashing arrays take some 60 times as much memory.
+HASH_BYTES = 1 << 19
 #: Shingles that one task joins in memory.
 REGION_SHINGLES = 2_000_000
 #: A shingle among the first of so many documents counts as common; where more than
@@ -66,7 +68,7 @@ PACKED = pa.schema({"part": pa.int32(), "chunk": pa.int64(), "docs": pa.binary()
 SHARED = pa.schema({"chunk": pa.int64(), "docs": pa.binary(), "shared": pa.binary()})
 CLASSES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "node": pa.binary(), "partner": pa.bool_()})
 SETS = pa.schema({"node": pa.binary(), "n": pa.int64(), "shingles": pa.binary()})
-FIRST = pa.schema({"node": pa.binary(), "shingle": pa.int64()})
+FIRST = pa.schema({"doc": pa.int64(), "shingle": pa.int64()})
 MEMBERS = pa.schema({"region": pa.binary(), "node": pa.binary(), "n": pa.int64(), "shingles": pa.binary(),
                      "pivot": pa.binary()})     # the node of the cell's pivot, if the document links with it
 LINKS = pa.schema({"a": pa.binary(), "b": pa.binary()})
@@ -121,7 +123,8 @@ def _packer(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for texts in text_slices(batch["text"], PACK_BYTES):
-                sets = shingle_sets(texts)
+                column = batch["text"].slice(texts.first_row, len(texts))
+                sets = [shingles for some in text_slices(column, HASH_BYTES) for shingles in shingle_sets(some)]
                 ids = batch["doc_id"].slice(texts.first_row, len(texts))
                 docs = np.zeros(len(sets), dtype=_DOC)
                 docs["has_id"], docs["id"] = np.asarray(ids.is_valid()), np.asarray(ids.fill_null(0))
@@ -192,7 +195,7 @@ def _set_maker(able) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(able.value.may_hold(np.asarray(batch["key"]))))
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], HASH_BYTES):
                 rows = [{"node": _node(shingles), "n": len(shingles), "shingles": shingles.tobytes()}
                         for shingles in shingle_sets(texts) if len(shingles)]
                 yield pa.RecordBatch.from_pylist(rows, schema=SETS)
@@ -215,13 +218,15 @@ def _first_taker(common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 rank = np.where(last, (n - (n_last[ends] - n_last[ends - n]))[owner] + before, place - before)
                 first = np.flatnonzero(rank < (n - -(-PERCENT * n // 100) + 1)[owner])
                 yield pa.RecordBatch.from_arrays(
-                    [some["node"].take(pa.array(owner[first])), pa.array(values[first])], schema=FIRST)
+                    [some["doc"].take(pa.array(owner[first])), pa.array(values[first])], schema=FIRST)
     return take
 
 
 def similarity_regions(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for documents that share a first shingle with
+    """``doc`` and ``component`` for documents that share a first shingle with
     another, directly or through others; similar ones are in one component.
+    ``doc`` is a short hash of the node: where two are equal, regions merge,
+    which costs comparisons but changes no result.
 
     Shingles of passages that very many documents share would tie unrelated
     documents together, so they are counted first and then ordered last."""
@@ -229,15 +234,16 @@ def similarity_regions(sets: DataFrame) -> DataFrame:
 
     def first(common: list[int]) -> DataFrame:
         shared = spark.sparkContext.broadcast(np.array(common, dtype=np.int64))
-        return sets.mapInArrow(_first_taker(shared), from_arrow_schema(FIRST))
+        return sets.select(F.xxhash64("node").alias("doc"), "n", "shingles").mapInArrow(_first_taker(shared), from_arrow_schema(FIRST))
 
     counts = first([]).groupBy("shingle").count().checkpoint()
     # Frequencies sum to the total, which bounds the number of common shingles.
     least = max(COMMON, (counts.agg(F.sum("count")).first()[0] or 0) // MOST_COMMON)
     common = [r[0] for r in counts.filter(F.col("count") >= least).select("shingle").collect()]
     taken = first(common)
-    leaders = taken.groupBy("shingle").agg(F.min("node").alias("b"), F.max("node").alias("last")).filter("b < last").drop("last")
-    return connected_components(taken.withColumnRenamed("node", "a").join(leaders, "shingle").select("a", "b"))
+    leaders = taken.groupBy("shingle").agg(F.min("doc").alias("b"), F.max("doc").alias("last")).filter("b < last").drop("last")
+    return connected_components(taken.withColumnRenamed("doc", "a").join(leaders, "shingle").select("a", "b")) \
+        .withColumnRenamed("node", "doc")
 
 
 def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -420,12 +426,14 @@ def near_duplicates(docs: DataFrame, region_shingles: int = REGION_SHINGLES) ->
     ensure_checkpoint_dir(docs.sparkSession)
     classes = document_classes(docs).checkpoint()
 
-    # A filter of ids spares a shuffle of all texts; the few more that it lets pass find no partner.
+    # One document stands for all with its set.  A filter of ids spares a shuffle of all texts;
+    # the few more that it lets pass find no partner, or one with the same set.
     key = F.xxhash64("doc_id").alias("key")
-    able = docs.sparkSession.sparkContext.broadcast(key_filter(classes.filter("partner").select(key)))
-    sets = docs.select(key, "text").mapInArrow(_set_maker(able), from_arrow_schema(SETS)) \
-        .dropDuplicates(["node"]).checkpoint()
-    members = sets.join(similarity_regions(sets), "node").withColumnRenamed("component", "region")
+    chosen = classes.filter("partner").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    able = docs.sparkSession.sparkContext.broadcast(key_filter(chosen.select(key)))
+    sets = docs.select(key, "text").mapInArrow(_set_maker(able), from_arrow_schema(SETS)).checkpoint()
+    members = sets.withColumn("doc", F.xxhash64("node")).join(similarity_regions(sets), "doc") \
+        .select(F.encode(F.col("component").cast("string"), "utf-8").alias("region"), *SETS.names)
     linked = connected_components(join_regions(members, region_shingles))
 
     grouped = classes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
