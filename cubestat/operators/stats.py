@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cubestat.functions.chisq import chisq_p_value
 from cubestat.operators.ordering import average_ranks
@@ -38,6 +39,25 @@ def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _unpivot_structs(df.agg(*stats), cols, "column_name")
 
 
+def column_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column: ``n_rows``, ``n_nulls``, ``n_distinct`` non-NULL values, and
+    ``min_value`` and ``max_value`` of a numeric column (NULL for others).
+
+    Text is compared exactly and numbers as doubles, with NaN above all others.
+    Rows are counted by value first, so all columns share one pass and a
+    frequent value costs one row per task.  No rows give no profile."""
+    numeric = {f.name for f in df.schema if isinstance(f.dataType, NumericType)}
+    none = F.lit(None)
+    values = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), (none if c in numeric else F.col(c)).cast("string").alias("text"),
+        (F.col(c) if c in numeric else none).cast("double").alias("number")) for c in cols])
+    counts = df.select(F.inline(values)).groupBy("column_name", "text", "number").agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("text").isNull() & F.col("number").isNull()
+    return counts.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("n_nulls"),
+        F.count_if(~is_null).alias("n_distinct"), F.min("number").alias("min_value"), F.max("number").alias("max_value"))
+
+
 def _pearson(x: Column, y: Column) -> Column:
     # NULL instead of a division error when a series is constant or too short.
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
@@ -164,6 +184,44 @@ def chisq_features(df: DataFrame, features: Sequence[str], label: str) -> DataFr
     return chisq_from_cells(cells, "_x", "_y", by=["feature"])
 
 
+def chisq_sparse_features(entries: DataFrame, labels: DataFrame, features: DataFrame) -> DataFrame:
+    """One independence test per feature of sparse points against their label.
+
+    ``entries`` holds the stored values (``feature_index``, ``value``,
+    ``label``), ``labels`` the number of points of each ``label`` in ``total``,
+    and ``features`` every ``feature_index`` to report.  An absent value is 0.
+    Only stored non-zero values make rows: a feature's zeros follow from the
+    totals, and labels that never occur with it add one common term."""
+    ensure_checkpoint_dir(entries.sparkSession)
+    n, n_labels = labels.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
+    cells = entries.filter(F.col("value") != 0).groupBy("feature_index", "value", "label") \
+        .agg(F.count(F.lit(1)).alias("o")).checkpoint()
+
+    e = F.col("of_value") * F.col("total") / F.lit(float(n))
+    of_values = cells.groupBy("feature_index", "value").agg(F.sum("o").cast("double").alias("of_value"))
+    stored = cells.join(of_values, ["feature_index", "value"]).join(labels, "label").groupBy("feature_index").agg(
+        F.sum((F.col("o") - e) * (F.col("o") - e) / e).alias("s"), F.sum(e).alias("e"), F.sum("o").alias("nonzero"),
+        F.count(F.lit(1)).alias("n_cells"), F.count_distinct("value").alias("n_values"))
+    # With no empty cell nothing is missing; rounding must not make up a rest.
+    empty = F.when(F.col("n_cells") == F.col("n_values") * n_labels, F.lit(0.0)) \
+        .otherwise(F.greatest(F.col("nonzero") - F.col("e"), F.lit(0.0)))
+
+    zeros = F.lit(n) - F.col("nonzero")
+    e = zeros * F.col("total") / F.lit(float(n))
+    o = F.col("total") - F.col("o")
+    absent = cells.groupBy("feature_index", "label").agg(F.sum("o").alias("o")).join(labels, "label") \
+        .join(stored.select("feature_index", "nonzero"), "feature_index").filter(zeros > 0) \
+        .groupBy("feature_index").agg(F.sum((o - e) * (o - e) / e).alias("s_zero"), F.sum("total").alias("seen"))
+    share = F.col("nonzero") / F.lit(float(n))
+    unseen = (F.lit(n) - F.col("seen")) * share * share / (1 - share)
+
+    dof = F.coalesce((F.col("n_values") - F.when(zeros > 0, 0).otherwise(1)) * (n_labels - 1), F.lit(0)).cast("int")
+    total = F.col("s") + empty + F.coalesce(F.col("s_zero") + F.when(F.col("seen") < n, unseen).otherwise(0.0), F.lit(0.0))
+    return features.join(stored, "feature_index", "left").join(absent, "feature_index", "left") \
+        .select("feature_index", F.when(dof > 0, total).otherwise(0.0).alias("statistic"), dof.alias("df")) \
+        .withColumn("p_value", chisq_p_value(F.col("statistic"), F.col("df")))
+
+
 def chisq_goodness_of_fit(df: DataFrame, category: str, categories: Sequence[object] | None = None,
                           expected: Mapping[object, float] | None = None,
                           weight: str | None = None) -> DataFrame:

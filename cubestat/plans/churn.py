@@ -20,6 +20,7 @@ from cubestat.operators import features, metrics, models, sampling, stats
 from cubestat.operators.olap import group_count
 from cubestat.operators.ordering import with_row_key
 from cubestat.session import new_run_dir
+from cubestat.sources.csv import csv_scan_headerless
 from cubestat.sources.tables import read_table
 
 # The 14 numeric measurements of an account, in file order.
@@ -32,6 +33,10 @@ REQUIRED_COLS = ["len", "numvmail", "tdmins", "tdcalls", "temins", "tecalls", "t
 FEATURE_COLS = ["len", "iplan", "numvmail", "tdmins", "tdcalls", "temins", "tecalls", "tnmins",
                 "tncalls", "timins", "ticalls", "numcs"]
 ACCOUNT_COLS = ["file_set", "state", "len", "acode", "intlplan", "vplan", *NUMERIC_COLS, "label"]
+# Account files: headerless, columns in this order, NULL written as NULL_TEXT.
+FILE_SCHEMA = "state string, len int, acode string, intlplan string, vplan string, " \
+    + ", ".join(f"{c} double" for c in NUMERIC_COLS) + ", churn string"
+NULL_TEXT = "\\N"
 # Down-sampling of the majority class before fitting, and its seed.
 REBALANCE_FRACTIONS = {0.0: 0.17, 1.0: 1.0}
 REBALANCE_SEED = 36
@@ -260,6 +265,27 @@ def churn_chisq_features(spark: SparkSession, folder: str) -> DataFrame:
     return stats.chisq_features(rows, ["state", "acode", "intlplan", "vplan", "numcs"], "label")
 
 
+def churn_feature_chisq_on_indexed(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature-selection report: an independence test of each model feature,
+    and of the voice-mail plan, against the label, plan flags coded 0 or 1."""
+    accounts = accepted_accounts(spark, folder)
+    coded = accounts.select("label", (F.col("intlplan") == "yes").cast("double").alias("iplan"),
+                            (F.col("vplan") == "yes").cast("double").alias("vplan"),
+                            # Adding zero makes one value of 0.0 and -0.0.
+                            *[(F.col(c).cast("double") + F.lit(0.0)).alias(c) for c in FEATURE_COLS if c != "iplan"])
+    return stats.chisq_features(coded, [*FEATURE_COLS, "vplan"], "label")
+
+
+def profile_account_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """Profile every column of the training and test account files side by
+    side.  The typed training accounts stay registered as the view ``account``."""
+    train, test = (csv_scan_headerless(spark, path, FILE_SCHEMA, null_value=NULL_TEXT) for path in (train_path, test_path))
+    train.createOrReplaceTempView("account")
+    profiles = [stats.column_profile(accounts, accounts.columns).select(F.lit(name).alias("file_set"), "*")
+                for name, accounts in (("train", spark.table("account")), ("test", test))]
+    return profiles[0].unionByName(profiles[1])
+
+
 def churn_numcs_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Area under ROC of customer-service calls as a churn score."""
     rows = labelled_raw(spark, folder)

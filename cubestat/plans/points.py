@@ -55,32 +55,15 @@ def svm_test_by_subtract(spark: SparkSession, folder: str) -> DataFrame:
 
 def svm_feature_chisq(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square test of each feature's values (0 where absent) against the
-    label, for every index up to the largest one seen.
-
-    Cells are built from the stored non-zero entries only; the zero cell of
-    a (feature, label) is the label's point count minus its non-zero
-    entries, so the points are never densified.  The points are parsed and
-    stored once (as by :func:`libsvm_ingest`) and the four uses below read
-    the stored table instead of parsing the text again."""
+    label, for every index up to the largest one seen.  The points are parsed
+    and stored once (as by :func:`libsvm_ingest`)."""
     pts = libsvm_ingest(spark, folder, f"{new_run_dir(spark, 'svm_feature_chisq')}/points")
-    label_totals = pts.groupBy("label").agg(F.count(F.lit(1)).alias("_total"))
     entries = pts.select("label", F.explode(F.arrays_zip("indices", "values")).alias("_e")) \
-        .select("label", F.col("_e.indices").alias("feature_index"),
-                F.col("_e.values").alias("value")).filter(F.col("value") != 0)
-    nonzero = entries.groupBy("feature_index", "value", "label").agg(
-        F.count(F.lit(1)).alias("o"))
-    max_index = pts.agg(F.max(F.array_max("indices")).alias("_m"))
-    all_features = max_index.select(F.explode(F.sequence(F.lit(0), F.col("_m"))).alias(
-        "feature_index")).filter(F.col("feature_index").isNotNull())
-    per_label = nonzero.groupBy("feature_index", "label").agg(F.sum("o").alias("_nz"))
-    # The result has a row per feature, and each has a zero cell per label.
-    grid = label_totals.join(F.broadcast(all_features))
-    zeros = grid.join(per_label, ["feature_index", "label"], "left").select(
-        "feature_index", F.lit(0.0).alias("value"), "label",
-        (F.col("_total") - F.coalesce(F.col("_nz"), F.lit(0))).alias("o"))
-    cells = nonzero.unionByName(zeros)
-    out = stats.chisq_from_cells(cells, "value", "label", by=["feature_index"])
-    return out.select(F.col("feature_index").cast("int"), "statistic", "df", "p_value")
+        .select("label", F.col("_e.indices").alias("feature_index"), F.col("_e.values").alias("value"))
+    labels = pts.groupBy("label").agg(F.count(F.lit(1)).alias("total"))
+    largest = pts.agg(F.max(F.array_max("indices"))).first()[0]
+    features = spark.range(0 if largest is None else largest + 1).select(F.col("id").cast("int").alias("feature_index"))
+    return stats.chisq_sparse_features(entries, labels, features)
 
 
 def fit_margin_svm(spark: SparkSession, folder: str, path: str | None = None) -> dict:

@@ -77,6 +77,25 @@ FROM product_facts WHERE product = 2 GROUP BY GROUPING SETS ((product, price), (
 """
 
 
+PRODUCT_CODES = range(1, 51)
+
+
+def product_price_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts by price with one column per product code, and a row over
+    all prices.  ``n_all`` also counts facts without a listed product."""
+    return product_facts(spark, folder).rollup("price").agg(
+        (F.grouping_id() == 1).alias("all_prices"),
+        *[F.count_if(F.col("product") == code).alias(f"product_{code}") for code in PRODUCT_CODES],
+        F.count(F.lit(1)).alias("n_all"))
+
+
+PRODUCT_PRICE_PIVOT_SQL = f"""
+SELECT price, grouping(price) = 1 AS all_prices,
+       {", ".join(f"count(*) FILTER (product = {code}) AS product_{code}" for code in PRODUCT_CODES)}, count(*) AS n_all
+FROM product_facts GROUP BY ROLLUP (price)
+"""
+
+
 def product_batch_intersect(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (product, price, name, city) tuples present in both batches;
     NULLs match NULLs.

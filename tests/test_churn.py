@@ -4,6 +4,7 @@ and the leaf rules' laws."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,3 +183,17 @@ def test_jobs_reuse_a_stored_fit(spark, odd):
     rules = churn.churn_tree_rules(spark, odd, fit_path=fit["path"])
     assert rules.agg(F.sum("n_rows")).first()[0] == fit["predictions"].count()
     assert churn.churn_cv_depth_metrics(spark, odd, fit_path=fit["path"]).count() == 6
+
+
+def test_chisq_of_coded_features_against_counts(spark, odd):
+    out = {r["feature"]: r for r in churn.churn_feature_chisq_on_indexed(spark, odd).collect()}
+    accounts = churn.accepted_accounts(spark, odd).collect()
+    assert set(out) == {*churn.FEATURE_COLS, "vplan"}
+    for feature, column in (("iplan", "intlplan"), ("vplan", "vplan"), ("numcs", "numcs")):
+        cells = Counter((r[column], r["label"]) for r in accounts)
+        values, labels = Counter(r[column] for r in accounts), Counter(r["label"] for r in accounts)
+        expected = {(v, y): values[v] * labels[y] / len(accounts) for v in values for y in labels}
+        statistic = sum((cells[cell] - e) ** 2 / e for cell, e in expected.items())
+        assert out[feature]["n"] == len(accounts)
+        assert out[feature]["df"] == (len(values) - 1) * (len(labels) - 1)
+        assert abs(out[feature]["statistic"] - statistic) < 1e-6 * max(1.0, statistic)

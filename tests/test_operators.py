@@ -454,3 +454,10 @@ def test_goodness_of_fit_on_empty_input(spark):
     df = spark.createDataFrame([], "weekday int")
     r = stats.chisq_goodness_of_fit(df, "weekday", categories=list(range(1, 8))).first()
     assert r["n"] == 0 and r["df"] == 6 and r["statistic"] is None
+
+
+def test_column_profile(spark):
+    df = spark.createDataFrame([("a", 0.0), ("A ", -0.0), ("", float("nan")), (None, None), ("a", 2.0)], "t string, x double")
+    got = {r["column_name"]: r for r in stats.column_profile(df, ["t", "x"]).collect()}
+    assert tuple(got["t"])[1:] == (5, 1, 3, None, None)
+    assert tuple(got["x"])[1:5] == (5, 1, 3, 0.0) and got["x"]["max_value"] != got["x"]["max_value"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from cubestat.operators import stats
 from cubestat.plans import points
 from cubestat.sources.libsvm import libsvm_scan, parse_lines
 from tests.oracle import assert_same
@@ -54,6 +55,20 @@ def test_feature_chisq_against_dense_counts(spark, odd):
         assert abs(out[f]["statistic"] - (stat if df > 0 else 0.0)) < 1e-6 * max(1.0, stat)
 
 
+def test_sparse_chisq_with_many_labels(spark):
+    # Made-up points: feature 0 is stored for few of many labels, 1 everywhere and 2 never.
+    rows = [(float(i % 40), [(0, 2.0)] * (i % 40 < 3) + [(1, float(i % 2 + 1))]) for i in range(400)]
+    entries = spark.createDataFrame([(f, v, label) for label, found in rows for f, v in found],
+                                    "feature_index int, value double, label double")
+    labels = spark.createDataFrame([(float(i), 10) for i in range(40)], "label double, total long")
+    features = spark.createDataFrame([(0,), (1,), (2,)], "feature_index int")
+    got = {r["feature_index"]: r for r in stats.chisq_sparse_features(entries, labels, features).collect()}
+    # Feature 0 tells three labels from the rest, and feature 1 is fixed by the label: both reach n.
+    for feature in (0, 1):
+        assert got[feature]["df"] == 39 and got[feature]["statistic"] == pytest.approx(400)
+    assert tuple(got[2])[1:] == (0.0, 0, 1.0)
+
+
 def test_svm_quality(spark, data_dir):
     # 300 training points in 400 dimensions (sf0.01) are too few for the bar;
     # sf0.1 has ten times as many.

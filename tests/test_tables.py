@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (products.product_cube_count, products.PRODUCT_CUBE_COUNT_SQL),
+    (products.product_price_pivot, products.PRODUCT_PRICE_PIVOT_SQL),
     (products.product_cube_four_dims, products.PRODUCT_CUBE_FOUR_DIMS_SQL),
     (products.product_batch_intersect, products.PRODUCT_BATCH_INTERSECT_SQL),
     (products.price_formula_rmse, products.PRICE_FORMULA_RMSE_SQL),
