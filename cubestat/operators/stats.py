@@ -251,14 +251,14 @@ def chisq_goodness_of_fit(df: DataFrame, category: str, categories: Sequence[obj
                          F.sum(F.col("o") * F.col("o") / F.col("_p")).alias("_q"))
         stat = F.try_divide(F.col("_q"), F.col("_n")) - F.col("_n")
     else:
-        if categories is not None:
-            k = F.lit(len(categories))
-            agg = counts.agg(F.sum("o").alias("_n"), F.sum(F.col("o") * F.col("o")).alias("_q"))
-        else:
-            agg = counts.agg(F.sum("o").alias("_n"), F.sum(F.col("o") * F.col("o")).alias("_q"),
-                             F.count(F.lit(1)).alias("_k"))
-            k = F.col("_k")
-        stat = F.try_divide(k.cast("double") * F.col("_q"), F.col("_n")) - F.col("_n")
+        agg = counts.agg(F.sum("o").alias("_n"), F.avg("o").alias("_mean"), F.var_pop("o").alias("_var"),
+                         F.count(F.lit(1)).alias("_k"))
+        k = F.col("_k") if categories is None else F.lit(len(categories))
+        # Squared distances from e = n / k, by way of the mean of the categories that have rows:
+        # no large squares cancel.  Each of the others lies e away.
+        e = F.try_divide(F.col("_n"), k.cast("double"))
+        shift = F.col("_mean") - e
+        stat = F.try_divide(F.col("_k") * (F.col("_var") + shift * shift) + (k - F.col("_k")) * e * e, e)
     dof = (k - 1).cast("int")
     stat = F.when(dof > 0, stat).otherwise(F.lit(0.0))
     n = F.coalesce(F.col("_n"), F.lit(0.0))
