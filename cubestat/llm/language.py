@@ -28,6 +28,8 @@ ORDER = 4
 SAMPLE_DOCS = 500
 #: Of the labelled sample, one document in so many only calibrates rejection.
 CALIBRATION_SHARE = 5
+#: Draws for the sample are below this, far above the number of documents of any language.
+_DRAWS = 1 << 62
 UNDETERMINED = "und"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BITS = 16
@@ -196,6 +198,14 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array([run.tobytes() for run in runs[own[first]]], pa.binary()), pa.array(n)], schema=GRAMS)
 
 
+def in_sample(sizes: dict[str, int], sample_docs: int) -> Column:
+    """Whether a row (``doc_id``, ``lang``) is among about ``sample_docs`` of its
+    language, which has ``sizes[lang]`` rows; a hash of ``doc_id`` decides."""
+    limits = [min(sample_docs * _DRAWS // n, _DRAWS) for n in sizes.values()]
+    limit = F.element_at(F.map_from_arrays(F.lit(list(sizes)), F.lit(limits)), F.col("lang"))
+    return F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) < limit
+
+
 def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModels | None:
     """Models of every language in ``labelled`` (``doc_id``, ``text``, ``lang``),
     made from about ``sample_docs`` documents of each, chosen by a hash of
@@ -205,10 +215,7 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langua
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return None
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    limit = F.element_at(F.map_from_arrays(
-        F.lit(list(sizes)), F.lit([sample_docs * (1 << 20) // n for n in sizes.values()])), F.col("lang"))
-    sample = rows.filter(draw < limit)
+    sample = rows.filter(in_sample(sizes, sample_docs))
     part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(CALIBRATION_SHARE))
     runs = sample.filter(part != 0).mapInArrow(_count_runs, from_arrow_schema(GRAMS)) \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()

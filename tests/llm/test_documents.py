@@ -231,6 +231,14 @@ def test_language_models_on_held_out_texts(spark, data_dir):
     assert found.filter("rejected").filter("n_chars > 0").isEmpty()
 
 
+def test_languages_of_any_size_are_sampled(spark):
+    # A part of the rows stands for languages of 600 million and 2 trillion documents.
+    sizes = {"few": 300, "many": 6 * 10**8, "most": 2 * 10**12}
+    for lang, n_rows, sample_docs, expected in (("few", 300, 500, 300), ("many", 10**8, 500, 83), ("most", 10**8, 10**6, 50)):
+        rows = spark.range(n_rows).select(F.col("id").alias("doc_id"), F.lit(lang).alias("lang"))
+        assert rows.filter(language.in_sample(sizes, sample_docs)).count() == pytest.approx(expected, rel=0.4)
+
+
 def test_probabilities_of_all_characters_sum_to_one():
     import numpy as np
     runs = np.array([[0, 0, 0, a] for a in (97, 98, 99)] + [[0, 0, 97, 98], [0, 97, 98, 99]], dtype=np.uint32)
