@@ -4,8 +4,8 @@ Each language has an interpolated Kneser-Ney model over runs of ``ORDER``
 characters.  The models of all languages share sorted arrays of hashed runs,
 one row of log-probabilities per run, so one binary search scores a character
 for every language.  The language with the lowest cross-entropy per character
-wins; a text that fits none of them clearly worse than any labelled text did is
-marked as rejected.
+wins; a text that fits it clearly worse than any labelled text fitted its own, or
+hardly better than shuffled characters would, is marked as rejected.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ _FIRST_BITS = 16
 #: far beyond the worst calibration text the limit lies.
 LEAST_EXCESS = 0.5
 SLACK = 1.5
+#: From so many characters on, the limit is at most halfway to shuffled characters.
+CLEAR_CHARS = 100
 
 GRAMS = pa.schema({"lang": pa.string(), "gram": pa.binary(), "n": pa.int64()})
 SCORES = pa.schema({"doc_id": pa.int64(), "lang_pred": pa.string(), "score": pa.float64(),
@@ -104,9 +106,10 @@ class Level:
 class LanguageModels:
     languages: list[str]
     levels: list[Level]                 # for runs of 1 to ORDER characters
-    log_unseen: float
-    usual: float = 0.0                  # entropy per character of labelled texts
-    excess: float = float("inf")        # what a text may have above it, times the root of its length
+    log_unseen: np.ndarray              # for each language, as are the next two
+    usual: np.ndarray                   # entropy per character of labelled texts
+    halfway: np.ndarray                 # from there to the entropy of shuffled characters
+    excess: float = float("inf")        # what a text may have above the usual, times the root of its length
 
     def log_likelihoods(self, chars: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log-probability of the character at each place, a column per language."""
@@ -179,7 +182,18 @@ def kneser_ney(runs: np.ndarray, counts: np.ndarray, languages: list[str]) -> La
         levels.append(Level(closed, np.log(np.vstack([lower, lower[-1:]])).astype(np.float32), first,
                             contexts, np.log(weight).astype(np.float32)))
     # An unseen character has the weight left over by single characters.
-    return LanguageModels(languages, levels, float(np.log(1.0 / n_chars)))
+    return LanguageModels(languages, levels, levels[0].log_weight[0] - np.log(n_chars),
+                          np.zeros(len(languages)), np.full(len(languages), np.inf))
+
+
+def shuffled_entropy(models: LanguageModels, chars: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The entropy per character that each language's model gives to its own
+    characters in random order; ``counts`` has a column per language."""
+    draw, out = np.random.default_rng(0), []
+    for i, n in enumerate(counts.T):
+        shuffled = draw.choice(chars, 5000, p=n / n.sum())
+        out.append(-models.log_likelihoods(shuffled, np.arange(ORDER - 1, len(shuffled)))[:, i].mean())
+    return np.array(out)
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,11 +242,15 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Langua
     np.add.at(counts, (at.ravel(), np.searchsorted(languages, runs["lang"].to_pylist())), np.asarray(runs["n"]))
     models = kneser_ney(distinct, counts, languages)
 
-    known = identify(sample.filter(part == 0), models).filter("n_chars > 0").select("entropy", "n_chars").toArrow()
+    known = identify(sample.filter(part == 0), models).filter("n_chars > 0") \
+        .select("lang_pred", "entropy", "n_chars").toArrow()
+    found, entropy = np.array(known["lang_pred"].to_pylist(), dtype=str), np.asarray(known["entropy"])
     if len(known):
-        entropy, n_chars = np.asarray(known["entropy"]), np.asarray(known["n_chars"])
-        models.usual = float(np.median(entropy))
-        models.excess = SLACK * float(np.max((entropy - models.usual) * np.sqrt(n_chars), initial=0.0))
+        own = [found == name for name in languages]
+        models.usual = np.array([np.median(entropy[some] if some.any() else entropy) for some in own])
+        above = entropy - models.usual[np.searchsorted(languages, found)]
+        models.excess = SLACK * float(np.max(above * np.sqrt(np.asarray(known["n_chars"])), initial=0.0))
+        models.halfway = (shuffled_entropy(models, distinct[:, -1], counts) - models.usual) / 2
     return models
 
 
@@ -253,8 +271,10 @@ def _identifier(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                 best[rows], entropy[rows], length[rows] = per_char.argmin(axis=1), per_char.min(axis=1), n[n > 0]
                 # How much likelier the best language makes a run of ten characters.
                 score[rows] = 1.0 / np.exp(10 * (per_char.min(axis=1, keepdims=True) - per_char)).sum(axis=1)
-            limit = np.maximum(LEAST_EXCESS, models.excess / np.sqrt(np.maximum(length, 1)))
-            rejected = (best < 0) | (entropy - models.usual > limit)
+            root = np.sqrt(np.maximum(length, 1))
+            most = models.halfway[best] * np.maximum(1, np.sqrt(CLEAR_CHARS) / root)
+            limit = np.maximum(LEAST_EXCESS, np.minimum(models.excess / root, most))
+            rejected = (best < 0) | (entropy - models.usual[best] > limit)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(names[best], pa.string()), pa.array(score), pa.array(entropy, from_pandas=True),
                  pa.array(length), pa.array(rejected)], schema=SCORES)

@@ -231,6 +231,19 @@ def test_language_models_on_held_out_texts(spark, data_dir):
     assert found.filter("rejected").filter("n_chars > 0").isEmpty()
 
 
+def test_foreign_scripts_and_random_letters_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: a language whose letters are much harder to guess, and texts in none.
+    draw = random.Random(3)
+    han = [(10**9 + i, "".join(chr(0x4E00 + draw.randrange(1000)) for _ in range(1000)), "zh") for i in range(400)]
+    junk = [(i, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=400))) for i in range(20)]
+    junk += [(20 + i, "Съешь же ещё этих мягких французских булок да выпей чаю") for i in range(2)]
+    every = docs.unionByName(spark.createDataFrame(han, docs.schema))
+    models = language.fit_languages(every.filter(~language.held_out()))
+    assert language.identify(spark.createDataFrame(junk, "doc_id long, text string"), models).filter("not rejected").isEmpty()
+    assert language.identify(every.filter(language.held_out()), models).filter("rejected and n_chars > 0").isEmpty()
+
+
 def test_languages_of_any_size_are_sampled(spark):
     # A part of the rows stands for languages of 600 million and 2 trillion documents.
     sizes = {"few": 300, "many": 6 * 10**8, "most": 2 * 10**12}
