@@ -443,8 +443,22 @@ def near_duplicates(docs: DataFrame, region_shingles: int = REGION_SHINGLES) ->
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with
-    the smallest ``doc_id``; all columns are kept.  Documents without words are
-    no duplicates.  Of rows that share the smallest id, all stay."""
-    extra = near_duplicates(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("_extra_id")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("_extra_id"), "left_anti")
+    """``docs`` with exactly one row of each group of near duplicates, one with
+    the smallest ``doc_id`` (a null id only where all are null); all columns are
+    kept.  Documents without words are no duplicates."""
+    # Rows with the same id and text share a key, which stays the same however often the table is read.
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.withColumn("_key", key)
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text")).filter("n_shingles > 0") \
+        .groupBy(F.col("doc_id").alias("_key")).agg(F.min("component_id").alias("component"), F.count(F.lit(1)).alias("n"))
+    ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "_key"))
+    rows = found.join(ids, "_key").checkpoint()
+    stays = rows.groupBy("component").agg(first.alias("first")).select("first._key", F.lit(True).alias("stays"))
+    # All keys but those of single rows that stay.
+    extra = rows.join(stays, "_key", "left").filter("stays is null or n > 1").select("_key", "stays").checkpoint()
+    kept = keyed.join(extra.select("_key"), "_key", "left_anti")
+    repeated = extra.filter("stays").select("_key")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return kept.drop("_key")

@@ -63,7 +63,8 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def components(rows: list[tuple]) -> Counter:
+def groups(rows: list[tuple]) -> list[int]:
+    """A number for each row, the same for all rows of a component."""
     sets = [shingles(r[1]) for r in rows]
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
@@ -71,6 +72,11 @@ def components(rows: list[tuple]) -> Counter:
             if a and 100 * len(a & b) >= 75 * len(a | b):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
+    return group
+
+
+def components(rows: list[tuple]) -> Counter:
+    sets, group = [shingles(r[1]) for r in rows], groups(rows)
     smallest = defaultdict(list)
     for g, r in zip(group, rows):
         smallest[g] += [r[0]] if r[0] is not None else []
@@ -82,11 +88,24 @@ def test_near_duplicates_match_all_pairs(docs, rows, region_shingles):
     assert counted(near_duplicates.near_duplicates(docs, region_shingles)) == components(rows)
 
 
-def test_one_document_of_each_group_stays(docs, rows):
+def test_one_row_of_each_group_stays(spark, rows):
+    # Made up for the test: copies whose ids are null or repeated, and a text of its own with the id of a copy.
+    rows = rows + [(None, f"only null ids have this text {i}", None, "a", 1, None, None) for i in (1, 1, 1)]
+    rows += [(500, "a text with a repeated smallest id", None, "a", i, None, None) for i in (1, 2)]
+    rows += [(500, "A text with a repeated smallest ID", None, "a", 3, None, None), (501, "a text with a repeated smallest id", None, "a", 4, None, None),
+             (501, "nobody else has written these words", None, "a", 5, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    expected = {i for i, _, smallest in components(rows) if i == smallest}
-    assert {r["doc_id"] for r in kept.collect()} - {None} == expected - {None}
+    ids, of_text = defaultdict(list), {}
+    for group, (i, text, *_) in zip(groups(rows), rows):
+        ids[group].append(i)
+        of_text[text] = group if shingles(text) else None
+    expected = Counter((g, min(some, key=lambda i: (i is None, i))) for g, some in ids.items() if g in of_text.values())
+    expected += Counter((None, r[0]) for r in rows if not shingles(r[1]))
+    found = kept.collect()
+    assert Counter((of_text[r["text"]], r["doc_id"]) for r in found) == expected
+    assert not Counter(map(tuple, found)) - Counter(rows)
 
 
 def test_repeated_lines_stay_in_the_first_document(docs, rows):
