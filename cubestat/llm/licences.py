@@ -2,8 +2,8 @@
 
 One Aho-Corasick automaton finds all phrases in one pass over the words of a
 document.  Where the phrase is the words of an identifier tag
-(``SPDX-License-Identifier: ...``), the rest of the line is read as a licence
-expression and evaluated with a shunting-yard parser.
+(``SPDX-License-Identifier: ...``), the licence expression that follows on the
+line is evaluated with a shunting-yard parser.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "llvm-exception",
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+")
+#: A token inside other text, without the punctuation around it.
+_PART = re.compile(r"[()]|[a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?", re.ASCII | re.IGNORECASE)
 
 SCHEMA = pa.schema({
     "doc_id": pa.int64(), "n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(),
@@ -98,6 +100,26 @@ def parse_expression(text: str) -> tuple[list[str], bool] | None:
     return names, values[0][0]
 
 
+def leading_expression(line: str) -> str:
+    """The longest licence expression that ``line`` begins with, after any
+    punctuation; empty where there is none.  Prose, the end of a comment, or an
+    operator without a name behind it are no part of it."""
+    operand, depth, start, end, last = True, 0, None, 0, 0
+    for match in _PART.finditer(line):
+        token = match[0].lower()
+        # Between names and operators stand blanks, or quotes and brackets around a name.
+        if start is not None and line[last:match.start()].strip(" \t\r\"'`<>[]{}"):
+            break
+        if operand != (token not in _PRECEDENCE and token != ")") or token == ")" and not depth:
+            break
+        start, last = match.start() if start is None else start, match.end()
+        depth += (token == "(") - (token == ")")
+        operand = token == "(" or token in _PRECEDENCE
+        if not operand and not depth:
+            end = last
+    return line[start:end] if end else ""
+
+
 def _automaton():
     import ahocorasick
     automaton = ahocorasick.Automaton()
@@ -156,7 +178,7 @@ def _describe(words: Words, row: int, places: list[tuple[int, str]]) -> dict:
         elif phrase == IDENTIFIER_TAG:
             after = int(words.ends[first + phrase.count(" ")])
             line = words.texts.data[after:end].tobytes().partition(b"\n")[0].decode("utf-8", "replace")
-            parsed = parse_expression(line.lstrip(": \t"))
+            parsed = parse_expression(leading_expression(line))
             if parsed:
                 labels.update(f"id:{name}" for name in parsed[0])
                 labels.add("permissive" if parsed[1] else "restricted")

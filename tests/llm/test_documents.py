@@ -178,6 +178,20 @@ def test_identifier_tag_is_evaluated(spark):
     assert (found["labels"], found["score"], found["n_base"]) == ("id:gpl-3.0,id:mit,permissive", 1.0, 0)
 
 
+@pytest.mark.parametrize(("line", "expected"), [
+    (": MIT -->", "MIT"), (": MIT-->", "MIT"), (": MIT */", "MIT"), ('": "MIT",', "MIT"), (": GPL-2.0+ OR MIT see the file", "GPL-2.0+ OR MIT"),
+    (": MIT. All rights", "MIT"), (": (MIT OR ISC) AND Zlib) x", "(MIT OR ISC) AND Zlib"), (": MIT OR", "MIT"), (": (MIT", ""), (": --", ""),
+])
+def test_an_expression_ends_before_other_text(line, expected):
+    assert licences.leading_expression(line) == expected
+
+
+def test_tags_in_comments_and_before_prose_count(spark):
+    texts = ["<!-- SPDX-License-Identifier: MIT -->", "SPDX-License-Identifier: MIT is the licence of this file"]
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [(r["labels"], r["score"]) for r in found.collect()] == [("id:mit,permissive", 1.0)] * 2
+
+
 def test_shards_are_even_and_keep_groups(docs, rows):
     shards = [r.asDict() for r in sharding.shard_documents(docs.filter("length(text) < 5000 or text is null"), 4).collect()]
     assert len(shards) == len(rows) - 1
