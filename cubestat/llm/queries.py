@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubestat.llm import chat, decontamination, language, licences, lines, mixing, near_duplicates, neighbours, sharding, warc
+from cubestat.llm import (chat, decontamination, language, licences, lines, mixing, near_duplicates, neighbours, periodic_runs, quality,
+                          sharding, warc)
 from cubestat.sources.tables import read_table
 
 
@@ -85,3 +86,29 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, from labels of all but the fifth of the
+    documents marked ``held_out``; from a score of 0.3 on a document counts as good."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = quality.fit_quality(docs, labels.filter(~quality.held_out()))
+    return quality.score_quality(docs, model).select(
+        "doc_id", quality.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def digest_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Describe the periodic runs of each document: their number, the one with the
+    greatest exponent (length over period; the first one, then the shortest period
+    among equals), and hashes of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    # Quotients of such small whole numbers are equal only where the fractions are.
+    ranked = F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r["length"].alias("length")))
+    lines_ = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    best = found.withColumn("best", F.array_max(ranked)).withColumn("lines", lines_)
+    start, period, length = -F.col("best.col2"), -F.col("best.col3"), F.col("best.length")
+    return best.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("lines", lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))

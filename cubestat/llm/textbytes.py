@@ -45,6 +45,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 #: A random number for each byte, equal for upper and lower case ASCII letters.
 _BYTE_VALUES = mix(LOWER.astype(np.uint64) + np.uint64(1))
+_EXACT_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_BLOCK_BYTES = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -91,7 +93,23 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of byte spans, with A-Z taken as a-z."""
-        return span_hashes(_BYTE_VALUES[self.data], starts, ends)
+        return self._hashes(_BYTE_VALUES, starts, ends)
+
+    def exact_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of byte spans, upper and lower case told apart."""
+        return self._hashes(_EXACT_BYTE_VALUES, starts, ends)
+
+    def _hashes(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Work through spans, sorted by their start, in short
+        blocks, so that a very long text needs little more memory than its words."""
+        out, first = np.empty(len(starts), dtype=np.uint64), 0
+        while first < len(starts):
+            begin = int(starts[first])
+            stop = max(first + 1, int(np.searchsorted(starts, begin + _BLOCK_BYTES)))
+            data = self.data[begin:int(ends[first:stop].max())]
+            out[first:stop] = span_hashes(values[data], starts[first:stop] - begin, ends[first:stop] - begin)
+            first = stop
+        return out
 
 
 @dataclass
