@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubestat.llm import (chat, decontamination, language, licences, lines, mixing, near_duplicates, neighbours, periodic_runs, quality,
+from cubestat.llm import (chat, decontamination, divergence, language, licences, lines, mixing, near_duplicates, neighbours, periodic_runs, quality,
                           sharding, warc)
 from cubestat.sources.tables import read_table
 
@@ -112,3 +112,8 @@ def digest_periodic_runs(docs: DataFrame) -> DataFrame:
         F.floor(1000 * length / period).alias("exponent_milli"),
         F.sha2(F.array_join(F.transform("lines", lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabulary of each source differs from others of its language."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
