@@ -103,17 +103,27 @@ def _term_counter(kept) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages, groups = (np.asarray(batch[c]).view(np.uint64) for c in ("language", "group"))
-            for texts in text_slices(batch["text"], 4 << 20):
+            found, docs, occurrences, new, rows, terms = [], [], [], [np.zeros(0, np.uint64)], [], []
+            for texts in text_slices(batch["text"]):
                 own = slice(texts.first_row, texts.first_row + len(texts))
                 words, row, salt = _frequent(texts, languages[own], kept, _WHOLE)
                 keys = mix(_prefixed(words, salt, _WHOLE).view(np.uint64) + groups[own][row])
-                _, first, at = np.unique(keys, return_index=True, return_inverse=True)
-                n = np.bincount(at, minlength=len(first))
-                n_docs = np.bincount(at[_first_of_each(keys, row)], minlength=len(first))
-                term = [texts.data[s:e].tobytes().lower().decode() for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-                rows = pa.array(row[first] + texts.first_row)
+                distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+                found.append(distinct)
+                occurrences.append(np.bincount(at, minlength=len(distinct)))
+                docs.append(np.bincount(at[_first_of_each(keys, row)], minlength=len(distinct)))
+                # A term is read once, where the batch first holds it.
+                unread = ~np.isin(distinct, np.concatenate(new))
+                new.append(distinct[unread])
+                first = first[unread]
+                rows.append(row[first] + texts.first_row)
+                terms += [texts.data[s:e].tobytes().lower().decode() for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+            if terms:
+                order = np.argsort(np.concatenate(new))
+                row = pa.array(np.concatenate(rows)[order])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["lang"].take(rows), batch["source"].take(rows), pa.array(term, pa.string()), pa.array(n_docs), pa.array(n)], schema=TERMS)
+                    [batch["lang"].take(row), batch["source"].take(row), pa.array(terms, pa.string()).take(pa.array(order)),
+                     pa.array(_summed(found, docs)[1]), pa.array(_summed(found, occurrences)[1])], schema=TERMS)
     return count
 
 
