@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml import Transformer
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -175,12 +176,16 @@ class FeatureExtractor(Transformer, HasInputCols, HasLabelCol, HasOutputCol,
                        DefaultParamsReadable, DefaultParamsWritable):
     """A pipeline stage that outputs exactly ``(label, features)``: the label
     column cast to double and the input columns packed as one vector in order,
-    so that any estimator can follow.  Saved and reloaded with the pipeline."""
+    so that any estimator can follow.  ``keepCols`` names columns that pass through
+    before these.  Saved and reloaded with the pipeline."""
+
+    keepCols = Param(Params._dummy(), "keepCols", "columns that pass through unchanged", TypeConverters.toListString)
 
     def __init__(self, inputCols: Sequence[str] | None = None, labelCol: str = "label",
-                 outputCol: str = "features"):
+                 outputCol: str = "features", keepCols: Sequence[str] = ()):
         super().__init__()
-        self._setDefault(labelCol="label", outputCol="features")
+        self._setDefault(labelCol="label", outputCol="features", keepCols=[])
+        self._set(keepCols=list(keepCols))
         kwargs = {"labelCol": labelCol, "outputCol": outputCol}
         if inputCols is not None:
             kwargs["inputCols"] = list(inputCols)
@@ -188,7 +193,7 @@ class FeatureExtractor(Transformer, HasInputCols, HasLabelCol, HasOutputCol,
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         feats = F.array(*[F.col(c).cast("double") for c in self.getInputCols()])
-        return dataset.select(F.col(self.getLabelCol()).cast("double").alias("label"),
+        return dataset.select(*self.getOrDefault(self.keepCols), F.col(self.getLabelCol()).cast("double").alias("label"),
                               array_to_vector(feats).alias(self.getOutputCol()))
 
 

@@ -62,3 +62,13 @@ def balanced_accuracy(df: DataFrame, predicted_positive: Column, positive: Colum
     rate = (F.try_divide(F.col("_tp").cast("double"), F.col("_p").cast("double"))
             + F.try_divide(F.col("_tn").cast("double"), F.col("_q").cast("double"))) / 2.0
     return agg.select("n", rate.alias("balanced_accuracy"))
+
+
+def hard_predictions(df: DataFrame, predicted_positive: Column, positive: Column) -> DataFrame:
+    """One row ``(n, accuracy, precision, recall)`` of yes-or-no predictions; a
+    measure is NULL where it is undefined (no rows, none predicted, none positive)."""
+    rows = df.select(predicted_positive.alias("_h"), positive.alias("_y"))
+    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_h") == F.col("_y")).alias("_right"),
+                      F.count_if(F.col("_h") & F.col("_y")).alias("_tp"), F.count_if("_h").alias("_p"), F.count_if("_y").alias("_t"))
+    return counts.select("n", *[F.try_divide(F.col(a).cast("double"), F.col(b).cast("double")).alias(name) for name, a, b in (
+        ("accuracy", "_right", "n"), ("precision", "_tp", "_p"), ("recall", "_tp", "_t"))])

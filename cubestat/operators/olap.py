@@ -29,12 +29,6 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "n_rows") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def group_sum(df: DataFrame, keys: Sequence[str], measure: str,
-              name: str = "total") -> DataFrame:
-    """Sum a measure per group; NULL when the group has no non-NULL value."""
-    return df.groupBy(*keys).agg(F.sum(measure).alias(name))
-
-
 def group_count_sum(df: DataFrame, keys: Sequence[str], measure: str,
                     count_name: str = "n_rows", sum_name: str = "total") -> DataFrame:
     """Count rows and sum a measure per group in one pass."""
@@ -69,6 +63,25 @@ def cube_measures(df: DataFrame, dims: Sequence[str], measure: str,
     )
 
 
+def refresh_cube(stored: DataFrame, late: DataFrame, dims: Sequence[str], suffix: str = "") -> DataFrame:
+    """Fold the cube of late facts into a stored one (both by :func:`cube_measures`
+    with ``suffix``): the cube of all facts, from cells alone.
+
+    Also tells whether a cell is ``changed`` by a late fact, its stored sum as
+    ``prior_sum``, and whether it ``is_new``.  Both cubes are grouped together, which
+    matches NULL members and needs one shuffle of cells."""
+    cells = stored.select(*late.columns, F.lit(False).alias("late")).unionByName(late.withColumn("late", F.lit(True)))
+    total = F.col(f"sum{suffix}")
+    return cells.groupBy(*dims, "grouping_id").agg(
+        F.sum(total).alias(f"sum{suffix}"),
+        F.sum(f"count{suffix}").alias(f"count{suffix}"),
+        F.max(f"max{suffix}").alias(f"max{suffix}"),
+        F.min(f"min{suffix}").alias(f"min{suffix}"),
+        F.max("late").alias("changed"),
+        F.max(F.when(~F.col("late"), total)).alias("prior_sum"),
+        F.min("late").alias("is_new"))
+
+
 def grouping_mask(dims: Sequence[str], rolled_up: Sequence[str]) -> int:
     """The ``grouping_id`` of the grouping that rolls up ``rolled_up``."""
     n = len(dims)

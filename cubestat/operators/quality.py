@@ -36,6 +36,19 @@ def _join_counts(df: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataF
     return df.join(counts, cond, "left").select(*df.columns, "_q_n")
 
 
+def count_key(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+    """``df`` with the number of rows that share a row's key; NULL where a key
+    column is NULL, since NULL equals no key."""
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return _join_counts(df, _key_counts(df.filter(present), keys), keys).withColumnRenamed("_q_n", out)
+
+
+def violations(rules: Mapping[str, Column]) -> Column:
+    """The names of all rules that a row breaks, in the order of ``rules``.  Each
+    condition is true for a broken rule; an unknown one counts as kept."""
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+
+
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys must be non-NULL and unique: ``null_key`` for a row with a NULL
     key column, else ``duplicate_key`` for every row of a repeated key."""

@@ -17,27 +17,11 @@ def _pred(predicate: Column | str) -> Column:
     return F.expr(predicate) if isinstance(predicate, str) else predicate
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Remove the named columns."""
-    return df.drop(*cols)
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns; new names may hold spaces (``"Total Spend"``)."""
     return df.withColumnsRenamed(dict(mapping))
 
 
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows for which the predicate (SQL text or Column) is true;
-    unknown counts as false, as in SQL ``WHERE``."""
-    return df.filter(_pred(predicate))
-
-
 def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows where every named column has a value."""
     return df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
@@ -90,11 +74,6 @@ def join_frequent(rows: DataFrame, keyed: DataFrame, key: str, frequency: str, h
     return rows.join(often, key).unionByName(rest)
 
 
-def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
-    """The first ``n`` rows in a stated order (a top-n, not a global sort)."""
-    return df.orderBy(*order_by).limit(n)
-
-
 def top_by_metric(df: DataFrame, metric: str, larger_is_better: bool = True, k: int = 1,
                   tiebreak: Sequence[str] = (), rank_col: str | None = None) -> DataFrame:
     """The ``k`` best rows by a metric, ties broken by ``tiebreak`` ascending;

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from cubestat.operators import features, metrics, models, sampling, stats
 from cubestat.operators.olap import group_count
 from cubestat.operators.ordering import with_row_key
-from cubestat.session import new_run_dir
+from cubestat.session import ensure_checkpoint_dir, new_run_dir
 from cubestat.sources.csv import csv_scan_headerless
-from cubestat.sources.tables import read_table
+from cubestat.sources.tables import cached_view, read_table
 
 # The 14 numeric measurements of an account, in file order.
 NUMERIC_COLS = ["numvmail", "tdmins", "tdcalls", "tdcharge", "temins", "tecalls", "techarge",
@@ -33,10 +33,9 @@ REQUIRED_COLS = ["len", "numvmail", "tdmins", "tdcalls", "temins", "tecalls", "t
 FEATURE_COLS = ["len", "iplan", "numvmail", "tdmins", "tdcalls", "temins", "tecalls", "tnmins",
                 "tncalls", "timins", "ticalls", "numcs"]
 ACCOUNT_COLS = ["file_set", "state", "len", "acode", "intlplan", "vplan", *NUMERIC_COLS, "label"]
-# Account files: headerless, columns in this order, NULL written as NULL_TEXT.
+# Account files: headerless, columns in this order.
 FILE_SCHEMA = "state string, len int, acode string, intlplan string, vplan string, " \
     + ", ".join(f"{c} double" for c in NUMERIC_COLS) + ", churn string"
-NULL_TEXT = "\\N"
 # Down-sampling of the majority class before fitting, and its seed.
 REBALANCE_FRACTIONS = {0.0: 0.17, 1.0: 1.0}
 REBALANCE_SEED = 36
@@ -57,10 +56,13 @@ def yes_no(raw: Column) -> Column:
     return F.when(t.isin("yes", "no"), t)
 
 
-def validated_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """All accounts with ``label``, normalised plan flags, a ``row_key`` and
-    ``reason`` (NULL when the row is valid)."""
-    raw = with_row_key(read_table(spark, folder, "churn_accounts"))
+def validated_accounts(spark: SparkSession, folder: str, keyed: bool = False) -> DataFrame:
+    """All accounts with ``label``, normalised plan flags, and ``reason`` (NULL when
+    the row is valid); ``keyed`` adds a ``row_key`` for samples and folds, which costs
+    a shuffle."""
+    raw = read_table(spark, folder, "churn_accounts")
+    key = ["row_key"] if keyed else []
+    raw = with_row_key(raw) if keyed else raw
     label = churn_label(F.col("churn"))
     reason = (F.when(label.isNull(), F.lit("bad_label"))
                .when(yes_no(F.col("intlplan")).isNull() | yes_no(F.col("vplan")).isNull(),
@@ -71,24 +73,23 @@ def validated_accounts(spark: SparkSession, folder: str) -> DataFrame:
         "file_set", "state", "len", "acode",
         F.coalesce(yes_no(F.col("intlplan")), F.col("intlplan")).alias("intlplan"),
         F.coalesce(yes_no(F.col("vplan")), F.col("vplan")).alias("vplan"),
-        *NUMERIC_COLS, label.alias("label"), "churn", "row_key", reason.alias("reason"))
+        *NUMERIC_COLS, label.alias("label"), "churn", *key, reason.alias("reason"))
 
 
-def accepted_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid accounts, both file sets, with a stable ``row_key``."""
-    return validated_accounts(spark, folder).filter(F.col("reason").isNull()) \
-        .select(*ACCOUNT_COLS, "row_key")
+def accepted_accounts(spark: SparkSession, folder: str, keyed: bool = False) -> DataFrame:
+    """Valid accounts of both file sets; with a stable ``row_key``, if ``keyed``."""
+    return validated_accounts(spark, folder, keyed).filter(F.col("reason").isNull()).drop("churn", "reason")
 
 
-def ingest_accounts(spark: SparkSession, folder: str, path: str) -> dict[str, DataFrame]:
+def ingest_accounts(spark: SparkSession, folder: str, path: str, keyed: bool = False) -> dict[str, DataFrame]:
     """Write valid training rows, valid test rows and refused rows as three
     tables in one pass: ``{path}/outcome=accepted/file_set=train``,
     ``.../file_set=test`` and ``{path}/outcome=quarantine``."""
-    checked = validated_accounts(spark, folder).withColumn(
+    checked = validated_accounts(spark, folder, keyed).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise("quarantine"))
     checked.write.mode("errorifexists").partitionBy("outcome", "file_set").parquet(path)
     stored = spark.read.schema(checked.schema).parquet(path)
-    accepted = stored.filter(F.col("outcome") == "accepted").select(*ACCOUNT_COLS, "row_key")
+    accepted = stored.filter(F.col("outcome") == "accepted").select(*ACCOUNT_COLS, *(["row_key"] if keyed else []))
     return {"train": accepted.filter(F.col("file_set") == "train"),
             "test": accepted.filter(F.col("file_set") == "test"),
             "quarantine": stored.filter(F.col("outcome") == "quarantine").drop("outcome")}
@@ -142,7 +143,7 @@ def churn_feature_extractor_roundtrip(spark: SparkSession, folder: str,
     fitted = Pipeline(stages=[stage]).fit(rows)
     model_path = f"{path or new_run_dir(spark, 'churn_feature_extractor')}/model"
     models.save_model(fitted, model_path)
-    return models.load_pipeline(model_path).transform(rows) \
+    return models.load_pipeline(spark, model_path).transform(rows) \
         .select("label", vector_to_array("features").alias("features"))
 
 
@@ -175,7 +176,7 @@ FROM churn_accounts WHERE state IS NOT NULL GROUP BY state
 def churn_rebalance(spark: SparkSession, folder: str) -> DataFrame:
     """Valid training accounts with the non-churners down-sampled (0.17) and
     all churners kept."""
-    train = accepted_accounts(spark, folder).filter(F.col("file_set") == "train")
+    train = accepted_accounts(spark, folder, keyed=True).filter(F.col("file_set") == "train")
     kept = sampling.rebalance_classes(train, "label", REBALANCE_FRACTIONS, REBALANCE_SEED,
                                       "row_key")
     return kept.select(*ACCOUNT_COLS)
@@ -278,11 +279,14 @@ def churn_feature_chisq_on_indexed(spark: SparkSession, folder: str) -> DataFram
 
 def profile_account_files(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
     """Profile every column of the training and test account files side by
-    side.  The typed training accounts stay registered as the view ``account``."""
-    train, test = (csv_scan_headerless(spark, path, FILE_SCHEMA, null_value=NULL_TEXT) for path in (train_path, test_path))
-    train.createOrReplaceTempView("account")
-    profiles = [stats.column_profile(accounts, accounts.columns).select(F.lit(name).alias("file_set"), "*")
-                for name, accounts in (("train", spark.table("account")), ("test", test))]
+    side.  The typed training accounts stay registered as the view ``account``; each
+    file is read once."""
+    ensure_checkpoint_dir(spark)
+    profiles = []
+    for name, view, path in (("train", "account", train_path), ("test", "test_account", test_path)):
+        with cached_view(csv_scan_headerless(spark, path, FILE_SCHEMA), view) as accounts:
+            profile = stats.column_profile(accounts, accounts.columns).select(F.lit(name).alias("file_set"), "*")
+            profiles.append(profile.checkpoint())
     return profiles[0].unionByName(profiles[1])
 
 
@@ -317,7 +321,7 @@ def fit_churn_tree(spark: SparkSession, folder: str, path: str | None = None) ->
     Returns the model, its depth and CV metric, and the stored predictions.
     """
     path = path or new_run_dir(spark, "churn_model")
-    tables = ingest_accounts(spark, folder, f"{path}/accounts")
+    tables = ingest_accounts(spark, folder, f"{path}/accounts", keyed=True)
     accepted = tables["train"].unionByName(tables["test"])
     indexer = StringIndexer(inputCol="intlplan", outputCol="iplan",
                             stringOrderType="frequencyDesc").fit(accepted)

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubestat.functions.keyed_random import keyed_uniform_sql
+from cubestat.functions.keyed_random import keyed_uniform, keyed_uniform_sql
 from cubestat.functions.scalars import split_words
-from cubestat.operators import features, models, sampling
+from cubestat.operators import features, metrics, models, sampling
 from cubestat.session import ensure_checkpoint_dir, new_run_dir
-from cubestat.sources.tables import read_table
+from cubestat.sources.tables import read_table, write_table
 
 # Keep-probabilities per label stratum; NULL labels (unscored documents) are a
 # stratum of their own.
@@ -146,6 +146,9 @@ SELECT id, text, label FROM r WHERE f IS NOT NULL AND pos <= ceil(f * n)
 # --- models -------------------------------------------------------------------
 
 WORD2VEC_SEED = 42
+# Labelled texts are split by their content.
+HOLDOUT_SEED = 11
+TRAIN_SHARE = 0.6
 
 
 def _words(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,5 +196,27 @@ def text_model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
     the unlabelled documents with the reloaded model."""
     fit = fit_text_classifier(spark, folder)
     later = spark.newSession()
-    reloaded = models.load_pipeline(fit["model_path"])
+    reloaded = models.load_pipeline(later, fit["model_path"])
     return models.batch_score(reloaded, unscored_documents(later, folder), ["id"])
+
+
+def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with text and a label, and ``u``, a number in [0, 1) that is the
+    same for all copies of a text."""
+    docs = doc_texts(spark, folder).filter(F.col("text").isNotNull() & F.col("label").isin(0.0, 1.0))
+    return docs.withColumn("u", keyed_uniform(HOLDOUT_SEED, "text"))
+
+
+def text_classifier_holdout(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """How well the text classifier does on documents it has not seen: fitted on
+    about 60% of the labelled texts, measured on the others, whose scores are written
+    to ``{path}/predictions``.  Copies of a text are never on both sides."""
+    path = path or new_run_dir(spark, "text_holdout")
+    docs = labelled_documents(spark, folder)
+    train, test = docs.filter(F.col("u") < TRAIN_SHARE), docs.filter(F.col("u") >= TRAIN_SHARE)
+    write_table(models.batch_score(models.text_classifier(train), test, ["id", "label"]), f"{path}/predictions")
+    scored, positive = spark.read.parquet(f"{path}/predictions"), F.col("label") == 1.0
+    return train.agg(F.count(F.lit(1)).alias("n_train")) \
+        .crossJoin(metrics.hard_predictions(scored, F.col("prediction") == 1.0, positive)) \
+        .crossJoin(metrics.area_under_roc(scored, "probability", positive)) \
+        .select("n_train", F.col("n").alias("n_test"), "accuracy", "precision", "recall", "auc")

@@ -1,5 +1,5 @@
-"""Loading card transactions: a clean table with a quarantine, and an
-incremental append by load day that resumes after a stop.
+"""Loading card transactions: a clean table with a quarantine, an incremental
+append by load day that resumes after a stop, and CSV files with a load report.
 
 A row is accepted when its date text parses (``dd-MMM-yyyy``) and it has an
 amount; refused rows keep their raw columns and get the first reason that
@@ -8,18 +8,15 @@ applies: ``missing_date``, ``bad_date``, ``missing_amount``.
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from cubestat.functions.dates import parse_dmy
 from cubestat.plans.spend import TXN_DATE_SQL, card_facts
 from cubestat.session import new_run_dir
-from cubestat.sources.tables import write_split
+from cubestat.sources.csv import TIMESTAMP_FORMAT, csv_records
+from cubestat.sources.tables import write_split, write_table
 
 CLEAN_COLS = ["cifid", "txn_date", "vendor", "amount", "loaded_at"]
 RAW_COLS = ["cifid", "tran_date", "vendor", "amount", "loaded_at"]
@@ -67,133 +64,37 @@ SELECT * FROM (
 
 
 # --- incremental append by load day ------------------------------------------------
-#
-# The target table is a set of attempt folders, ``{target}/attempt={id}``, each
-# holding the rows of one commit.  The commit log lists, per load day, the
-# attempt that committed it; readers read, for each day, its latest logged
-# attempt.  A run stopped after writing an attempt but before logging it
-# leaves an attempt nobody reads, and the restart writes a fresh one; a
-# compaction rewrites the visible rows into one attempt that supersedes the
-# others.  Nothing is deleted, lost or counted twice.
-
-TARGET_SCHEMA = T.StructType([
-    T.StructField("cifid", T.LongType()),
-    T.StructField("txn_date", T.DateType()),
-    T.StructField("vendor", T.StringType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("loaded_at", T.TimestampNTZType()),
-    T.StructField("load_day", T.DateType()),
-])
-LOG_SCHEMA = T.StructType([
-    T.StructField("load_day", T.DateType()),
-    T.StructField("commit_no", T.LongType()),
-    T.StructField("attempt", T.StringType()),
-])
-
-
-def committed_days(spark: SparkSession, log_path: str) -> DataFrame:
-    """The commit log: one row per load day already appended."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
 
+TARGET_SCHEMA = ("cifid long, txn_date date, vendor string, amount double, loaded_at timestamp_ntz, "
+                 "load_day date")
 
-def _chunks(days: Sequence[_dt.date], size: int) -> list[list[_dt.date]]:
-    return [list(days[i:i + size]) for i in range(0, len(days), size)]
+
+def read_load_days(spark: SparkSession, target: str) -> DataFrame:
+    """The target table as it stands; empty before the first append."""
+    try:
+        return spark.read.schema(TARGET_SCHEMA).parquet(target)
+    except AnalysisException:
+        return spark.createDataFrame([], TARGET_SCHEMA)
 
 
-def append_by_load_day(accepted: DataFrame, target: str, log_path: str, days_per_commit: int = 1,
-                       stop_after_commits: int | None = None) -> int:
-    """Append accepted rows to ``target`` one commit at a time in ascending
-    load-day order, recording each committed day in ``log_path``.
+def append_load_days(accepted: DataFrame, target: str, last_day: str | None = None) -> DataFrame:
+    """Append every load day of ``accepted`` up to ``last_day`` that ``target`` lacks,
+    and return the table.
 
-    Each commit writes its rows to a new attempt folder and only then logs
-    its days, so a run stopped anywhere and restarted takes up every day that is
-    not logged and never loses or doubles rows.  ``days_per_commit`` groups
-    consecutive days into one Spark job when catching up a long backlog;
-    ``stop_after_commits`` stops early (for bounded runs).  Returns the
-    number of commits made."""
+    A load day is a partition, and Spark moves the finished folder of each day into the
+    table at once.  So a day is there as a whole or not at all, the partitions are the
+    record of committed days, and a run after a stop takes up the days that are missing.
+    A daily run appends one day; catching up a history is one write for all its days."""
     spark = accepted.sparkSession
-    log = committed_days(spark, log_path)
-    last_no = log.agg(F.max("commit_no")).first()[0] or 0
-    rows = accepted.withColumn("load_day", F.to_date("loaded_at"))
-    pending = rows.join(F.broadcast(log.select("load_day").distinct()), "load_day", "left_anti")
-    # One value per calendar day: bounded by the calendar, not by the data.
-    days = [r[0] for r in pending.select("load_day").distinct().orderBy("load_day").collect()]
-    commits = 0
-    for group in _chunks(days, max(1, days_per_commit)):
-        if stop_after_commits is not None and commits >= stop_after_commits:
-            break
-        # A range on loaded_at reaches the Parquet scan, so a source stored in
-        # load order is read only where the commit's days lie.
-        start = _dt.datetime.combine(group[0], _dt.time())
-        end = _dt.datetime.combine(group[-1] + _dt.timedelta(days=1), _dt.time())
-        in_range = (F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz")) & \
-                   (F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
-        batch = pending.filter(in_range & F.col("load_day").isin(group)) \
-                       .select(*TARGET_SCHEMA.fieldNames())
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{target}/attempt={attempt}")
-        last_no += 1
-        # One file, so a commit is logged whole or not at all.
-        spark.createDataFrame([(d, last_no, attempt) for d in group], LOG_SCHEMA).coalesce(1) \
-             .write.mode("append").parquet(log_path)
-        commits += 1
-    return commits
-
-
-def _visible_attempts(spark: SparkSession, log_path: str) -> dict[str, tuple[list, bool]]:
-    """For each attempt that holds the latest commit of some load day: the
-    days it serves, and whether it serves every day it was logged for (a
-    later commit of a day supersedes earlier ones)."""
-    log = committed_days(spark, log_path)
-    latest = log.groupBy("load_day").agg(F.max_by("attempt", "commit_no").alias("attempt"))
-    # One row per load day and attempt: bounded by the calendar.
-    logged: dict[str, set] = {}
-    for r in log.select("attempt", "load_day").distinct().collect():
-        logged.setdefault(r["attempt"], set()).add(r["load_day"])
-    serving: dict[str, list] = {}
-    for r in latest.collect():
-        serving.setdefault(r["attempt"], []).append(r["load_day"])
-    return {a: (days, set(days) == logged[a]) for a, days in serving.items()}
-
-
-def read_target(spark: SparkSession, target: str, log_path: str) -> DataFrame:
-    """The appended rows: for each load day, the rows of its latest logged
-    attempt; unlogged and superseded attempts are never read.  Attempts that
-    serve all their days are read in one scan; only an attempt partly
-    superseded by a later commit is read with a filter on its days."""
-    visible = _visible_attempts(spark, log_path)
-    if not visible:
-        return spark.createDataFrame([], TARGET_SCHEMA)
-    reader = spark.read.schema(TARGET_SCHEMA)
-    whole = [f"{target}/attempt={a}" for a, (_, full) in sorted(visible.items()) if full]
-    parts = [reader.parquet(*whole)] if whole else []
-    parts += [reader.parquet(f"{target}/attempt={a}").filter(F.col("load_day").isin(days))
-              for a, (days, full) in sorted(visible.items()) if not full]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*TARGET_SCHEMA.fieldNames())
-
-
-def compact_target(spark: SparkSession, target: str, log_path: str) -> int:
-    """Rewrite every visible row into one new attempt and log it as the
-    latest commit of all its days, so readers open one folder instead of one
-    per commit.  Old attempts stay on disk, superseded.  Returns the number
-    of days compacted."""
-    visible = _visible_attempts(spark, log_path)
-    days = sorted(d for ds, _ in visible.values() for d in ds)
-    if not days:
-        return 0
-    rows = read_target(spark, target, log_path)
-    attempt = uuid.uuid4().hex
-    rows.write.mode("errorifexists").parquet(f"{target}/attempt={attempt}")
-    last_no = committed_days(spark, log_path).agg(F.max("commit_no")).first()[0] or 0
-    spark.createDataFrame([(d, last_no + 1, attempt) for d in days], LOG_SCHEMA).coalesce(1) \
-         .write.mode("append").parquet(log_path)
-    return len(days)
+    committed = read_load_days(spark, target).select("load_day").distinct()
+    pending = accepted.withColumn("load_day", F.to_date("loaded_at")).join(committed, "load_day", "left_anti")
+    if last_day is not None:
+        pending = pending.filter(F.col("load_day") <= F.lit(last_day).cast("date"))
+    # By load time, tasks get equally many rows: many small days, or a part of a large one.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pending.repartitionByRange(n_tasks, "loaded_at").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("load_day").parquet(target)
+    return read_load_days(spark, target)
 
 
 def accepted_card_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,18 +102,46 @@ def accepted_card_rows(spark: SparkSession, folder: str) -> DataFrame:
     return checked.filter(F.col("reason").isNull()).select(*CLEAN_COLS)
 
 
-def txn_incremental_append(spark: SparkSession, folder: str, path: str | None = None,
-                           days_per_commit: int = 92) -> DataFrame:
-    """Append accepted card rows by load day, resuming from the commit log,
-    and return the target table.  The catch-up over a whole history groups
-    ``days_per_commit`` days per commit; a daily run commits one day."""
+def txn_incremental_append(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Append the accepted card rows of every load day that the target table lacks,
+    and return the table."""
     path = path or new_run_dir(spark, "txn_incremental")
-    append_by_load_day(accepted_card_rows(spark, folder), f"{path}/target", f"{path}/commits",
-                       days_per_commit=days_per_commit)
-    return read_target(spark, f"{path}/target", f"{path}/commits")
+    return append_load_days(accepted_card_rows(spark, folder), f"{path}/target")
 
 
 TXN_INCREMENTAL_APPEND_SQL = f"""
 SELECT cifid, {TXN_DATE_SQL} AS txn_date, vendor, amount, loaded_at, CAST(loaded_at AS DATE) AS load_day
 FROM card_txns WHERE {TXN_DATE_SQL} IS NOT NULL AND amount IS NOT NULL
 """
+
+
+# --- CSV files with a load report ----------------------------------------------------
+
+def load_card_files(spark: SparkSession, files: str, path: str) -> DataFrame:
+    """Load CSV files with a header line from the folders ``load_month=...`` of
+    ``files`` and reconcile each month: its records (``n_records``), how many were
+    loaded, unreadable or incomplete, and the amount loaded.
+
+    A record is unreadable when it has too few or too many fields, or a date or number
+    that is neither blank nor readable; it goes to quarantine as it stands in the file.
+    It is incomplete without a date or an amount.  The tables are the parts
+    ``outcome=loaded``, ``outcome=unreadable`` and ``outcome=incomplete`` of ``path``,
+    written in one pass."""
+    texts = csv_records(spark, files, RAW_COLS)
+    numbers = {c: F.trim(c).try_cast(kind) for c, kind in (("cifid", "long"), ("amount", "double"))}
+    loaded_at = F.try_to_timestamp("loaded_at", F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+    typed = texts.select(
+        F.col("load_month").cast("date").alias("load_month"), numbers["cifid"].alias("cifid"), parse_dmy("tran_date").alias("txn_date"), "vendor",
+        numbers["amount"].alias("amount"), loaded_at.alias("loaded_at"), "record",
+        # Every transaction has a load time, the last field; without it fields are missing.
+        (F.col("surplus").isNotNull() | loaded_at.isNull() | numbers["cifid"].isNull()).alias("bad_record"),
+        *((F.coalesce(F.trim(c), F.lit("")) != "").alias(f"has_{c}") for c in ("tran_date", "amount")))
+    unreadable = F.col("bad_record") | F.col("has_tran_date") & F.col("txn_date").isNull() | F.col("has_amount") & F.col("amount").isNull()
+    outcome = F.when(unreadable, "unreadable").when(F.col("txn_date").isNull() | F.col("amount").isNull(), "incomplete").otherwise("loaded")
+    tagged = typed.withColumn("outcome", outcome).select(
+        "load_month", *CLEAN_COLS, F.when(F.col("outcome") == "unreadable", F.col("record")).alias("record"), "outcome")
+    write_table(tagged, path, partition_by=["outcome"])
+    is_ = {name: F.col("outcome") == name for name in ("loaded", "unreadable", "incomplete")}
+    return spark.read.schema(tagged.schema).parquet(path).groupBy("load_month").agg(
+        F.count(F.lit(1)).alias("n_records"), *(F.count_if(is_[name]).alias(f"n_{name}") for name in is_),
+        F.sum(F.when(is_["loaded"], F.col("amount"))).alias("loaded_amount"))

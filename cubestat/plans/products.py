@@ -1,5 +1,5 @@
-"""Product sale facts (``product_facts``): count cubes, batch comparison and
-a fixed price formula's error.
+"""Product sale facts (``product_facts``): count cubes, batch comparison, a
+fixed price formula's error, and price models.
 
 Rows come from two files, told apart by ``batch_no``.  Product, price and the
 coded name and city may be NULL, as in a CSV read; a NULL is a cube member of
@@ -8,11 +8,13 @@ its own, told apart from a rolled-up dimension by ``grouping_id``.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubestat.operators import models, olap
+from cubestat.operators.features import FeatureExtractor
 from cubestat.operators.metrics import regression_rmse
 from cubestat.session import new_run_dir
 from cubestat.operators.ordering import with_row_key
@@ -207,3 +209,37 @@ def price_regression_coefficients(spark: SparkSession, folder: str,
     """Intercept and named coefficients of the best price regression, refitted
     on all rows, as stored by the tuning job."""
     return _price_fit(spark, folder, fit_path)["coefficients"]
+
+
+# --- price prediction in a later job ---------------------------------------------
+
+def _model_rows(facts: DataFrame) -> DataFrame:
+    """Facts with the stored row in ``row``, and without NULLs in the model's columns."""
+    return facts.select(F.struct(*PRODUCT_COLS).alias("row"), *[F.coalesce(c, F.lit(0)).alias(c) for c in PRODUCT_COLS])
+
+
+def fit_price_model(facts: DataFrame, path: str) -> PipelineModel:
+    """Fit prices on product, name and city codes of complete ``facts`` and save the
+    model with its feature stage at ``path``."""
+    stages = [FeatureExtractor(inputCols=PRICE_FEATURES, labelCol="price", keepCols=["row"]),
+              models.elastic_net().setRegParam(0.3).setElasticNetParam(0.3).setMaxIter(100)]
+    model = Pipeline(stages=stages).fit(_model_rows(facts.dropna(subset=PRODUCT_COLS)))
+    models.save_model(model, path)
+    return model
+
+
+def predict_prices(model: PipelineModel, facts: DataFrame) -> DataFrame:
+    """Every row of ``facts`` as stored, with its ``predicted_price``: NULL where a
+    code is missing.  The price itself has no influence."""
+    complete = F.col("row.product").isNotNull() & F.col("row.name").isNotNull() & F.col("row.city").isNotNull()
+    return model.transform(_model_rows(facts)).select(
+        "row.product", "row.name", "row.city", "row.price", F.when(complete, F.col("prediction")).alias("predicted_price"))
+
+
+def product_price_prediction(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Fit a price model on the first batch and save it; then, as a later job does,
+    load it in a session of its own and predict the prices of the second batch."""
+    path = path or new_run_dir(spark, "price_model")
+    fit_price_model(product_facts(spark, folder).filter("batch_no = 1"), f"{path}/model")
+    later = spark.newSession()
+    return predict_prices(models.load_pipeline(later, f"{path}/model"), product_facts(later, folder).filter("batch_no = 2"))

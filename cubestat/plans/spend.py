@@ -91,6 +91,37 @@ FROM f GROUP BY CUBE (cifid, txn_date, vendor)
 """
 
 
+def refresh_spend_cube(stored: DataFrame, late: DataFrame, path: str) -> DataFrame:
+    """Fold late card facts into a stored spend cube and store the result at
+    ``path``, for :func:`read_spend_cube`; early facts are not read again.  Returns the
+    cells that hold a late fact, with their stored sum and whether they are new.
+
+    The refresh's own columns are stored beside the cube's, so one write serves both."""
+    cube = olap.cube_measures(late.select(*SPEND_DIMS, "amount"), SPEND_DIMS, "amount", suffix="_amount")
+    refreshed = store_cube(olap.refresh_cube(stored, cube, SPEND_DIMS, suffix="_amount"), path, cluster_by=["cifid"])
+    return refreshed.filter("changed").select(
+        *SPEND_DIMS, "grouping_id", "sum_amount", "count_amount", "max_amount", "min_amount", "prior_sum", "is_new")
+
+
+def spend_cube_refresh(spark: SparkSession, folder: str, cut: str = "2022-01-01 00:00:00",
+                       path: str | None = None) -> DataFrame:
+    """Store the cube of the rows loaded before ``cut`` as version 1, and fold the
+    later ones in as version 2; returns every cell that changed."""
+    path = path or new_run_dir(spark, "spend_cube")
+    facts, late = card_facts(spark, folder), F.col("loaded_at") >= F.lit(cut).cast("timestamp_ntz")
+    stored = build_spend_cube(facts.filter(~late), f"{path}/version=1")
+    return refresh_spend_cube(stored, facts.filter(late), f"{path}/version=2")
+
+
+SPEND_CUBE_REFRESH_SQL = f"""
+WITH f AS (SELECT cifid, {TXN_DATE_SQL} AS txn_date, vendor, amount, loaded_at >= '2022-01-01' AS late FROM card_txns)
+SELECT cifid, txn_date, vendor, CAST(grouping_id(cifid, txn_date, vendor) AS INTEGER) AS grouping_id,
+       sum(amount) AS sum_amount, count(amount) AS count_amount, max(amount) AS max_amount, min(amount) AS min_amount,
+       sum(amount) FILTER (NOT late) AS prior_sum, bool_and(late) AS is_new
+FROM f GROUP BY CUBE (cifid, txn_date, vendor) HAVING bool_or(late)
+"""
+
+
 def customer_vendor_spend_slice(spark: SparkSession, folder: str, cifid: int = 100,
                                 cube_path: str | None = None) -> DataFrame:
     """One customer's spend at each vendor over all dates, read from a stored
@@ -153,6 +184,24 @@ FROM card_txns GROUP BY ALL
 """
 
 
+def txn_resend_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card transaction once, however often and however late it was sent again:
+    rows with equal customer, date, vendor and amount are one transaction.
+
+    One aggregation, so a transaction sent very often is one row a task before the
+    shuffle, and no order of arrival or gap between sendings matters."""
+    facts = card_facts(spark, folder).filter(F.col("txn_date").isNotNull() & F.col("amount").isNotNull())
+    return facts.groupBy(*SPEND_DIMS, "amount").agg(
+        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"), F.count(F.lit(1)).alias("n_sent"))
+
+
+TXN_RESEND_DEDUPE_SQL = f"""
+SELECT cifid, {TXN_DATE_SQL} AS txn_date, vendor, amount, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at, count(*) AS n_sent
+FROM card_txns WHERE {TXN_DATE_SQL} IS NOT NULL AND amount IS NOT NULL GROUP BY ALL
+"""
+
+
 # --- pivots and totals ----------------------------------------------------------
 
 def vendor_year_pivot(spark: SparkSession, folder: str, years=SPEND_YEARS) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from cubestat.functions.scalars import explode_chars, fill_nulls, split_decimal
 from cubestat.operators import quality
+from cubestat.operators.hierarchy import reachable
 from cubestat.operators.relational import find_duplicates
 from cubestat.operators.updates import equi_join
 from cubestat.session import new_run_dir
-from cubestat.sources.tables import read_table, write_split
+from cubestat.sources.tables import read_table, write_split, write_table
 
 TEST_COLS = ["student_name", "test_id", "test_name", "test_code", "test_score"]
 # Test names a row may hold.
@@ -92,6 +93,33 @@ FROM emp
 """
 
 
+def org_chart(emp: DataFrame) -> DataFrame:
+    """``level`` below the top and people directly (``n_direct``) and altogether
+    (``n_below``) under each employee id of ``emp`` (``empid``, ``managerid``).
+
+    Ids are compared without outer blanks.  An id with a row that names no manager is
+    at level 0; others take the fewest steps to such an id, NULL when no chain of
+    managers ends at one.  Managers who are nobody's employee id lead nowhere."""
+    rows = emp.select(F.trim("empid").alias("empid"), F.nullif(F.trim("managerid"), F.lit("")).alias("manager")).distinct()
+    ids = rows.groupBy("empid").agg(F.max(F.col("manager").isNull()).alias("top"))
+    known = rows.select(F.col("empid").alias("node"), F.col("manager").alias("above")) \
+        .join(ids.select(F.col("empid").alias("above")), "above", "left_semi")
+    chains = reachable(known)
+    below = chains.groupBy(F.col("above").alias("empid")).agg(
+        F.count_if(F.col("steps") == 1).alias("n_direct"), F.count(F.lit(1)).alias("n_below"))
+    tops = ids.filter("top").select(F.col("empid").alias("above"))
+    lowest = chains.join(tops, "above").groupBy(F.col("node").alias("empid")).agg(F.min("steps").alias("to_top"))
+    none = F.lit(0).cast("long")
+    return ids.join(below, "empid", "left").join(lowest, "empid", "left").select(
+        "empid", F.when(F.col("top"), 0).otherwise(F.col("to_top")).alias("level"),
+        F.coalesce("n_direct", none).alias("n_direct"), F.coalesce("n_below", none).alias("n_below"))
+
+
+def emp_org_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Every employee id's level below the top and the people under it."""
+    return org_chart(read_table(spark, folder, "emp"))
+
+
 # --- test scores --------------------------------------------------------------
 
 def test_scores_primary_key_check(spark: SparkSession, folder: str,
@@ -148,9 +176,9 @@ def test_scores_conform_types(spark: SparkSession, folder: str) -> DataFrame:
     scores = read_table(spark, folder, "test_scores")
     conformed = quality.conform_types(
         scores, numbers={"test_score": ("score", 5, 0)},
-        lengths={"student_name": 20, "test_code": 16})
+        lengths={"student_name": 20, "test_name": 20, "test_code": 16})
     return conformed.select(*TEST_COLS, "score", "score_bad",
-                            F.col("student_name_too_long").alias("name_too_long"),
+                            (F.col("student_name_too_long") | F.col("test_name_too_long")).alias("name_too_long"),
                             F.col("test_code_too_long").alias("code_too_long"))
 
 
@@ -159,12 +187,48 @@ SELECT s.*,
        CASE WHEN regexp_full_match(trim(test_score), '[+-]?[0-9]{1,5}')
             THEN CAST(trim(test_score) AS DECIMAL(5,0)) END AS score,
        test_score IS NOT NULL AND score IS NULL AS score_bad,
-       coalesce(length(student_name) > 20, false) AS name_too_long,
+       coalesce(length(student_name) > 20, false) OR coalesce(length(test_name) > 20, false) AS name_too_long,
        coalesce(length(test_code) > 16, false) AS code_too_long
 FROM test_scores s
 """
 
 
+def test_scores_load(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Load test scores into their declared table and quarantine the rows that
+    break a rule.  All rules are checked together, so a row shows every violation;
+    ``{path}/loaded`` holds the declared columns alone, with the score as a number.
+    Returns all rows with their violations."""
+    scores = read_table(spark, folder, "test_scores")
+    conformed = quality.conform_types(
+        quality.count_key(scores, ["test_id"], "n_same_id"), numbers={"test_score": ("score", 5, 0)},
+        lengths={"student_name": 20, "test_name": 20, "test_code": 16})
+    checked = conformed.select(*TEST_COLS, "score", quality.violations({
+        "null_key": F.col("test_id").isNull(),
+        "duplicate_key": F.col("n_same_id") > 1,
+        "bad_test_name": ~F.col("test_name").isin(ALLOWED_TEST_NAMES),
+        "too_long": F.col("student_name_too_long") | F.col("test_name_too_long") | F.col("test_code_too_long"),
+        "bad_score": F.col("score_bad"),
+    }).alias("violations"))
+    path = path or new_run_dir(spark, "test_scores")
+    loadable, refused = write_split(checked, f"{path}/checked", F.size("violations") == 0, names=("loadable", "quarantine"))
+    write_table(loadable.select(*TEST_COLS[:-1], F.col("score").alias("test_score")), f"{path}/loaded")
+    return loadable.unionByName(refused)
+
+
+TEST_SCORES_LOAD_SQL = """
+SELECT s.*,
+       CASE WHEN regexp_full_match(trim(test_score), '[+-]?[0-9]{1,5}')
+            THEN CAST(trim(test_score) AS DECIMAL(5,0)) END AS score,
+       list_filter([CASE WHEN test_id IS NULL THEN 'null_key' END,
+                    CASE WHEN test_id IS NOT NULL AND count(*) OVER (PARTITION BY test_id) > 1 THEN 'duplicate_key' END,
+                    CASE WHEN test_name NOT IN ('java', 'c', 'c++', 'sql') THEN 'bad_test_name' END,
+                    CASE WHEN length(student_name) > 20 OR length(test_name) > 20 OR length(test_code) > 16 THEN 'too_long' END,
+                    CASE WHEN test_score IS NOT NULL AND score IS NULL THEN 'bad_score' END],
+                   lambda v: v IS NOT NULL) AS violations
+FROM test_scores s
+"""
+
+
 def test_scores_assign_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Surrogate keys from 101 in the order test code, student, id, name,
     score."""

@@ -7,6 +7,8 @@ filters into the Parquet scan, so callers select and filter freely.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,14 +63,16 @@ def store_cube(cube: DataFrame, path: str, cluster_by: list[str] | None = None)
         .select(*cube.columns)
 
 
-def cached_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a temporary view and cache it for repeated scans.
-
-    Callers release it with ``spark.catalog.uncacheTable(name)``.
-    """
+@contextmanager
+def cached_view(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Register ``df`` as a temporary view that is computed once for all scans
+    within the ``with`` block.  Afterwards the view stays, without its cache."""
     df.createOrReplaceTempView(name)
     df.sparkSession.catalog.cacheTable(name)
-    return df.sparkSession.table(name)
+    try:
+        yield df.sparkSession.table(name)
+    finally:
+        df.sparkSession.catalog.uncacheTable(name)
 
 
 def table_append(df: DataFrame, path: str) -> DataFrame:

@@ -85,46 +85,12 @@ def run_spend_totals(spark: SparkSession, landing: str, checkpoint: str, sink: s
         raise query.exception()
 
 
-def _latest(updates: DataFrame) -> DataFrame:
-    latest = updates.groupBy("cifid", "vendor").agg(
-        F.max_by(F.struct("total_amount", "n_rows", "last_loaded_at", "batch_id"), "batch_id")
-        .alias("_t"))
-    return latest.select("cifid", "vendor", "_t.total_amount", "_t.n_rows",
-                         "_t.last_loaded_at", "_t.batch_id")
-
-
-SNAPSHOT_SCHEMA = T.StructType([f for f in TOTALS_SCHEMA.fields if f.name != "attempt"])
-
-
-def latest_totals(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
-    """Current totals: for each key, the row of the latest batch that
-    updated it.  With a ``snapshot`` from :func:`compact_totals`, only the
-    batches after it are read, so the cost does not grow with the stream's
-    age."""
+def latest_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """Current totals: for each key, the row of the latest batch that updated it."""
     try:
-        updates = spark.read.schema(TOTALS_SCHEMA).parquet(sink).drop("attempt")
+        updates = spark.read.schema(TOTALS_SCHEMA).parquet(sink)
     except AnalysisException:
         # No batch has been written yet.
-        updates = spark.createDataFrame([], TOTALS_SCHEMA).drop("attempt")
-    if snapshot is not None:
-        base = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot)
-        upto = base.agg(F.max("batch_id")).first()[0]
-        if upto is not None:
-            updates = updates.filter(F.col("batch_id") > F.lit(upto)).unionByName(base)
-    return _latest(updates).drop("batch_id")
-
-
-def compact_totals(spark: SparkSession, sink: str, snapshot: str,
-                   previous: str | None = None) -> DataFrame:
-    """Write the current totals (with the batch each row came from) to a new
-    ``snapshot`` path, starting from an earlier snapshot when given.  Batch
-    folders are left in place; readers pass the snapshot to
-    :func:`latest_totals` and skip them."""
-    updates = spark.read.schema(TOTALS_SCHEMA).parquet(sink).drop("attempt")
-    if previous is not None:
-        base = spark.read.schema(SNAPSHOT_SCHEMA).parquet(previous)
-        upto = base.agg(F.max("batch_id")).first()[0]
-        if upto is not None:
-            updates = updates.filter(F.col("batch_id") > F.lit(upto)).unionByName(base)
-    _latest(updates).write.mode("errorifexists").parquet(snapshot)
-    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot)
+        updates = spark.createDataFrame([], TOTALS_SCHEMA)
+    totals = F.struct("total_amount", "n_rows", "last_loaded_at")
+    return updates.groupBy("cifid", "vendor").agg(F.max_by(totals, "batch_id").alias("t")).select("cifid", "vendor", "t.*")

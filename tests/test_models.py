@@ -4,11 +4,13 @@ document-vector law."""
 from __future__ import annotations
 
 import math
+import statistics
+import tempfile
 
 from pyspark.sql import functions as F
 
 from cubestat.operators import models
-from cubestat.plans import documents
+from cubestat.plans import documents, products
 
 
 def test_text_classifier_quality_and_reload(spark, sf01):
@@ -21,7 +23,7 @@ def test_text_classifier_quality_and_reload(spark, sf01):
     first = {r["id"]: r for r in models.batch_score(
         fit["model"], documents.unscored_documents(spark, sf01), ["id"]).collect()}
     again = {r["id"]: r for r in models.batch_score(
-        models.load_pipeline(fit["model_path"]), documents.unscored_documents(spark, sf01),
+        models.load_pipeline(spark.newSession(), fit["model_path"]), documents.unscored_documents(spark, sf01),
         ["id"]).collect()}
     assert first.keys() == again.keys() and first
     for k, r in first.items():
@@ -105,3 +107,31 @@ def test_word_vectors_on_three_sentences(spark):
     assert found == {r["word"]: r["vector"] for r in features.word_vectors(words.repartition(3), "words").collect()}
     docs = features.document_vectors(words, "text", "words", vectors).collect()
     assert len(docs) == 3 and all(len(r["vector"]) == 3 for r in docs)
+
+
+def test_classifier_holds_up_on_unseen_documents(spark, sf01):
+    path = tempfile.mkdtemp(prefix="holdout-") + "/run"
+    row = documents.text_classifier_holdout(spark, sf01, path).first()
+    known = documents.labelled_documents(spark, sf01)
+    assert row["n_train"] + row["n_test"] == known.count() and row["n_train"] >= 250
+    assert row["auc"] >= 0.80 and min(row["accuracy"], row["precision"], row["recall"]) > 0.6
+    scored = spark.read.parquet(f"{path}/predictions")
+    assert scored.count() == row["n_test"]
+    learned = known.filter(F.col("u") < documents.TRAIN_SHARE).select("text")
+    assert known.join(scored.select("id"), "id").join(learned, "text").isEmpty()
+
+
+def test_saved_price_model_predicts_every_row(spark, sf01):
+    facts = products.product_facts(spark, sf01)
+    path = tempfile.mkdtemp(prefix="prices-") + "/model"
+    model = products.fit_price_model(facts.filter("batch_no = 1"), path)
+    rows = facts.filter("batch_no = 2")
+    first = products.predict_prices(model, rows).collect()
+    again = products.predict_prices(models.load_pipeline(spark.newSession(), path), rows).collect()
+    assert sorted(map(repr, first)) == sorted(map(repr, again)) and len(first) == rows.count()
+    assert all((r["predicted_price"] is None) == (None in (r["product"], r["name"], r["city"])) for r in first)
+    errors = [abs(r["predicted_price"] - r["price"]) for r in first if r["predicted_price"] is not None and r["price"] is not None]
+    assert statistics.median(errors) <= 22
+    # The price has no influence, even where it is missing.
+    other = products.predict_prices(model, rows.withColumn("price", F.lit(None).cast("int"))).collect()
+    assert sorted(repr(r["predicted_price"]) for r in other) == sorted(repr(r["predicted_price"]) for r in first)

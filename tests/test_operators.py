@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cubestat.functions.dates import format_dmy_long, parse_date, parse_dmy
 from cubestat.functions.scalars import explode_chars, linear_convert, split_decimal
+from cubestat.operators.hierarchy import reachable
 from cubestat.operators import (features, metrics, olap, ordering, quality, relational, sampling,
                                 stats, updates)
 from cubestat.sources import csv, tables
@@ -364,15 +365,15 @@ def test_hashing_tf_vector_parts(spark):
     assert parts["type"] == 1 and list(parts["values"]) == [0.0, 2.0]
 
 
-def test_csv_round_trip(spark, sf001):
-    txns = spark.read.parquet(f"{sf001}/card_txns.parquet")
-    folder = tempfile.mkdtemp(prefix="csv-") + "/t"
-    csv.csv_write(txns, folder, null_value="\\N")
-    back = csv.csv_scan(spark, folder, txns.schema, null_value="\\N")
-    assert sorted(map(repr, back.collect())) == sorted(map(repr, txns.collect()))
-    nohead = tempfile.mkdtemp(prefix="csv-") + "/t"
-    csv.csv_write(txns, nohead, header=False)
-    assert csv.csv_scan_headerless(spark, nohead, txns.schema).count() == txns.count()
+def test_csv_round_trip(spark, odd):
+    # Made up for the test: texts that a CSV file could take for something else.
+    texts = ["", None, " ", "\\N", "NULL", "x,y", 'q"uote', '"', '""', "back\\slash", '\\"', "line\nbreak", "cr\rx", "crlf\r\ny", " lead ", "#c", "é"]
+    rows = spark.createDataFrame([(i, t, 1.5 if i % 2 else None, t) for i, t in enumerate(texts)], "i long, a string, n double, b string")
+    for table in (rows, spark.read.parquet(f"{odd}/card_txns.parquet")):
+        for header, scan in ((True, csv.csv_scan), (False, csv.csv_scan_headerless)):
+            folder = tempfile.mkdtemp(prefix="csv-") + "/t"
+            csv.csv_write(table, folder, header=header)
+            assert sorted(map(repr, scan(spark, folder, table.schema).collect())) == sorted(map(repr, table.collect()))
 
 
 def test_csv_dates(spark):
@@ -385,6 +386,25 @@ def test_csv_dates(spark):
     assert got == [dt.date(2020, 3, 5), None]
 
 
+def test_paths_match_a_search_from_every_node(spark):
+    # A chain, a loop with a tail, a node with two ways up, a loop of one, repeats and NULLs.
+    edges = [(i, i + 1) for i in range(40)] + [(50, 51), (51, 52), (52, 50), (53, 50), (60, 61), (60, 62), (61, 63), (62, 64), (64, 63),
+                                              (70, 70), (60, 61), (None, 1), (1, None)]
+    above = {}
+    for node, up in edges:
+        above.setdefault(node, set()).add(up)
+    expected = set()
+    for node in above.keys() - {None}:
+        reached, level, steps = {node}, {node}, 0
+        while level:
+            steps += 1
+            level = {u for n in level for u in above.get(n, ()) if u is not None} - reached
+            reached |= level
+            expected |= {(node, u, steps) for u in level}
+    found = reachable(spark.createDataFrame(edges, "node long, above long")).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
 # --- sources and views -----------------------------------------------------------
 
 def test_libsvm_scan(spark):
@@ -402,9 +422,9 @@ def test_views_and_appends(spark):
     view = relational.derived_view(df, "temps_f", ["id", "temp_c * 9 / 5 + 32 AS temp_f"],
                                    where="temp_c IS NOT NULL")
     assert spark.sql("SELECT temp_f FROM temps_f").first()[0] == 80.6 and view.count() == 1
-    cached = tables.cached_view(df, "temps_cached")
-    assert spark.catalog.isCached("temps_cached") and cached.count() == 2
-    spark.catalog.uncacheTable("temps_cached")
+    with tables.cached_view(df, "temps_cached") as cached:
+        assert spark.catalog.isCached("temps_cached") and cached.count() == 2
+    assert not spark.catalog.isCached("temps_cached") and spark.table("temps_cached").count() == 2
     path = tempfile.mkdtemp(prefix="append-") + "/t"
     tables.table_append(df, path)
     assert tables.table_append(df, path).count() == 4

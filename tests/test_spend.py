@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tests.oracle import assert_same, duck_rows
 CASES = [
     (spend.spend_cube_build, spend.SPEND_CUBE_SQL),
     (spend.customer_vendor_spend_slice, spend.CUSTOMER_VENDOR_SPEND_SQL),
+    (spend.spend_cube_refresh, spend.SPEND_CUBE_REFRESH_SQL),
+    (spend.txn_resend_dedupe, spend.TXN_RESEND_DEDUPE_SQL),
     (spend.spend_cube_members, spend.SPEND_CUBE_MEMBERS_SQL),
     (spend.customer_date_spend_slice, spend.CUSTOMER_DATE_SPEND_SQL),
     (spend.customer_date_vendor_spend, spend.CUSTOMER_DATE_VENDOR_SPEND_SQL),
@@ -87,3 +91,10 @@ def test_cube_aggregates_partially_before_the_shuffle(spark, sf001):
 def test_latest_rows_is_a_top_n_not_a_sort(spark, sf001):
     plan = _plan(spend.txn_latest_rows(spark, sf001))
     assert "TakeOrderedAndProject" in plan and "Sort " not in plan
+
+
+def test_refreshed_cube_equals_a_full_build(spark, odd):
+    path = tempfile.mkdtemp(prefix="cube-") + "/t"
+    changed = spend.spend_cube_refresh(spark, odd, path=path)
+    assert_same(spend.read_spend_cube(spark, f"{path}/version=2"), odd, spend.SPEND_CUBE_SQL)
+    assert 0 < changed.filter("is_new").count() < changed.count() < spend.read_spend_cube(spark, f"{path}/version=2").count()

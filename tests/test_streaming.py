@@ -1,5 +1,5 @@
 """The running-spend stream on files landed by the test: restart without
-double counting, and compaction snapshots that give the same totals."""
+double counting."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ GROUP BY cifid, vendor
 """
 
 
-def test_restart_and_compaction(spark, sf001):
+def test_restart(spark, sf001):
     run = tempfile.mkdtemp(prefix="stream-")
     landing, ckpt, sink = f"{run}/landing", f"{run}/ckpt", f"{run}/sink"
     txns = spark.read.parquet(f"{sf001}/card_txns.parquet")
@@ -30,15 +30,9 @@ def test_restart_and_compaction(spark, sf001):
     for y in years[:half]:
         txns.filter(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(landing)
     spend_totals.run_spend_totals(spark, landing, ckpt, sink)
-    snap1 = f"{run}/snap1"
-    spend_totals.compact_totals(spark, sink, snap1)
     # A restart with nothing new changes nothing.
     spend_totals.run_spend_totals(spark, landing, ckpt, sink)
     for y in years[half:]:
         txns.filter(F.year("loaded_at") == y).coalesce(1).write.mode("append").parquet(landing)
     spend_totals.run_spend_totals(spark, landing, ckpt, sink)
     assert_same(spend_totals.latest_totals(spark, sink), sf001, TOTALS_SQL)
-    assert_same(spend_totals.latest_totals(spark, sink, snapshot=snap1), sf001, TOTALS_SQL)
-    snap2 = f"{run}/snap2"
-    spend_totals.compact_totals(spark, sink, snap2, previous=snap1)
-    assert_same(spend_totals.latest_totals(spark, sink, snapshot=snap2), sf001, TOTALS_SQL)
