@@ -5,11 +5,13 @@ cut into blocks of equal length; a stream shorter than its target starts over.
 Slot ``i`` of the mix belongs to the source in whose share of the unit interval
 the golden-ratio point ``i * phi mod 1`` falls, so every stretch of the mix,
 short or long, holds the sources close to their weights.  The n-th slot of a
-source takes its n-th block.
+source takes its n-th block; what no slot takes is not in the mix.  Slots go on until
+every source has reached its target, and a source that has leaves its slots empty.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -27,6 +29,8 @@ BLOCK_WORDS = 256
 MOST_PASSES = 3
 #: Weights given to the sources in turn, ordered by name.
 WEIGHTS = (1, 2, 3)
+#: Least width of a source in the schedule, in blocks, so that the smallest do not prolong it.
+_LEAST_BLOCKS = 64
 _GOLDEN = 0.6180339887498949
 _SLOTS_PER_CHUNK = 1 << 16
 
@@ -88,6 +92,17 @@ def schedule(spark, shares: Sequence[float], n_slots: int) -> DataFrame:
         .select("slot", "source_no", (F.col("before") + F.col("place")).alias("block"))
 
 
+def plan_slots(shares: Sequence[float], block_words: int) -> tuple[list[float], int]:
+    """The width of each source in the schedule, and how many slots fill all targets.
+
+    Among n golden-ratio points, those in an interval differ from its share of n by less
+    than 2 ln n + 4, so each source waits for that many slots more than it needs."""
+    widths = [max(share, _LEAST_BLOCKS * block_words) if share else 0.0 for share in shares]
+    total = sum(widths)
+    spare = 2 * math.log(total / block_words + 2) + 4
+    return widths, max((math.ceil((share / block_words + 1 + spare) * total / width) for share, width in zip(shares, widths) if share), default=0)
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: int = MOST_PASSES,
                 block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
     """The mix of ``docs`` (``doc_id``, ``source``, ``text``), a row for each
@@ -99,9 +114,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes
 
     Words are separated by ASCII white space; a null text has none.  Sources,
     ordered by code point with the null source last, take ``weights`` in turn
-    and share the total number of words (see ``targets``).  A block that no slot
-    reaches, since points fall slightly unevenly, has a null slot and follows
-    after the last one.  The table of sources, one row each, is held by the
+    and share the total number of words (see ``targets``).  The table of sources, one row each, is held by the
     driver.  Equal input gives an equal mix, however it is partitioned."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -126,23 +139,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes
     blocks = F.when(F.col("start") < F.col("end"), F.sequence(
         F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)))
     pieces = taken.select("*", F.explode_outer(blocks).alias("block"))
-    slots = schedule(spark, shares, -(-sum(n for _, n in totals) // block_words)) if sum(shares) else \
-        spark.createDataFrame([], "slot long, source_no int, block long")
+    widths, n_slots = plan_slots(shares, block_words)
+    slots = schedule(spark, widths, n_slots) if n_slots else spark.createDataFrame([], "slot long, source_no int, block long")
     first = F.greatest("start", F.col("block") * block_words) - F.col("start")
     last = F.least("end", (F.col("block") + 1) * block_words) - F.col("start")
-    return pieces.join(slots.hint("merge"), ["source_no", "block"], "left").select(
+    is_taken = F.col("slot").isNotNull()
+    is_first = F.col("block").isNull() | (F.col("passes") == 0) & (F.col("block") == F.floor(F.col("start") / block_words))
+    return pieces.join(slots.hint("merge"), ["source_no", "block"], "left").filter(is_taken | is_first).select(
         "row", "doc_id", "size", "source", "source_size", "target", "passes", "slot",
-        F.when(F.col("block").isNotNull(), first).alias("first_word"),
-        F.when(F.col("block").isNotNull(), last).alias("last_word"))
+        F.when(is_taken, first).alias("first_word"), F.when(is_taken, last).alias("last_word"))
 
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as the mix takes them: each document as often as the mix starts
-    it, so not at all where its source fills its target without it.  All columns
-    are kept; documents without words stay once.  Rows that share a ``doc_id``
-    are repeated alike."""
-    copies = mix_sources(docs, **options).groupBy("doc_id").agg(
-        F.max(F.when(F.col("last_word").isNotNull(), F.col("passes") + 1).when(F.col("size") == 0, 1).otherwise(0)).alias("_copies")) \
-        .withColumnRenamed("doc_id", "_mixed_id").filter("_copies > 0")
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_id"))) \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    """``docs`` as the mix takes them, in the order of its slots: a document stands
+    where each pass over it starts, so not at all where its source fills its target
+    without it.  All columns are kept; documents without words stay once, in front.
+    Rows that share a ``doc_id`` are repeated alike."""
+    copies = mix_sources(docs, **options).filter("slot is not null or size = 0") \
+        .groupBy(F.col("doc_id").alias("_mixed_id"), "passes").agg(F.min("slot").alias("_slot")).drop("passes")
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_id"))).orderBy("_slot", "_mixed_id").select(docs.columns)

@@ -241,6 +241,23 @@ def test_mix_meets_its_targets(docs, rows):
     assert counted(again.drop("row")) == counted(mix.drop("row"))
 
 
+def test_only_scheduled_blocks_are_taken(docs, rows, monkeypatch):
+    full = mixing.mix_sources(docs, block_words=7)
+    assert full.filter("last_word is not null and slot is null").isEmpty()
+    monkeypatch.setattr(mixing, "schedule", lambda spark, *_: spark.createDataFrame([], "slot long, source_no int, block long"))
+    none = mixing.mix_sources(docs, block_words=7)
+    assert none.count() == len(rows) and none.filter("last_word is not null").isEmpty()
+
+
+def test_repeated_documents_are_interleaved(spark):
+    # Made up for the test: two sources of equal size, one behind the other.
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(50)), "ab"[i // 200]) for i in range(400)]
+    found = mixing.repeat_documents(spark.createDataFrame(texts, "doc_id long, text string, source string"), weights=[1, 1]).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(400))
+    for first in range(0, 400, 50):
+        assert 15 <= sum(r["source"] == "a" for r in found[first:first + 50]) <= 35
+
+
 def test_targets_stop_at_three_passes():
     assert mixing.targets([10, 100, 100], [1, 2, 3]) == [30.0, 72.0, 108.0]
     assert mixing.targets([0, 0], [1, 2]) == [0.0, 0.0]
