@@ -113,9 +113,10 @@ def _search(data: DataFrame, queries: DataFrame, k: int, tables: int, probes: in
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
     found = placed.groupBy("bucket", "part").cogroup(probing.groupBy("bucket", "part")) \
         .applyInArrow(_nearest(k), from_arrow_schema(FOUND))
-    # A query gets at most k candidates from each place it looked into.
-    return found.groupBy("id").agg(F.slice(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k).alias("near"))
+    # A query gets at most k candidates from each place it looked into, and each of them at
+    # most once from every table.
+    best = F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k * tables)
+    return found.groupBy("id").agg(F.slice(F.array_distinct(best), 1, k).alias("near"))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
