@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cubestat.operators.relational import join_frequent
 from cubestat.session import new_run_dir
 
 #: Payloads of at least this many bytes are archived once.
@@ -166,6 +167,8 @@ def read_archive(stream: io.IOBase) -> Iterator[bytes]:
         if frame.eof:
             yield b"".join(parts)
             frame, left, parts = decompressor.decompressobj(), frame.unused_data, []
+    if parts:
+        raise ValueError("the archive ends inside a record")
 
 
 def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
@@ -187,9 +190,10 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> tuple[DataFra
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", "html", F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("size"))
     shared = rows.filter(F.col("size") >= SHORTEST_SHARED).groupBy("digest") \
-        .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1 and first is not null").drop("n")
-    marked = rows.join(shared, "digest", "left").withColumn(
-        "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))).drop("first", "size")
+        .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1 and first is not null")
+    marked = join_frequent(rows, shared, "digest", "n", "left").withColumn(
+        "refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))) \
+        .select("page_id", "url", "html", "digest", "refers_to")
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     written = marked.mapInArrow(_archiver(f"{folder}/archives", date), from_arrow_schema(INDEX))
     written.write.parquet(f"{folder}/index")
@@ -199,6 +203,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> tuple[DataFra
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """Every record of the archives that ``index`` lists: ``page_id``, ``url``,
     ``record_type``, ``refers_to``, ``payload_bytes``, ``payload_digest`` (hex
-    SHA-256) and the ``payload``, null in a revisit."""
+    SHA-256) and the ``payload``, null in a revisit.  Each archive is read by a
+    task of its own."""
     files = index.select("file").distinct()
-    return files.mapInArrow(_reader(folder), from_arrow_schema(RECORDS))
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(_reader(folder), from_arrow_schema(RECORDS))

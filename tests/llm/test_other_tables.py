@@ -6,6 +6,7 @@ Pages, chat turns and vectors are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import io
 import math
 from collections import defaultdict
 
@@ -34,6 +35,26 @@ def test_archives_give_back_every_page(spark):
         assert again or bytes(record["payload"]) == raw
 
 
+def test_each_archive_is_read_by_its_own_task(spark):
+    same = "a page that very many sites copy " * 9
+    pages = [(i, None, same if i % 3 else f"{i} " * 99, "x") for i in range(400)] + [(1, None, same, "y")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, file string").repartition(5)
+    index, folder = warc.write_archives(table)
+    found = warc.read_archives(index, folder)
+    n_archives = index.select("file").distinct().count()
+    assert n_archives > 1 and found.select(F.spark_partition_id()).distinct().count() == n_archives
+    assert found.groupBy("record_type", "refers_to").count().orderBy("count").collect() == [("response", None, 136), ("revisit", 1, 265)]
+
+
+def test_a_cut_archive_is_an_error(spark):
+    index, folder = warc.write_archives(spark.createDataFrame([(1, "u", "text")], "page_id long, url string, html string"))
+    system, path = warc._open(folder)
+    whole = system.open_input_stream(f"{path}/{index.first()['file']}").read()
+    assert len(list(warc.read_archive(io.BytesIO(whole)))) == 1
+    with pytest.raises(ValueError):
+        list(warc.read_archive(io.BytesIO(whole[:-3])))
+
+
 def test_no_pages_give_no_records(spark):
     index, folder = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"))
     assert warc.read_archives(index, folder).isEmpty()
