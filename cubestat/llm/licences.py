@@ -39,10 +39,18 @@ NOTICE_PHRASES = {
 IDENTIFIER_TAG = "spdx license identifier"
 LICENCE_PHRASE_WEIGHT = 0.9
 
-#: Licence families that allow reuse with attribution only; longest names first.
-PERMISSIVE = ("apache", "bsd", "mit", "isc", "cc0", "cc-by-4", "cc-by-3", "unlicense", "zlib")
-#: Exceptions that lift the sharing duty from works that merely link or include.
-LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "llvm-exception", "font-exception", "linking-exception")
+#: Identifiers of licences that ask for attribution at most.
+PERMISSIVE = frozenset((
+    "0bsd", "afl-3.0", "apache-1.0", "apache-1.1", "apache-2.0", "blueoak-1.0.0", "bsd-1-clause", "bsd-2-clause", "bsd-2-clause-patent",
+    "bsd-3-clause", "bsd-3-clause-clear", "bsd-4-clause", "bsl-1.0", "cc-by-1.0", "cc-by-2.0", "cc-by-2.5", "cc-by-3.0", "cc-by-4.0",
+    "cc0-1.0", "curl", "isc", "libpng-2.0", "mit", "mit-0", "ncsa", "openssl", "postgresql", "psf-2.0", "python-2.0", "unicode-3.0",
+    "unlicense", "upl-1.0", "wtfpl", "x11", "zlib"))
+#: Families, followed by a version, whose licences ask for the same terms or forbid some uses.
+RESTRICTED = re.compile(
+    "(?:agpl|busl|cc-by-nc|cc-by-nc-nd|cc-by-nc-sa|cc-by-nd|cc-by-sa|cddl|cecill|cpl|epl|eupl|gpl|lgpl|mpl|ms-rl|osl|sspl)"
+    "(?:-[0-9.]+)?(?:-only|-or-later|-no-copyleft-exception)?")
+#: What an expression allows, from the least to the most.
+_TERMS = ("restricted", "unknown", "permissive")
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+")
@@ -54,22 +62,27 @@ SCHEMA = pa.schema({
     "last_word": pa.int64(), "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64()})
 
 
-def parse_expression(text: str) -> tuple[list[str], bool] | None:
-    """The identifiers of a licence expression and whether it lets a user
-    choose permissive terms; None where the text is no valid expression.
+def terms_of(identifier: str) -> int:
+    """The place in ``_TERMS`` of a licence, by its whole identifier in lower case."""
+    name = identifier.removesuffix("+")
+    return 2 if name in PERMISSIVE else 0 if RESTRICTED.fullmatch(name) else 1
+
+
+def parse_expression(text: str) -> tuple[list[str], str] | None:
+    """The identifiers of a licence expression and the best terms it lets a user
+    choose: ``permissive``, ``restricted``, or ``unknown`` where that depends on
+    an identifier not known here; None where the text is no valid expression.
 
     ``or`` gives a choice, ``and`` binds to both sides, ``with`` adds an
-    exception and binds tightest.  Case does not matter."""
+    exception and binds tightest.  An exception frees works that link with the
+    text, not the text itself, so its terms stay.  Case does not matter."""
     names: list[str] = []
-    values: list[tuple[bool, str]] = []
+    values: list[int] = []
     operators: list[str] = []
 
     def reduce() -> None:
-        op, (right, name), (left, _) = operators.pop(), values.pop(), values.pop()
-        if op == "with":
-            values.append((left or name.startswith(LINKING_EXCEPTIONS), ""))
-        else:
-            values.append((left or right if op == "or" else left and right, ""))
+        op, right, left = operators.pop(), values.pop(), values.pop()
+        values.append(left if op == "with" else max(left, right) if op == "or" else min(left, right))
 
     operand = True                      # whether a name or "(" must come next
     for token in _TOKEN.findall(text.lower()):
@@ -91,13 +104,13 @@ def parse_expression(text: str) -> tuple[list[str], bool] | None:
         else:
             if not (operators and operators[-1] == "with"):
                 names.append(token)
-            values.append((token.startswith(PERMISSIVE), token))
+            values.append(terms_of(token))
             operand = False
     if operand or "(" in operators:
         return None
     while operators:
         reduce()
-    return names, values[0][0]
+    return names, _TERMS[values[0]]
 
 
 def leading_expression(line: str) -> str:
@@ -181,7 +194,7 @@ def _describe(words: Words, row: int, places: list[tuple[int, str]]) -> dict:
             parsed = parse_expression(leading_expression(line))
             if parsed:
                 labels.update(f"id:{name}" for name in parsed[0])
-                labels.add("permissive" if parsed[1] else "restricted")
+                labels.add(parsed[1])
                 doubt = 0.0
     return {"n_base": len(base), "first_word": min((w for w, _ in base), default=None),
             "last_word": max((w for w, _ in base), default=None),

@@ -15,8 +15,8 @@ nothing, so the join first leaves only documents that can have a partner:
    those.  Documents that link with the pivot are one group from then on: only the
    others of the cell are compared with them, in slices if the group is large.
    Cells with many others are divided again.
-4. A small region is joined in memory: pivots are compared with all documents they
-   share a shingle with, until none of different groups are left uncompared.
+4. A region that fits into one task is divided in the same way in memory, cell by
+   cell, until no documents of different groups are left uncompared.
 
 No pair above the threshold is missed, and documents already linked through
 others are not compared again.  Hashes of 64 bits stand for shingles.
@@ -56,6 +56,8 @@ MOST_COMMON = 4_000_000
 PIVOTS = 16
 #: A document farther than this from all pivots belongs to no cell, but to the rest.
 CELL_RADIUS = 0.5
+#: Distance within which documents link; the little more covers rounding.
+LINK_RADIUS = 1 - PERCENT / 100 + 1e-9
 MOST_DIVISIONS = 8
 #: Division goes on while it makes the largest region smaller than this part of what it was.
 WORTHWHILE = 0.8
@@ -267,7 +269,6 @@ class Region:
         self.first = np.append(np.flatnonzero(new), len(values))
         self.shingles = np.empty(len(values), dtype=np.int64)
         self.shingles[order] = np.cumsum(new) - 1
-        self.marks = np.zeros(len(self.first), dtype=np.int32)
 
     def _holders(self, shingles: np.ndarray) -> np.ndarray:
         """The documents that hold each of the shingles, one after another."""
@@ -279,42 +280,49 @@ class Region:
         union = self.n[i] + self.n - common
         return 1 - common / union, 100 * common >= PERCENT * union
 
-    def partners(self, i: int, wanted: np.ndarray) -> np.ndarray:
-        """The ``wanted`` documents (a mask) that link with document ``i``."""
-        own = self.shingles[self.starts[i]:self.starts[i + 1]]
-        # Of its rarest shingles, a partner holds one at least.
-        rare = own[np.lexsort((own, self.first[own + 1] - self.first[own]))]
-        found = np.unique(self._holders(rare[:len(own) - -(-PERCENT * len(own) // 100) + 1]))
-        found = found[wanted[found] & (100 * np.minimum(self.n[found], len(own)) >= PERCENT * np.maximum(self.n[found], len(own)))]
-        if not len(found):
-            return found
-        self.marks[own] = 1
-        n = self.n[found]
-        common = np.add.reduceat(self.marks[self.shingles[_ranges(self.starts[found], self.starts[found + 1])]], np.cumsum(n) - n)
-        self.marks[own] = 0
-        return found[100 * common >= PERCENT * (len(own) + n - common)]
+
+def windows(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which documents (columns) each pivot's cell (rows) holds, with those near
+    its border, and which are too far from every pivot.  Any two documents that
+    link are together in a cell, or both far from every pivot."""
+    nearest = distances.min(axis=0)
+    return distances <= np.minimum(nearest + 2 * LINK_RADIUS, CELL_RADIUS + LINK_RADIUS), nearest > CELL_RADIUS
 
 
 def join_region(table: pa.Table) -> list[tuple[bytes, bytes]]:
     """Links that connect all documents of a region that similar pairs connect."""
-    region = Region(table)
-    group, left, links = np.arange(len(table)), np.ones(len(table), dtype=bool), []
+    region, links = Region(table), []
+    group = np.arange(len(table))
     grouped = np.flatnonzero(np.asarray(table["pivot"].is_valid()))
     group[grouped] = grouped[:1]
-    while True:
-        # Pairs within one group need no comparison: take documents outside the largest.
-        open_ = np.flatnonzero(left)
-        sizes = np.bincount(group[open_], minlength=1)
-        others = open_[group[open_] != sizes.argmax()]
+    cells = [np.arange(len(table))]
+    while cells:
+        rows = cells.pop()
+        # Pairs within one group need no comparison: pivots come from outside the largest.
+        numbers, sizes = np.unique(group[rows], return_counts=True)
+        others = rows[group[rows] != numbers[sizes.argmax()]]
         if not len(others):
-            return links
-        pivot = int(others[0])
-        left[pivot] = False
-        linked = region.partners(pivot, left & (group != group[pivot]))
-        found, member = np.unique(group[linked], return_index=True)
-        for other, i in zip(found.tolist(), linked[member].tolist()):
-            links.append((region.nodes[pivot], region.nodes[i]))
-            group[group == other] = group[pivot]
+            continue
+        pivots, distances = [], np.empty((0, len(rows)))
+        for pivot in others[::-(-len(others) // PIVOTS)].tolist():
+            # Pivots near each other would share their documents.
+            if (distances[:, np.searchsorted(rows, pivot)] > CELL_RADIUS).all():
+                distance, linked = region.distances(pivot)
+                pivots.append(pivot)
+                distances = np.vstack([distances, distance[rows]])
+                linked = rows[linked[rows] & (group[rows] != group[pivot])]
+                found, member = np.unique(group[linked], return_index=True)
+                links += [(region.nodes[pivot], region.nodes[i]) for i in linked[member].tolist()]
+                group[np.isin(group, found)] = group[pivot]
+        # A pivot has met every document of the cell.
+        left = ~np.isin(rows, pivots)
+        rows, (inside, far) = rows[left], windows(distances[:, left]) if left.any() else ([], left[:0])
+        parts = [rows[cell] for cell in (*inside, far)]
+        # Cells that overlap too much would only repeat their documents.
+        if 2 * sum(len(part) ** 2 for part in parts) > len(rows) ** 2:
+            parts = [rows]
+        cells += [part for part in parts if len(part) > 1]
+    return links
 
 
 def _join_regions(bundle: pa.Table) -> pa.Table:
@@ -331,7 +339,7 @@ def _divide(group: pa.Table) -> pa.Table:
     members = np.flatnonzero(~is_pivot)
     if not len(members):
         return MEMBERS.empty_table()
-    space, radius = Region(group), 1 - PERCENT / 100 + 1e-9
+    space = Region(group)
     pivots, distances, links = [], [np.ones(len(group))], []      # the first row is for no pivot at all
     # Pivots near each other would share their documents.  Every part of a region passes over the same ones.
     for pivot in sorted(np.flatnonzero(is_pivot).tolist(), key=space.nodes.__getitem__):
@@ -340,12 +348,11 @@ def _divide(group: pa.Table) -> pa.Table:
             pivots.append(space.nodes[pivot])
             distances.append(distance)
             links.append(linked)
-    nearest = np.min(distances, axis=0)
-    limit = np.minimum(nearest + 2 * radius, CELL_RADIUS + radius)
+    inside, far = windows(np.array(distances))
     region = group["region"][0].as_py()
-    pieces = [(region + b"-", None, members[nearest[members] > CELL_RADIUS], np.zeros(len(group), dtype=bool))]
-    pieces += [(region + pivot, pivot, members[(distance <= limit)[members]], linked)
-               for pivot, distance, linked in zip(pivots, distances[1:], links)]
+    pieces = [(region + b"-", None, members[far[members]], np.zeros(len(group), dtype=bool))]
+    pieces += [(region + pivot, pivot, members[cell[members]], linked)
+               for pivot, cell, linked in zip(pivots, inside[1:], links)]
     tables = []
     for name, pivot, rows, linked in pieces:
         cell = hashlib.blake2b(name, digest_size=_SET_BYTES).digest()

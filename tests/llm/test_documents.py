@@ -11,6 +11,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +90,40 @@ def test_near_duplicates_match_all_pairs(docs, rows, region_shingles):
     assert counted(near_duplicates.near_duplicates(docs, region_shingles)) == components(rows)
 
 
+@pytest.mark.parametrize("pivots", [1, 16])
+def test_cells_of_a_region_lose_no_link(monkeypatch, pivots):
+    monkeypatch.setattr(near_duplicates, "PIVOTS", pivots)
+    draw = np.random.default_rng(8)
+    sets = []
+    for start in range(12):                      # texts that drift away from a first one, step by step, over common shingles
+        now = np.concatenate([np.arange(10), draw.integers(10, 1 << 40, 60)])
+        for _ in range(25):
+            now = now.copy()
+            now[draw.integers(10, len(now), start)] = draw.integers(10, 1 << 40, start)
+            sets.append(np.unique(now).astype(np.uint64))
+    draw.shuffle(order := np.arange(len(sets)))
+    table = pa.table({"region": [b"r"] * len(sets), "node": [b"%d" % i for i in order], "n": [len(sets[i]) for i in order],
+                      "shingles": [sets[i].tobytes() for i in order], "pivot": [None] * len(sets)}).cast(near_duplicates.MEMBERS)
+    divided = []
+    monkeypatch.setattr(near_duplicates, "windows", lambda d, whole=near_duplicates.windows: divided.append(d.shape) or whole(d))
+
+    def joined(pairs) -> set[frozenset]:
+        group = {i: {i} for i in range(len(sets))}
+        for a, b in pairs:
+            if group[a] is not group[b]:
+                group[a] |= group[b]
+                for i in group[b]:
+                    group[i] = group[a]
+        return {frozenset(g) for g in group.values()}
+
+    similar = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+               if 100 * (common := len(np.intersect1d(a, b))) >= 75 * (len(a) + len(b) - common)]
+    expected = joined(similar)
+    assert 12 < len(expected) < len(sets)
+    assert joined((int(a), int(b)) for a, b in near_duplicates.join_region(table)) == expected
+    assert divided
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     # Made up for the test: copies whose ids are null or repeated, and a text of its own with the id of a copy.
     rows = rows + [(None, f"only null ids have this text {i}", None, "a", 1, None, None) for i in (1, 1, 1)]
@@ -163,9 +199,12 @@ def test_licence_phrases_match_a_search_of_all_places(docs, rows):
 
 
 @pytest.mark.parametrize(("text", "expected"), [
-    ("MIT", (["mit"], True)), ("GPL-2.0 or Apache-2.0", (["gpl-2.0", "apache-2.0"], True)),
-    ("GPL-2.0 AND (MIT OR BSD-3-Clause)", (["gpl-2.0", "mit", "bsd-3-clause"], False)),
-    ("GPL-2.0 WITH Classpath-exception-2.0 AND MIT", (["gpl-2.0", "mit"], True)),
+    ("MIT", (["mit"], "permissive")), ("GPL-2.0 or Apache-2.0", (["gpl-2.0", "apache-2.0"], "permissive")),
+    ("GPL-2.0 AND (MIT OR BSD-3-Clause)", (["gpl-2.0", "mit", "bsd-3-clause"], "restricted")),
+    ("GPL-2.0 WITH Classpath-exception-2.0 AND MIT", (["gpl-2.0", "mit"], "restricted")),
+    ("BSL-1.0", (["bsl-1.0"], "permissive")), ("Apache-2.0+", (["apache-2.0+"], "permissive")), ("CC-BY-NC-SA-4.0", (["cc-by-nc-sa-4.0"], "restricted")),
+    ("BSD-Protection", (["bsd-protection"], "unknown")), ("Own-1.0 OR MIT", (["own-1.0", "mit"], "permissive")),
+    ("Own-1.0 AND GPL-3.0-or-later", (["own-1.0", "gpl-3.0-or-later"], "restricted")), ("Own-1.0 AND MIT", (["own-1.0", "mit"], "unknown")),
     ("MIT OR", None), ("(MIT", None), ("MIT)", None), ("", None), ("AND", None),
 ])
 def test_licence_expressions(text, expected):
