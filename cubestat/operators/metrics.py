@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def _c(c: Column | str) -> Column:
 
 
 def area_under_roc(df: DataFrame, score: Column | str, positive: Column,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Exact area under the ROC curve: the probability that a random positive
     row scores above a random negative one, ties counting one half.
 
@@ -21,13 +23,14 @@ def area_under_roc(df: DataFrame, score: Column | str, positive: Column,
     counts, then each score's positives are credited with the negatives below
     it from a distributed running total, so no task sorts the whole table.
     Rows with a NULL score or label are ignored.  One row ``(n_pos, n_neg,
-    auc)``; ``auc`` is NULL when a class is empty."""
-    rows = df.select(_c(score).cast("double").alias("_s"), positive.alias("_pos")) \
+    auc)``, or one for each group of the columns ``by``; ``auc`` is NULL when a
+    class is empty."""
+    rows = df.select(*by, _c(score).cast("double").alias("_s"), positive.alias("_pos")) \
              .filter(F.col("_s").isNotNull() & F.col("_pos").isNotNull())
-    per_score = rows.groupBy("_s").agg(F.count_if(F.col("_pos")).alias("_p"),
-                                       F.count_if(~F.col("_pos")).alias("_q"))
-    ranked = running_total(per_score, ["_s"], "_q", "_below", buckets=buckets)
-    agg = ranked.agg(
+    per_score = rows.groupBy(*by, "_s").agg(F.count_if(F.col("_pos")).alias("_p"),
+                                            F.count_if(~F.col("_pos")).alias("_q"))
+    ranked = running_total(per_score, ["_s"], "_q", "_below", by, buckets)
+    agg = ranked.groupBy(*by).agg(
         F.coalesce(F.sum("_p"), F.lit(0)).alias("n_pos"),
         F.coalesce(F.sum("_q"), F.lit(0)).alias("n_neg"),
         F.sum(F.col("_p").cast("double") * (F.col("_below").cast("double")
@@ -35,7 +38,7 @@ def area_under_roc(df: DataFrame, score: Column | str, positive: Column,
     )
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                  F.col("_num") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
-    return agg.select("n_pos", "n_neg", auc.alias("auc"))
+    return agg.select(*by, "n_pos", "n_neg", auc.alias("auc"))
 
 
 def regression_rmse(df: DataFrame, prediction: Column | str, label: Column | str) -> DataFrame:

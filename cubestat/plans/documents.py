@@ -5,11 +5,15 @@ vectors and a text classifier.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cubestat.functions.keyed_random import keyed_uniform, keyed_uniform_sql
 from cubestat.functions.scalars import split_words
+from cubestat.functions.text import tokenizer_stage
 from cubestat.operators import features, metrics, models, sampling
 from cubestat.session import ensure_checkpoint_dir, new_run_dir
 from cubestat.sources.tables import read_table, write_table
@@ -149,6 +153,7 @@ WORD2VEC_SEED = 42
 # Labelled texts are split by their content.
 HOLDOUT_SEED = 11
 TRAIN_SHARE = 0.6
+VALIDATION_SHARE = 0.2
 
 
 def _words(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,3 +225,57 @@ def text_classifier_holdout(spark: SparkSession, folder: str, path: str | None =
         .crossJoin(metrics.hard_predictions(scored, F.col("prediction") == 1.0, positive)) \
         .crossJoin(metrics.area_under_roc(scored, "probability", positive)) \
         .select("n_train", F.col("n").alias("n_test"), "accuracy", "precision", "recall", "auc")
+
+
+COMPARISON_SCHEMA = ("model string, n_train long, n_validation long, n_test long, validation_auc double, test_auc double, "
+                     "is_best boolean")
+
+
+def compare_text_models(docs: DataFrame, unlabelled: DataFrame, path: str, num_features: int = 1000) -> DataFrame:
+    """Fit five kinds of classifier on ``docs`` (``id``, ``text``, ``label``, ``u``)
+    with a ``u`` below 0.6, choose the one that ranks those up to 0.8 best, and
+    measure all of them on the rest, too.  One row per kind of classifier.
+
+    Below ``path`` it stores the term counts, each document's score by each model, the
+    best ``model`` with all its stages, and the ``predictions`` of that model for
+    ``unlabelled`` documents.  Where the training part lacks a class, nothing can be
+    fitted: all areas are NULL, and there is no model and no predictions."""
+    spark = docs.sparkSession
+    part = F.when(F.col("u") < TRAIN_SHARE, "train").when(F.col("u") < TRAIN_SHARE + VALIDATION_SHARE, "validation").otherwise("test")
+    reading = PipelineModel([tokenizer_stage("text", "_tokens"), HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)])
+    write_table(reading.transform(docs).select("id", "label", part.alias("part"), "_tf"), f"{path}/term_counts")
+    counted = spark.read.parquet(f"{path}/term_counts")
+    sizes = {(r["part"], r["label"]): r["count"] for r in counted.groupBy("part", "label").count().collect()}
+    kinds, areas = models.term_count_classifiers("_tf", num_features), {}
+
+    fitted = {}
+    if ("train", 0.0) in sizes and ("train", 1.0) in sizes:
+        train, others = counted.filter("part = 'train'"), counted.filter("part <> 'train'")
+        fitted = {name: kind.fit(train) for name, kind in kinds.items()}
+        for name, model in fitted.items():
+            # The margin still ranks documents whose probabilities are all rounded to 1.
+            raw = vector_to_array("rawPrediction")
+            write_table(model.transform(others).select("id", "part", "label", (raw[1] - raw[0]).alias("margin")), f"{path}/scores/kind={name}")
+        scores = spark.read.parquet(f"{path}/scores")
+        areas = {(r["kind"], r["part"]): r["auc"] for r in metrics.area_under_roc(
+            scores, "margin", F.col("label") == 1.0, by=["kind", "part"]).collect()}     # ten rows
+
+    def rank(name: str) -> tuple:
+        area = areas.get((name, "validation"))
+        return area is None, -(area or 0.0), name
+
+    best = min(kinds, key=rank)
+    if fitted:
+        whole = PipelineModel([*reading.stages, *fitted[best].stages])
+        models.save_model(whole, f"{path}/model")
+        write_table(models.batch_score(whole, unlabelled, ["id"]), f"{path}/predictions")
+    n = [sum(count for (some, _), count in sizes.items() if some == name) for name in ("train", "validation", "test")]
+    return spark.createDataFrame([(name, *n, areas.get((name, "validation")), areas.get((name, "test")), name == best)
+                                  for name in sorted(kinds)], COMPARISON_SCHEMA)
+
+
+def text_model_comparison(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Which of five kinds of text classifier ranks unseen documents best; the best
+    one scores the unlabelled documents."""
+    return compare_text_models(labelled_documents(spark, folder), unscored_documents(spark, folder),
+                               path or new_run_dir(spark, "text_comparison"))

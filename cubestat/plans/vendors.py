@@ -1,11 +1,12 @@
-"""Vendor jobs over ``card_txns``: one master row for all spellings of a vendor."""
+"""Vendor jobs over ``card_txns``: one master row for all spellings of a vendor,
+and vendors that share customers."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cubestat.session import new_run_dir
+from cubestat.session import ensure_checkpoint_dir, new_run_dir
 from cubestat.sources.tables import read_table, write_table
 
 
@@ -46,3 +47,46 @@ SELECT vendor_key, any_value(best.name) AS vendor_name, count(DISTINCT vendor) A
        sum(amount) AS total_amount
 FROM v JOIN best USING (vendor_key) GROUP BY vendor_key
 """
+
+
+#: Vendors of one customer that a task pairs with all others of that customer.
+PAIRED_VENDORS = 500
+
+
+def shared_customers(txns: DataFrame, least: int = 5) -> DataFrame:
+    """Pairs of vendors of ``txns`` (``cifid``, ``vendor``) with at least ``least``
+    customers in common, and how many times more those are than chance would give.
+
+    Vendors with fewer customers drop out before pairs are made.  The vendors of a
+    customer who buys everywhere are dealt to several tasks, each of which pairs its
+    part with all of them; counts are added up within each task first."""
+    ensure_checkpoint_dir(txns.sparkSession)
+    bought = txns.select("cifid", vendor_key().alias("vendor_key")).filter("vendor_key is not null").distinct().checkpoint()
+    sizes = bought.groupBy("vendor_key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    n_customers = bought.agg(F.count_distinct("cifid")).first()[0]
+
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("cifid")) / PAIRED_VENDORS).cast("int")
+    kept = bought.join(sizes.select("vendor_key"), "vendor_key").withColumn("parts", parts)
+    one = kept.select("cifid", F.pmod(F.hash("vendor_key"), "parts").alias("part"), F.col("vendor_key").alias("vendor_a"))
+    every = kept.select("cifid", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("vendor_key").alias("vendor_b"))
+    pairs = one.join(every, ["cifid", "part"]).filter("vendor_a < vendor_b") \
+        .groupBy("vendor_a", "vendor_b").agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= least)
+    return pairs.join(sizes.toDF("vendor_a", "n_a"), "vendor_a").join(sizes.toDF("vendor_b", "n_b"), "vendor_b").select(
+        "vendor_a", "vendor_b", "n_a", "n_b", "n_both",
+        (F.col("n_both").cast("double") * n_customers / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+
+
+def vendor_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendors that share five customers or more, as a basis for joint offers."""
+    return shared_customers(read_table(spark, folder, "card_txns"))
+
+
+VENDOR_AFFINITY_SQL = """
+WITH b AS (SELECT DISTINCT cifid, lower(trim(vendor, ' ')) AS v FROM card_txns WHERE trim(vendor, ' ') <> ''),
+s AS (SELECT v, count(*) AS n FROM b GROUP BY v),
+p AS (SELECT x.v AS vendor_a, y.v AS vendor_b, count(*) AS n_both FROM b x JOIN b y ON x.cifid = y.cifid AND x.v < y.v
+      GROUP BY ALL HAVING count(*) >= 5)
+SELECT vendor_a, vendor_b, a.n AS n_a, c.n AS n_b, n_both,
+       n_both::DOUBLE * (SELECT count(DISTINCT cifid) FROM b) / (a.n::DOUBLE * c.n) AS lift
+FROM p JOIN s a ON a.v = vendor_a JOIN s c ON c.v = vendor_b
+"""
