@@ -16,7 +16,8 @@ nothing, so the join first leaves only documents that can have a partner:
    others of the cell are compared with them, in slices if the group is large.
    Cells with many others are divided again.
 4. A region that fits into one task is divided in the same way in memory, cell by
-   cell, until no documents of different groups are left uncompared.
+   cell, until no documents of different groups are left uncompared.  In a cell that
+   pivots cannot divide, documents with a rare shingle in common are compared.
 
 No pair above the threshold is missed, and documents already linked through
 others are not compared again.  Hashes of 64 bits stand for shingles.
@@ -280,6 +281,44 @@ class Region:
         union = self.n[i] + self.n - common
         return 1 - common / union, 100 * common >= PERCENT * union
 
+    def partners(self, i: int, wanted: np.ndarray) -> np.ndarray:
+        """The ``wanted`` documents (a mask) that link with document ``i``."""
+        own = self.shingles[self.starts[i]:self.starts[i + 1]]
+        # Of its rarest shingles, a partner holds one at least.
+        held = self.first[own + 1] - self.first[own]
+        rare = own[np.lexsort((own, held))][:len(own) - -(-PERCENT * len(own) // 100) + 1]
+        found = self._holders(rare)
+        found = np.unique(found[wanted[found]])
+        if self.n[found].sum() > held.sum():     # fewer shingles to read the other way round
+            return np.flatnonzero(self.distances(i)[1] & wanted)
+        if not len(found):
+            return found
+        ends = np.cumsum(self.n[found])
+        theirs = self.shingles[_ranges(self.starts[found], self.starts[found + 1])]
+        own = np.sort(own)
+        same = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        common = np.add.reduceat(same.astype(np.int64), ends - self.n[found])
+        return found[100 * common >= PERCENT * (len(own) + self.n[found] - common)]
+
+    def link_rest(self, rows: np.ndarray, group: np.ndarray) -> list[tuple[bytes, bytes]]:
+        """Links that connect the groups of the documents ``rows``; ``group`` is brought up to date."""
+        links, left = [], np.zeros(len(self.n), dtype=bool)
+        left[rows] = True
+        merged = True
+        while merged:
+            merged = False
+            rows = np.flatnonzero(left)
+            for i in rows[group[rows] != np.bincount(group[rows], minlength=1).argmax()].tolist():
+                left[i] = False
+                linked = self.partners(i, left & (group != group[i]))
+                if len(linked):
+                    found, member = np.unique(group[linked], return_index=True)
+                    links += [(self.nodes[i], self.nodes[j]) for j in linked[member].tolist()]
+                    group[np.isin(group, found)] = group[i]
+                    merged = True       # another group may be the largest now
+                    break
+        return links
+
 
 def windows(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which documents (columns) each pivot's cell (rows) holds, with those near
@@ -318,9 +357,11 @@ def join_region(table: pa.Table) -> list[tuple[bytes, bytes]]:
         left = ~np.isin(rows, pivots)
         rows, (inside, far) = rows[left], windows(distances[:, left]) if left.any() else ([], left[:0])
         parts = [rows[cell] for cell in (*inside, far)]
-        # Cells that overlap too much would only repeat their documents.
+        # Cells that overlap too much would only repeat their documents.  Where pivots cannot
+        # tell documents apart, those that share a rare shingle are compared.
         if 2 * sum(len(part) ** 2 for part in parts) > len(rows) ** 2:
-            parts = [rows]
+            links += region.link_rest(rows, group)
+            continue
         cells += [part for part in parts if len(part) > 1]
     return links
 

@@ -90,16 +90,18 @@ def test_near_duplicates_match_all_pairs(docs, rows, region_shingles):
     assert counted(near_duplicates.near_duplicates(docs, region_shingles)) == components(rows)
 
 
+@pytest.mark.parametrize("passage", [10, 40])
 @pytest.mark.parametrize("pivots", [1, 16])
-def test_cells_of_a_region_lose_no_link(monkeypatch, pivots):
+def test_cells_of_a_region_lose_no_link(monkeypatch, pivots, passage):
     monkeypatch.setattr(near_duplicates, "PIVOTS", pivots)
     draw = np.random.default_rng(8)
     sets = []
     for start in range(12):                      # texts that drift away from a first one, step by step, over common shingles
-        now = np.concatenate([np.arange(10), draw.integers(10, 1 << 40, 60)])
+        changes = start * (1 + passage // 40)
+        now = np.concatenate([np.arange(passage), draw.integers(passage, 1 << 40, 60)])
         for _ in range(25):
             now = now.copy()
-            now[draw.integers(10, len(now), start)] = draw.integers(10, 1 << 40, start)
+            now[draw.integers(passage, len(now), changes)] = draw.integers(passage, 1 << 40, changes)
             sets.append(np.unique(now).astype(np.uint64))
     draw.shuffle(order := np.arange(len(sets)))
     table = pa.table({"region": [b"r"] * len(sets), "node": [b"%d" % i for i in order], "n": [len(sets[i]) for i in order],
