@@ -17,7 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ["spend", "loads", "products", "churn", "documents", "points", "staff", "places"]
+PLAN_MODULES = ["spend", "vendors", "customers", "loads", "products", "churn", "documents", "points", "staff", "places"]
 
 
 def find_job(name: str):
