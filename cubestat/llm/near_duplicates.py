@@ -9,6 +9,8 @@ nothing, so the join first leaves only documents that can have a partner:
    compared across the corpus; documents with fewer shared ones drop out.
 2. The others form regions: any two similar documents share one of their first
    shingles in a fixed order, and regions are the connected components of that.
+   The order goes by frequency, so that passages which many texts quote, or two
+   texts share by chance, tie documents together only where they hold little else.
 3. A large region is divided by pivots into Voronoi cells.  By the triangle
    inequality a document near a border can have partners only in cells whose
    pivot is at most twice the radius farther than its own; it is replicated to
@@ -50,10 +52,9 @@ PACK_BYTES = 4 << 20
 HASH_BYTES = 1 << 19
 #: Shingles that one task joins in memory.
 REGION_SHINGLES = 2_000_000
-#: A shingle among the first of so many documents counts as common; where more than
-#: MOST_COMMON could, only the most frequent do.
-COMMON = 4
-MOST_COMMON = 4_000_000
+#: Shingles sent at a time to be counted, and those that one task counts.
+CHUNK_SHINGLES = 1_000_000
+RANGE_SHINGLES = 4_000_000
 PIVOTS = 16
 #: A document farther than this from all pivots belongs to no cell, but to the rest.
 CELL_RADIUS = 0.5
@@ -71,6 +72,8 @@ PACKED = pa.schema({"part": pa.int32(), "chunk": pa.int64(), "docs": pa.binary()
 SHARED = pa.schema({"chunk": pa.int64(), "docs": pa.binary(), "shared": pa.binary()})
 CLASSES = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "node": pa.binary(), "partner": pa.bool_()})
 SETS = pa.schema({"node": pa.binary(), "n": pa.int64(), "shingles": pa.binary()})
+SPREAD = pa.schema({"part": pa.int32(), "chunk": pa.int64(), "docs": pa.binary(), "owners": pa.binary(), "hashes": pa.binary()})
+LEVELS = pa.schema([*SPREAD, ("levels", pa.binary())])
 FIRST = pa.schema({"doc": pa.int64(), "shingle": pa.int64()})
 MEMBERS = pa.schema({"region": pa.binary(), "node": pa.binary(), "n": pa.int64(), "shingles": pa.binary(),
                      "pivot": pa.binary()})     # the node of the cell's pivot, if the document links with it
@@ -205,45 +208,74 @@ def _set_maker(able) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return make
 
 
-def _first_taker(common) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The first shingles of each set, in an order that puts ``common`` ones last
-    and goes by hash otherwise: so many that two similar sets share one of them."""
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spreader(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pack the shingles of sets (``doc``, ``n``, ``shingles``) by ``parts`` ranges."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for row in range(0, len(batch), 500):
-                some = batch.slice(row, 500)
-                values, n = np.frombuffer(b"".join(some["shingles"].to_pylist()), np.int64), np.asarray(some["n"])
-                owner, ends = np.repeat(np.arange(len(n)), n), np.cumsum(n)
-                last = np.isin(values, common.value)
-                n_last = np.concatenate(([0], np.cumsum(last)))
-                before = n_last[:-1] - n_last[ends - n][owner]
-                place = np.arange(len(values)) - (ends - n)[owner]
-                rank = np.where(last, (n - (n_last[ends] - n_last[ends - n]))[owner] + before, place - before)
-                first = np.flatnonzero(rank < (n - -(-PERCENT * n // 100) + 1)[owner])
-                yield pa.RecordBatch.from_arrays(
-                    [some["doc"].take(pa.array(owner[first])), pa.array(values[first])], schema=FIRST)
-    return take
+            ends, row = np.cumsum(np.asarray(batch["n"])), 0
+            while row < len(batch):
+                sent = ends[row - 1] if row else 0
+                stop = max(row + 1, int(np.searchsorted(ends, sent + CHUNK_SHINGLES, side="right")))
+                some = batch.slice(row, stop - row)
+                docs = np.stack([np.asarray(some["doc"]), np.asarray(some["n"])])
+                hashes = np.frombuffer(b"".join(some["shingles"].to_pylist()), np.uint64)
+                part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                owner, low = np.repeat(np.arange(len(some)), docs[1])[order], hashes.astype(np.uint32)[order]
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                rows = [{"part": i, "chunk": chunk, "owners": _pack_owners(owner[first:last]), "hashes": low[first:last].tobytes()}
+                        for i, (first, last) in enumerate(zip(cuts, cuts[1:]))]
+                rows[(chunk ^ chunk >> 32) % parts]["docs"] = docs.tobytes()
+                yield pa.RecordBatch.from_pylist([r for r in rows if r["hashes"] or "docs" in r], schema=SPREAD)
+                chunk, row = chunk + 1, stop
+    return spread
+
+
+def _find_levels(packed: pa.Table) -> pa.Table:
+    """Leave only shingles that several sets have, each with the level of its
+    frequency: the number of sets up to 4, and one more each time that doubles."""
+    hashes = [np.frombuffer(h.as_buffer(), np.uint32) for h in packed["hashes"]]
+    values, counts = np.unique(np.concatenate(hashes), return_counts=True)
+    levels = np.where(counts < 4, counts, 2 + np.log2(counts)).astype(np.uint8)
+    rows = []
+    for row, own in zip(packed.select(["part", "chunk", "docs", "owners"]).to_pylist(), hashes):
+        level = levels[np.searchsorted(values, own)]
+        shared, owners = level > 1, _unpack_owners(pa.scalar(row["owners"], pa.binary()))
+        rows.append(row | {"owners": _pack_owners(owners[shared]), "hashes": own[shared].tobytes(), "levels": level[shared].tobytes()})
+    return pa.Table.from_pylist(rows, schema=LEVELS)
+
+
+def _take_first(chunk: pa.Table) -> pa.Table:
+    """The first shingles of each set, the rarest first: so many that two similar
+    sets share one of them.  Those that no other set has are passed over."""
+    docs, n = np.frombuffer(next(d for d in chunk["docs"].to_pylist() if d is not None), np.int64).reshape(2, -1)
+    owner = np.concatenate([_unpack_owners(o) for o in chunk["owners"]])
+    shingle = np.concatenate([np.frombuffer(h.as_buffer(), np.uint32).astype(np.int64) + (part << 32)
+                              for h, part in zip(chunk["hashes"], chunk["part"].to_pylist())])
+    order = np.lexsort((shingle, np.frombuffer(b"".join(chunk["levels"].to_pylist()), np.uint8), owner))
+    owner, shingle = owner[order], shingle[order]
+    n_shared = np.bincount(owner, minlength=len(n))
+    place = np.arange(len(owner)) - (np.cumsum(n_shared) - n_shared)[owner] + (n - n_shared)[owner]
+    first = place < (n - -(-PERCENT * n // 100) + 1)[owner]
+    return pa.table({"doc": docs[owner[first]], "shingle": shingle[first]}, schema=FIRST)
+
+
+def first_shingles(sets: DataFrame) -> DataFrame:
+    """``doc``, a short hash of the node, and ``shingle`` for the first shingles of each set."""
+    size = sets.agg(F.sum("n")).first()[0] or 0
+    parts = max(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_SHINGLES)
+    return sets.select(F.xxhash64("node").alias("doc"), "n", "shingles").mapInArrow(_spreader(parts), from_arrow_schema(SPREAD)) \
+        .groupBy("part").applyInArrow(_find_levels, from_arrow_schema(LEVELS)) \
+        .groupBy("chunk").applyInArrow(_take_first, from_arrow_schema(FIRST))
 
 
 def similarity_regions(sets: DataFrame) -> DataFrame:
     """``doc`` and ``component`` for documents that share a first shingle with
     another, directly or through others; similar ones are in one component.
-    ``doc`` is a short hash of the node: where two are equal, regions merge,
-    which costs comparisons but changes no result.
-
-    Shingles of passages that very many documents share would tie unrelated
-    documents together, so they are counted first and then ordered last."""
-    spark = sets.sparkSession
-
-    def first(common: list[int]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(np.array(common, dtype=np.int64))
-        return sets.select(F.xxhash64("node").alias("doc"), "n", "shingles").mapInArrow(_first_taker(shared), from_arrow_schema(FIRST))
-
-    counts = first([]).groupBy("shingle").count().checkpoint()
-    # Frequencies sum to the total, which bounds the number of common shingles.
-    least = max(COMMON, (counts.agg(F.sum("count")).first()[0] or 0) // MOST_COMMON)
-    common = [r[0] for r in counts.filter(F.col("count") >= least).select("shingle").collect()]
-    taken = first(common)
+    Where the short hashes ``doc`` of two nodes are equal, regions merge,
+    which costs comparisons but changes no result."""
+    taken = first_shingles(sets).checkpoint()
     leaders = taken.groupBy("shingle").agg(F.min("doc").alias("b"), F.max("doc").alias("last")).filter("b < last").drop("last")
     return connected_components(taken.withColumnRenamed("doc", "a").join(leaders, "shingle").select("a", "b")) \
         .withColumnRenamed("node", "doc")

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cubestat.llm import decontamination, language, licences, lines, mixing, near_duplicates, sharding
+from cubestat.session import ensure_checkpoint_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SPACE = " \t\n\v\f\r"
@@ -126,6 +127,20 @@ def test_cells_of_a_region_lose_no_link(monkeypatch, pivots, passage):
     assert divided
 
 
+def test_quoted_passages_do_not_tie_regions_together(spark):
+    draw = np.random.default_rng(4)
+    own = draw.integers(0, 1 << 62, (30, 90))
+    sets = []
+    for i, text in enumerate(own):               # two near copies each, which quote a passage of the next text
+        for _ in range(2):
+            values = np.concatenate([text[:88], draw.integers(0, 1 << 62, 2), own[(i + 1) % len(own)][:10]])
+            sets.append((b"%d %d" % (i, len(sets)), len(values), np.sort(values).tobytes()))
+    ensure_checkpoint_dir(spark)
+    frame = spark.createDataFrame(sets, "node binary, n long, shingles binary").repartition(3)
+    regions = near_duplicates.similarity_regions(frame).groupBy("component").count().collect()
+    assert [r["count"] for r in regions] == [2] * 30
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     # Made up for the test: copies whose ids are null or repeated, and a text of its own with the id of a copy.
     rows = rows + [(None, f"only null ids have this text {i}", None, "a", 1, None, None) for i in (1, 1, 1)]
