@@ -31,6 +31,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -537,7 +538,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     stays = rows.groupBy("component").agg(first.alias("first")).select("first._key", F.lit(True).alias("stays"))
     # All keys but those of single rows that stay.
     extra = rows.join(stays, "_key", "left").filter("stays is null or n > 1").select("_key", "stays").checkpoint()
-    kept = keyed.join(extra.select("_key"), "_key", "left_anti")
+    # Most rows are surely none of these: only the others are shuffled with their texts.
+    listed = docs.sparkSession.sparkContext.broadcast(key_filter(extra.select(F.col("_key").alias("key"))))
+    suspect = F.pandas_udf(lambda keys: pd.Series(listed.value.may_hold(keys.to_numpy())), "boolean")("_key")
+    kept = keyed.filter(~suspect).unionByName(keyed.filter(suspect).join(extra.select("_key"), "_key", "left_anti").select(keyed.columns))
     repeated = extra.filter("stays").select("_key")
     if not repeated.isEmpty():
         kept = kept.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
