@@ -14,6 +14,7 @@ after one shuffle on the grouping keys.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,15 +53,23 @@ def cube_measures(df: DataFrame, dims: Sequence[str], measure: str,
 
     A cell whose measure values are all NULL has count 0 and NULL elsewhere.
     Output columns are ``{prefix}sum{suffix}`` and so on.
+
+    Facts are shuffled once, by all dimensions but the last, which serves the two
+    finest groupings.  The others are formed from the finest cells, so that no task
+    holds every row once for each grouping.
     """
-    m = F.col(measure)
-    return df.cube(*dims).agg(
-        F.sum(m).alias(f"{prefix}sum{suffix}"),
-        F.count(m).alias(f"{prefix}count{suffix}"),
-        F.max(m).alias(f"{prefix}max{suffix}"),
-        F.min(m).alias(f"{prefix}min{suffix}"),
-        _grouping_id(),
-    )
+    m, names = F.col(measure), {part: f"{prefix}{part}{suffix}" for part in ("sum", "count", "max", "min")}
+    finest = df.select(*dims, measure).repartition(*(dims[:-1] or dims)).groupBy(*dims).agg(
+        F.sum(m).alias(names["sum"]), F.count(m).alias(names["count"]), F.max(m).alias(names["max"]), F.min(m).alias(names["min"]))
+    merged = [F.sum(names["sum"]).alias(names["sum"]), F.sum(names["count"]).alias(names["count"]),
+              F.max(names["max"]).alias(names["max"]), F.min(names["min"]).alias(names["min"])]
+    cells = finest.withColumn("grouping_id", F.lit(0))
+    if len(dims) > 1:
+        last = F.lit(None).cast(df.schema[dims[-1]].dataType).alias(dims[-1])
+        cells = cells.unionByName(finest.groupBy(*dims[:-1]).agg(*merged).select("*", last, F.lit(1).alias("grouping_id")))
+    kept = [[d for d in dims if d not in out] for n in range(1, len(dims) + 1) for out in combinations(dims, n)]
+    rest = finest.groupingSets([[F.col(d) for d in some] for some in kept if some != list(dims[:-1]) or not some], *dims)
+    return cells.unionByName(rest.agg(*merged, _grouping_id()))
 
 
 def refresh_cube(stored: DataFrame, late: DataFrame, dims: Sequence[str], suffix: str = "") -> DataFrame:

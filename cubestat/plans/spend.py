@@ -60,10 +60,7 @@ def build_spend_cube(facts: DataFrame, path: str) -> DataFrame:
     stored cube.
 
     Slices then read only the partition of their grouping and only the row
-    groups holding their customer.  The cube is computed directly (one
-    shuffle after partial aggregation) rather than from a finest-grain
-    pre-aggregate: card rows are nearly unique per (customer, date, vendor),
-    so a pre-aggregate would add a shuffle without shrinking the input."""
+    groups holding their customer."""
     cube = olap.cube_measures(facts.select(*SPEND_DIMS, "amount"), SPEND_DIMS,
                               "amount", suffix="_amount")
     store_cube(cube, path, cluster_by=["cifid"])

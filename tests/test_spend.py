@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -82,10 +83,10 @@ def test_cube_aggregates_partially_before_the_shuffle(spark, sf001):
     from cubestat.operators import olap
     facts = spend.card_facts(spark, sf001).select(*spend.SPEND_DIMS, "amount")
     plan = _plan(olap.cube_measures(facts, spend.SPEND_DIMS, "amount"))
-    expand = plan.index("Expand")
-    partial = plan.index("partial_sum(amount")
-    assert "Exchange" in plan and plan.index("(4) HashAggregate") > expand
-    assert partial > expand
+    nodes = re.findall(r"([A-Z]\w+)[^()\n]*\(\d+\)", plan.split("\n\n")[0])
+    # Facts are shuffled before they are multiplied, and the cells of coarser groupings merged before they are shuffled.
+    assert nodes[-9:] == ["HashAggregate", "Exchange", "HashAggregate", "Expand", "HashAggregate", "HashAggregate", "Exchange", "Project", "Scan"]
+    assert nodes.count("Expand") == 1 and plan.index("partial_sum(sum", plan.index(") Expand\n")) > plan.index("partial_sum(amount")
 
 
 def test_latest_rows_is_a_top_n_not_a_sort(spark, sf001):
