@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cubestat.llm.bloom import key_filter
+from cubestat.operators.bloom import key_filter
 from cubestat.llm.textbytes import Texts, Words, mix, text_slices
 from cubestat.session import ensure_checkpoint_dir
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cubestat.llm.bloom import Bloom
+from cubestat.operators.bloom import Bloom
 from cubestat.llm.textbytes import NON_SPACE, Texts, text_slices
 from cubestat.session import ensure_checkpoint_dir
 

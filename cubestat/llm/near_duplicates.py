@@ -31,16 +31,15 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cubestat.llm.bloom import key_filter
 from cubestat.llm.components import connected_components
 from cubestat.llm.textbytes import NON_SPACE, Texts, mix, text_slices
+from cubestat.operators.bloom import key_filter, listed_in
 from cubestat.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -539,8 +538,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     # All keys but those of single rows that stay.
     extra = rows.join(stays, "_key", "left").filter("stays is null or n > 1").select("_key", "stays").checkpoint()
     # Most rows are surely none of these: only the others are shuffled with their texts.
-    listed = docs.sparkSession.sparkContext.broadcast(key_filter(extra.select(F.col("_key").alias("key"))))
-    suspect = F.pandas_udf(lambda keys: pd.Series(listed.value.may_hold(keys.to_numpy())), "boolean")("_key")
+    suspect = listed_in(extra.select(F.col("_key").alias("key")))(F.col("_key"))
     kept = keyed.filter(~suspect).unionByName(keyed.filter(suspect).join(extra.select("_key"), "_key", "left_anti").select(keyed.columns))
     repeated = extra.filter("stays").select("_key")
     if not repeated.isEmpty():

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -71,3 +72,10 @@ def key_filter(keys: DataFrame) -> KeyFilter:
     built = keys.select("key", F.pmod("key", F.lit(n_parts)).alias("part")).groupBy("part") \
         .applyInArrow(_build, from_arrow_schema(BITS))
     return KeyFilter({r["part"]: bytes(r["bits"]) for r in built.collect()}, n_parts)
+
+
+def listed_in(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test for columns of hashes (long, without nulls): true for every one in
+    the column ``key`` of ``keys``, and for few others."""
+    listed = keys.sparkSession.sparkContext.broadcast(key_filter(keys))
+    return F.pandas_udf(lambda hashes: pd.Series(listed.value.may_hold(hashes.to_numpy())), "boolean")

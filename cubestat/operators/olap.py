@@ -19,6 +19,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cubestat.operators.bloom import listed_in
+from cubestat.session import ensure_checkpoint_dir
+
 
 def row_count(df: DataFrame, name: str = "n_rows") -> DataFrame:
     """Count all rows."""
@@ -77,11 +80,15 @@ def refresh_cube(stored: DataFrame, late: DataFrame, dims: Sequence[str], suffix
     with ``suffix``): the cube of all facts, from cells alone.
 
     Also tells whether a cell is ``changed`` by a late fact, its stored sum as
-    ``prior_sum``, and whether it ``is_new``.  Both cubes are grouped together, which
-    matches NULL members and needs one shuffle of cells."""
-    cells = stored.select(*late.columns, F.lit(False).alias("late")).unionByName(late.withColumn("late", F.lit(True)))
-    total = F.col(f"sum{suffix}")
-    return cells.groupBy(*dims, "grouping_id").agg(
+    ``prior_sum``, and whether it ``is_new``.  A filter of keys tells most stored
+    cells that no late fact touches, which are passed on as they are; only the others
+    are shuffled, and grouped with the late cells, which matches NULL members."""
+    ensure_checkpoint_dir(stored.sparkSession)
+    late, keys, total = late.checkpoint(), [*dims, "grouping_id"], F.col(f"sum{suffix}")
+    touched = listed_in(late.select(F.xxhash64(*keys).alias("key")))(F.xxhash64(*keys))
+    stored = stored.select(*late.columns)
+    cells = stored.filter(touched).withColumn("late", F.lit(False)).unionByName(late.withColumn("late", F.lit(True)))
+    folded = cells.groupBy(*keys).agg(
         F.sum(total).alias(f"sum{suffix}"),
         F.sum(f"count{suffix}").alias(f"count{suffix}"),
         F.max(f"max{suffix}").alias(f"max{suffix}"),
@@ -89,6 +96,8 @@ def refresh_cube(stored: DataFrame, late: DataFrame, dims: Sequence[str], suffix
         F.max("late").alias("changed"),
         F.max(F.when(~F.col("late"), total)).alias("prior_sum"),
         F.min("late").alias("is_new"))
+    return folded.unionByName(stored.filter(~touched).withColumns(
+        {"changed": F.lit(False), "prior_sum": total, "is_new": F.lit(False)}))
 
 
 def grouping_mask(dims: Sequence[str], rolled_up: Sequence[str]) -> int:

@@ -99,3 +99,14 @@ def test_refreshed_cube_equals_a_full_build(spark, odd):
     changed = spend.spend_cube_refresh(spark, odd, path=path)
     assert_same(spend.read_spend_cube(spark, f"{path}/version=2"), odd, spend.SPEND_CUBE_SQL)
     assert 0 < changed.filter("is_new").count() < changed.count() < spend.read_spend_cube(spark, f"{path}/version=2").count()
+
+
+def test_refresh_shuffles_no_cell_without_late_facts(spark, sf001):
+    from cubestat.operators import olap
+    facts = spend.card_facts(spark, sf001)
+    late = F.col("loaded_at") >= F.lit("2022-01-01").cast("timestamp_ntz")
+    stored = spend.build_spend_cube(facts.filter(~late), tempfile.mkdtemp(prefix="cube-") + "/t")
+    cube = olap.cube_measures(facts.filter(late), spend.SPEND_DIMS, "amount", suffix="_amount")
+    plan = _plan(olap.refresh_cube(stored, cube, spend.SPEND_DIMS, suffix="_amount")).split("\n\n")[0]
+    untouched = plan[plan.rindex("\n   +- "):]
+    assert "Scan parquet" in untouched and "Exchange" not in untouched
