@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from cubestat.functions.text import tokenize
 from cubestat.operators.ordering import running_total
 from cubestat.operators.relational import join_frequent
+from cubestat.session import ensure_checkpoint_dir
+
+#: Terms whose weights every task holds: most occurrences are of these, so that few are shuffled.
+BROADCAST_TERMS = 50_000
 
 
 def vector_parts(vector: Column | str) -> Column:
@@ -56,25 +60,28 @@ def hashing_tf_long(df: DataFrame, id_col: str, tokens: str, num_features: int)
 
 
 def term_counts(df: DataFrame, id_col: str, tokens: str) -> DataFrame:
-    """``(id, term, tf)``: occurrences of each term in each document."""
-    exploded = df.select(id_col, F.explode(tokens).alias("term"))
+    """``(id, term, tf)``: occurrences of each term in each document.  Documents are
+    shuffled whole, which takes less than a row for each of their terms."""
+    exploded = df.select(id_col, tokens).repartition(id_col).select(id_col, F.explode(tokens).alias("term"))
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).cast("double").alias("tf"))
 
 
-def tf_idf(df: DataFrame, id_col: str, tokens: str) -> DataFrame:
+def tf_idf(df: DataFrame, id_col: str, tokens: str, n_docs: int | None = None) -> DataFrame:
     """TF-IDF over a vocabulary of every term, long form ``(id, term, tf,
     idf, tfidf)`` with ``idf = ln((N + 1) / (df + 1))``.
 
     Document frequencies come from one aggregation over the (document, term)
-    pairs and are joined back on the term.  ``N`` is one count, a scalar."""
+    pairs and are joined back on the term.  ``N``, the number of rows with tokens,
+    is counted unless the caller gives it in ``n_docs``, which saves a pass over all tokens."""
     docs = df.filter(F.col(tokens).isNotNull())
-    return _weigh(term_counts(docs, id_col, tokens), id_col, "term", docs.count())
+    return _weigh(term_counts(docs, id_col, tokens), id_col, "term", docs.count() if n_docs is None else n_docs)
 
 
 def _weigh(tf: DataFrame, id_col: str, term: str, n_docs: int) -> DataFrame:
-    frequencies = tf.groupBy(term).agg(F.count(F.lit(1)).alias("_df"))
+    ensure_checkpoint_dir(tf.sparkSession)
+    frequencies = tf.groupBy(term).agg(F.count(F.lit(1)).alias("_df")).checkpoint()
     idf = F.log((F.lit(float(n_docs)) + 1.0) / (F.col("_df").cast("double") + 1.0))
-    return join_frequent(tf, frequencies, term, "_df").select(id_col, term, "tf", idf.alias("idf")) \
+    return join_frequent(tf, frequencies, term, "_df", most=BROADCAST_TERMS).select(id_col, term, "tf", idf.alias("idf")) \
         .withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 

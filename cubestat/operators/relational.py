@@ -62,14 +62,15 @@ def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
 FREQUENT_KEYS = 1000
 
 
-def join_frequent(rows: DataFrame, keyed: DataFrame, key: str, frequency: str, how: str = "inner") -> DataFrame:
+def join_frequent(rows: DataFrame, keyed: DataFrame, key: str, frequency: str, how: str = "inner",
+                  most: int = FREQUENT_KEYS) -> DataFrame:
     """Join ``rows`` with ``keyed``, which has one row per ``key`` and tells in
     ``frequency`` how many rows have it; ``how`` is ``inner`` or ``left``.
 
-    The most frequent keys are joined by broadcast, whatever the size of the
-    data, so no single key holds more than a thousandth of what is shuffled.
+    The ``most`` frequent keys are joined by broadcast, whatever the size of the
+    data, so by default no single key holds more than a thousandth of what is shuffled.
     (AQE cannot split a key here: ``keyed`` mostly comes from an aggregation.)"""
-    often = F.broadcast(keyed.orderBy(F.desc(frequency), key).limit(FREQUENT_KEYS))
+    often = F.broadcast(keyed.orderBy(F.desc(frequency), key).limit(most))
     rest = rows.join(often.select(key), key, "left_anti").join(keyed, key, how)
     return rows.join(often, key).unionByName(rest)
 

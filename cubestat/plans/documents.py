@@ -65,9 +65,8 @@ def doc_hashing_tf(spark: SparkSession, folder: str, num_features: int = 1000) -
 
 def doc_tfidf_terms(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weight of every term in every document with text."""
-    docs = features.tokenize_docs(
-        doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text"))
-    return features.tf_idf(docs, "id", "tokens")
+    docs = doc_texts(spark, folder).filter(F.col("text").isNotNull()).select("id", "text")
+    return features.tf_idf(features.tokenize_docs(docs), "id", "tokens", n_docs=docs.count())
 
 
 DOC_TFIDF_TERMS_SQL = r"""

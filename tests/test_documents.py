@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 
 import pytest
@@ -99,3 +100,9 @@ def test_hashed_tfidf_matches_mllib(spark, odd):
                 theirs[(r["id"], b)] = v
     assert {k for k, v in ours.items() if v != 0.0} == set(theirs)
     assert all(abs(ours[k] - v) < 1e-9 for k, v in theirs.items())
+
+
+def test_tfidf_shuffles_documents_not_their_terms(spark, sf001, capsys):
+    documents.doc_tfidf_terms(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(id#" in plan and not re.search(r"hashpartitioning\(id#\d+L?, term#", plan)
