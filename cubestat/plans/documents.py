@@ -250,6 +250,8 @@ def compare_text_models(docs: DataFrame, unlabelled: DataFrame, path: str, num_f
     fitted = {}
     if ("train", 0.0) in sizes and ("train", 1.0) in sizes:
         train, others = counted.filter("part = 'train'"), counted.filter("part <> 'train'")
+        n_train = sizes["train", 0.0] + sizes["train", 1.0]
+        train = models.spread_vectors(train, "id", n_train, num_features)
         fitted = {name: kind.fit(train) for name, kind in kinds.items()}
         for name, model in fitted.items():
             # The margin still ranks documents whose probabilities are all rounded to 1.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from cubestat.operators import models
 from cubestat.plans import documents
 
 
@@ -26,3 +27,10 @@ def test_one_class_gives_no_model(spark):
     rows = documents.compare_text_models(docs, docs.select("id", "text"), tempfile.mkdtemp(prefix="comparison-") + "/t").collect()
     assert [r.model for r in rows if r.is_best] == ["logistic_regression"]
     assert {(r.n_train, r.n_validation, r.n_test, r.validation_auc, r.test_auc) for r in rows} == {(1, 1, 1, None, None)}
+
+
+def test_dense_vectors_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_VECTOR_BYTES", 8 * 1000 * 20)
+    rows = spark.range(1000).coalesce(1)
+    assert models.spread_vectors(rows, "id", 1000, 1000).rdd.getNumPartitions() == 50
+    assert models.spread_vectors(rows, "id", 20, 1000).rdd.getNumPartitions() == 1
